@@ -25,7 +25,7 @@ def _sort_col(c: str | Column) -> Column:
 
 
 def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int = 1,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, key_type: str = "int") -> DataFrame:
     """Add ``key`` = start, start+1, ... following ``order``; rows tied in ``order`` take consecutive keys."""
     spark = df.sparkSession
     work_root(spark)
@@ -46,7 +46,7 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int =
     )
     joined = ranged.join(F.broadcast(offsets), pid == offsets["_pid"], "inner")
     keyed = joined.withColumn(
-        key, (F.col("_off") + F.col("_rid").bitwiseAND(F.lit(_POS_MASK)) + F.lit(start)).cast("int")
+        key, (F.col("_off") + F.col("_rid").bitwiseAND(F.lit(_POS_MASK)) + F.lit(start)).cast(key_type)
     )
     return keyed.select(key, *cols)
 
@@ -67,3 +67,28 @@ def with_next(df: DataFrame, key: str, group: str, columns: list[str], prefix: s
     for c in columns:
         joined = joined.withColumn(prefix + c, F.when(same, F.col(prefix + c)))
     return joined.drop("_next_group")
+
+
+def running_sums(seq_df: DataFrame, group: str, seq: str, values: dict[str, Column], block: int = 100_000) -> DataFrame:
+    """Inclusive running sums of ``values`` within ``group`` in ``seq`` order.
+
+    ``seq`` is a dense key over (group, order) as made by ``dense_keys``. Rows are cut into
+    blocks of ``block`` consecutive keys: block totals (a partial aggregation) give each
+    (group, block) a carry-in through a window over block totals only, and the running sum
+    inside a block is a window over at most ``block`` rows. A group holding a large share of
+    all rows is therefore spread over many blocks instead of one window partition.
+    """
+    blk = F.floor((F.col(seq) - 1) / F.lit(block))
+    with_blk = seq_df.withColumn("_blk", blk.cast("long"))
+    for name, expr in values.items():
+        with_blk = with_blk.withColumn(f"_v_{name}", expr.cast("long"))
+    totals = with_blk.groupBy(group, "_blk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    carry_w = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.select(
+        group, "_blk", *[F.coalesce(F.sum(f"_t_{n}").over(carry_w), F.lit(0)).alias(f"_c_{n}") for n in values]
+    )
+    local_w = Window.partitionBy(group, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    joined = with_blk.join(carries, [group, "_blk"], "inner")
+    for n in values:
+        joined = joined.withColumn(n, F.col(f"_c_{n}") + F.sum(f"_v_{n}").over(local_w))
+    return joined.drop("_blk", *[f"_v_{n}" for n in values], *[f"_c_{n}" for n in values])
