@@ -32,13 +32,47 @@ AS_OF = silver.DEFAULT_AS_OF
 
 # ---------------------------------------------------------------- building blocks
 
+def _sql_files() -> dict[str, str]:
+    root = Path(__file__).parent
+    return {p.stem: p.read_text() for p in sorted(root.rglob("*.sql"))}
+
+
+def _compose(name: str, files: dict[str, str], seen: list[str]) -> None:
+    """Depth-first order of the SQL files ``name`` builds on (declared by '-- uses:' lines)."""
+    for line in files[name].splitlines():
+        if line.startswith("-- uses:"):
+            for dep in (d.strip() for d in line[len("-- uses:"):].split(",")):
+                if dep and dep not in seen:
+                    _compose(dep, files, seen)
+    if name not in seen:
+        seen.append(name)
+
+
 def reference_sql() -> dict[str, str]:
     """DuckDB reference SQL shipped beside the operators, keyed by the query each file states.
 
-    The SQL reads the tables as views named after them; tests compare each report with it.
+    The SQL reads the tables as views named after them. A file may build on others named in a
+    '-- uses:' line; those become common table expressions. Files whose name starts with '_'
+    are building blocks only. Tests compare each report with its SQL.
     """
-    root = Path(__file__).parent
-    return {p.stem: p.read_text() for p in sorted(root.rglob("*.sql"))}
+    files = _sql_files()
+    out = {}
+    for name in files:
+        if name.startswith("_"):
+            continue
+        order: list[str] = []
+        _compose(name, files, order)
+        deps = order[:-1]
+        body = "\n".join(line for line in files[name].strip().splitlines() if not line.startswith("--"))
+        if deps:
+            ctes = ",\n".join(f"{d} AS (\n{files[d].strip()}\n)" for d in deps)
+            if body.lstrip()[:4].upper() == "WITH":
+                out[name] = f"WITH {ctes},\n{body.lstrip()[4:]}"
+            else:
+                out[name] = f"WITH {ctes}\n{body}"
+        else:
+            out[name] = body
+    return out
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
