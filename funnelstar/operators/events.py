@@ -45,23 +45,30 @@ def leads_reaching(fact_stage_event: DataFrame, dim_stage: DataFrame) -> DataFra
     )
 
 
-def one_per_id(stage_events: DataFrame, keep: str = "latest") -> DataFrame:
-    """One row per event id: the latest (or first) mirrored version."""
+def one_per_id(stage_events: DataFrame, keep: str = "first") -> DataFrame:
+    """One row per event id: the first mirrored version (a replay is a copy), or the latest.
+
+    Ties on the mirror time fall to the smallest (or largest) remaining content, so the pick
+    never depends on row order.
+    """
     cols = stage_events.columns
-    pick = F.max_by if keep == "latest" else F.min_by
+    rest = [c for c in cols if c not in ("id", "mirroredAt")]
+    order = F.struct(F.col("mirroredAt"), *[F.col(c) for c in rest])
+    pick = F.min_by if keep == "first" else F.max_by
     return stage_events.groupBy("id").agg(
-        pick(F.struct(*[F.col(c) for c in cols if c != "id"]), F.col("mirroredAt")).alias("_e")
+        pick(F.struct(*[F.col(c) for c in cols if c != "id"]), order).alias("_e")
     ).select("id", "_e.*").select(*cols)
 
 
 def current_stage(stage_events: DataFrame) -> DataFrame:
-    """Per lead: stage of its latest event by time (ties: later funnel stage, then larger id), time, distinct ids."""
-    per_id = stage_events.groupBy("lead_id", "id").agg(
-        F.max(F.struct(F.col("enteredAt"), stage_rank("stage").alias("_rank"), F.col("stage"))).alias("_e")
-    )
+    """Per lead: stage of its latest event by time (ties: later funnel stage, then larger id), time, distinct ids.
+
+    Each event id counts once, in its first mirrored version.
+    """
+    per_id = one_per_id(stage_events.select("id", "lead_id", "stage", "enteredAt", "mirroredAt"))
     latest = per_id.groupBy("lead_id").agg(
-        F.max(F.struct(F.col("_e.enteredAt").alias("t"), F.col("_e._rank").alias("r"), F.col("id").alias("i"),
-                       F.col("_e.stage").alias("s"))).alias("_l"),
+        F.max(F.struct(F.col("enteredAt").alias("t"), stage_rank("stage").alias("r"), F.col("id").alias("i"),
+                       F.col("stage").alias("s"))).alias("_l"),
         F.count(F.lit(1)).alias("events"),
     )
     return latest.select(
