@@ -25,13 +25,17 @@ def _sort_col(c: str | Column) -> Column:
 
 
 def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int = 1,
-               partitions: int | None = None, key_type: str = "int") -> DataFrame:
-    """Add ``key`` = start, start+1, ... following ``order``; rows tied in ``order`` take consecutive keys."""
+               partitions: int | None = None, key_type: str = "int",
+               tiebreak: list[str | Column] | None = None) -> DataFrame:
+    """Add ``key`` = start, start+1, ... following ``order``; rows tied in ``order`` take consecutive keys.
+
+    Ties are broken by ``tiebreak`` (if given) and then by a hash of the whole row.
+    """
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    sort = [_sort_col(c) for c in order] + [F.col("_tie").asc()]
+    sort = [_sort_col(c) for c in [*order, *(tiebreak or [])]] + [F.col("_tie").asc()]
     ranged = (
         df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in cols]))
         .repartitionByRange(n, *sort)

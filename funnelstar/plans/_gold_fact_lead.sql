@@ -1,0 +1,8 @@
+-- uses: _keyed_gold
+-- Gold lead fact: history and live (DuckDB, as of 2027-01-01).
+SELECT CAST(LeadKey AS INTEGER) AS LeadKey, LeadBK, CustomerName, RepKey, LeadSourceKey, CurrentStageKey, CreatedDateKey,
+       WonDateKey, ProjectType, EstimatedValue, IsWon, IsLost, IsOpen,
+       CAST(strftime(LastEventDate, '%Y%m%d') AS INTEGER) AS LastEventDateKey,
+       CASE WHEN IsOpen = 1 AND date_diff('day', LastEventDate, DATE '2027-01-01') > 14 THEN 1 ELSE 0 END AS IsStalled,
+       SourceSystem
+FROM _keyed_gold

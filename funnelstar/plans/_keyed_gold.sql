@@ -1,0 +1,7 @@
+-- uses: _history_arm, _live_arm
+-- History and live fact rows keyed 1..n by (source system, business key) (DuckDB).
+SELECT row_number() OVER (ORDER BY SourceSystem, LeadBK COLLATE "C", CustomerName COLLATE "C" NULLS FIRST,
+         RepKey NULLS FIRST, LeadSourceKey NULLS FIRST, CurrentStageKey NULLS FIRST, CreatedDateKey NULLS FIRST,
+         WonDateKey NULLS FIRST, ProjectType COLLATE "C" NULLS FIRST, EstimatedValue NULLS FIRST,
+         LastEventDate NULLS FIRST, ConsultDate NULLS FIRST, LastUpdated NULLS FIRST) AS LeadKey, *
+FROM (SELECT * FROM _history_arm UNION ALL SELECT * FROM _live_arm)

@@ -1,0 +1,3 @@
+-- uses: _gold_fact_lead
+-- Gold lead fact (DuckDB).
+SELECT * FROM _gold_fact_lead

@@ -94,12 +94,16 @@ def valid_rows(staged: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def dedup_keep_best(valid: DataFrame) -> DataFrame:
     """One row per (NormName, ProjectType, CreatedDate): value present, then email present, then smallest LeadId."""
     keys = ["NormName", "ProjectType", "CreatedDate"]
+    rest = [c for c in CLEAN_COLUMNS if c not in keys]
+    # Rows still tied after (value present, email present, LeadId) fall to the smallest remaining
+    # content, so the kept row never depends on input order.
+    tail = [c for c in rest if c != "LeadId"]
     rank = F.struct(
         F.col("EstimatedValue").isNull().alias("_no_value"),
         F.col("Email").isNull().alias("_no_email"),
         F.col("LeadId"),
+        *[F.col(c).alias(f"_t_{c}") for c in tail],
     )
-    rest = [c for c in CLEAN_COLUMNS if c not in keys]
     picked = valid.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"))
     return picked.select(*keys, "_row.*").select(*CLEAN_COLUMNS)
 

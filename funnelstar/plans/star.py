@@ -181,8 +181,13 @@ def live_arm(leads: DataFrame, reps: DataFrame, sources: DataFrame, reps_dim: Da
     return out.withColumn("IsStalled", _stalled(as_of))
 
 
+# Fact columns that break ties between rows sharing a business key, in this order.
+FACT_TIEBREAK = ("CustomerName", "RepKey", "LeadSourceKey", "CurrentStageKey", "CreatedDateKey", "WonDateKey",
+                 "ProjectType", "EstimatedValue", "_last_event", "_consult", "_last_updated")
+
+
 def _key_fact(arms: DataFrame) -> DataFrame:
-    keyed = dense_keys(arms, ["SourceSystem", "LeadBK"], "LeadKey")
+    keyed = dense_keys(arms, ["SourceSystem", "LeadBK"], "LeadKey", tiebreak=list(FACT_TIEBREAK))
     return keyed.withColumn("LastEventDateKey", date_key("_last_event"))
 
 
