@@ -1,0 +1,4 @@
+-- uses: _gold_events, _dim_stage
+-- Mean days in stage per stage name (DuckDB).
+SELECT s.StageName AS GroupValue, CASE WHEN COUNT(DISTINCT e.StageKey) = 1 THEN AVG(e.DurationDays) END AS AvgDaysInStage
+FROM _gold_events e JOIN _dim_stage s USING (StageKey) GROUP BY s.StageName

@@ -1,0 +1,8 @@
+-- uses: _gold_fact_lead, dim_rep
+-- Mean days from creation to win per rep (DuckDB).
+SELECT r.RepName,
+       AVG(date_diff('day', strptime(CAST(f.CreatedDateKey AS VARCHAR), '%Y%m%d')::DATE,
+                            strptime(CAST(f.WonDateKey AS VARCHAR), '%Y%m%d')::DATE)) AS AvgDaysToWin,
+       COUNT(*) AS WonCount
+FROM _gold_fact_lead f JOIN dim_rep r ON r.RepKey = f.RepKey
+WHERE f.IsWon = 1 AND f.WonDateKey IS NOT NULL GROUP BY r.RepName

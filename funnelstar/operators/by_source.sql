@@ -1,0 +1,5 @@
+-- uses: _dashboard_rows
+-- Total, won and won value per source (DuckDB).
+SELECT sourceName AS LeadSourceName, COUNT(*) AS TotalLeads, SUM(isWon) AS WonLeads,
+       COALESCE(SUM(estimatedValue) FILTER (WHERE isWon = 1), 0)::DOUBLE AS WonValue
+FROM _dashboard_rows GROUP BY 1

@@ -1,0 +1,4 @@
+-- uses: by_source
+-- The by-source chart in long form (DuckDB).
+SELECT LeadSourceName, 'Total Leads' AS series, TotalLeads AS value FROM by_source
+UNION ALL SELECT LeadSourceName, 'Won Leads', WonLeads FROM by_source

@@ -1,0 +1,8 @@
+-- uses: _dashboard_rows
+-- Six stalled rows idle longest (DuckDB).
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY daysIdle DESC, customerName COLLATE "C", estimatedValue DESC, repName COLLATE "C",
+              showroom COLLATE "C", sourceName COLLATE "C", projectType COLLATE "C", stageName COLLATE "C", stageOrder,
+              reachedMask, createdDateKey, yearMonth, isWon, isLost, isOpen, isStalled) AS INTEGER) AS rank,
+         customerName, repName, stageName, daysIdle, estimatedValue
+  FROM _dashboard_rows WHERE isStalled = 1) WHERE rank <= 6

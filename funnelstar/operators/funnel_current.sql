@@ -1,0 +1,5 @@
+-- uses: _dashboard_rows, _dim_stage
+-- Rows per current stage, five rows (DuckDB).
+SELECT s.StageName, s.StageOrder, COALESCE(n.k, 0) AS Leads
+FROM _dim_stage s LEFT JOIN (SELECT stageName, COUNT(*) AS k FROM _dashboard_rows GROUP BY stageName) n
+  ON n.stageName = s.StageName

@@ -1,0 +1,9 @@
+-- uses: dashboard_kpis
+-- KPI tiles as display text (DuckDB).
+SELECT 'total' AS tile, format('{:,}', totalLeads) AS text FROM dashboard_kpis
+UNION ALL SELECT 'won', format('{:,}', wonLeads) FROM dashboard_kpis
+UNION ALL SELECT 'open', format('{:,}', openLeads) FROM dashboard_kpis
+UNION ALL SELECT 'stalled', format('{:,}', stalledLeads) FROM dashboard_kpis
+UNION ALL SELECT 'pipeline', '$' || format('{:,}', CAST(round(CAST(pipelineValue AS DECIMAL(38,6)), 0) AS BIGINT)) FROM dashboard_kpis
+UNION ALL SELECT 'won_value', '$' || format('{:,}', CAST(round(CAST(wonValue AS DECIMAL(38,6)), 0) AS BIGINT)) FROM dashboard_kpis
+UNION ALL SELECT 'win_rate', format('{:.1f}', round(CAST(winRate * 100 AS DECIMAL(38,6)), 1)) || '%' FROM dashboard_kpis

@@ -1,0 +1,6 @@
+-- uses: _gold_fact_lead, dim_rep
+-- Win rate, won, lost and total leads per rep (DuckDB).
+SELECT r.RepName,
+       NULLIF(SUM(f.IsWon), 0)::DOUBLE / NULLIF(COALESCE(NULLIF(SUM(f.IsWon), 0), 0) + COALESCE(NULLIF(SUM(f.IsLost), 0), 0), 0) AS WinRate,
+       NULLIF(SUM(f.IsWon), 0) AS WonLeads, NULLIF(SUM(f.IsLost), 0) AS LostLeads, COUNT(*) AS TotalLeads
+FROM _gold_fact_lead f LEFT JOIN dim_rep r ON r.RepKey = f.RepKey GROUP BY r.RepName

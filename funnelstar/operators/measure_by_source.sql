@@ -1,0 +1,5 @@
+-- uses: _gold_fact_lead, dim_lead_source
+-- Total, won leads and won value per source (DuckDB).
+SELECT s.LeadSourceName, COUNT(*) AS TotalLeads, NULLIF(SUM(f.IsWon), 0) AS WonLeads,
+       (SUM(f.EstimatedValue) FILTER (WHERE f.IsWon = 1))::DOUBLE AS WonValue
+FROM _gold_fact_lead f LEFT JOIN dim_lead_source s ON s.LeadSourceKey = f.LeadSourceKey GROUP BY s.LeadSourceName

@@ -1,0 +1,3 @@
+-- uses: leads_reaching_stage
+-- Leads reaching each stage, no filters (DuckDB).
+SELECT * FROM leads_reaching_stage

@@ -1,0 +1,6 @@
+-- uses: _gold_fact_lead, dim_rep, dim_lead_source
+-- Leads, open, stalled and pipeline per showroom and channel (DuckDB).
+SELECT r.Showroom, s.Channel, COUNT(*) AS TotalLeads, NULLIF(SUM(f.IsOpen), 0) AS OpenLeads,
+       NULLIF(SUM(f.IsStalled), 0) AS StalledLeads, (SUM(f.EstimatedValue) FILTER (WHERE f.IsOpen = 1))::DOUBLE AS PipelineValue
+FROM _gold_fact_lead f LEFT JOIN dim_rep r ON r.RepKey = f.RepKey LEFT JOIN dim_lead_source s ON s.LeadSourceKey = f.LeadSourceKey
+GROUP BY r.Showroom, s.Channel

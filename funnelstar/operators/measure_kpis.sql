@@ -1,0 +1,9 @@
+-- uses: _gold_fact_lead
+-- Governed KPI measures over all gold leads; blank counts are NULL (DuckDB).
+SELECT NULLIF(COUNT(*), 0) AS TotalLeads, NULLIF(SUM(IsWon), 0) AS WonLeads, NULLIF(SUM(IsLost), 0) AS LostLeads,
+       NULLIF(SUM(IsOpen), 0) AS OpenLeads, NULLIF(SUM(IsStalled), 0) AS StalledLeads,
+       NULLIF(SUM(IsWon), 0)::DOUBLE / NULLIF(COALESCE(NULLIF(SUM(IsWon), 0), 0) + COALESCE(NULLIF(SUM(IsLost), 0), 0), 0) AS WinRate,
+       (SUM(EstimatedValue) FILTER (WHERE IsOpen = 1))::DOUBLE AS PipelineValue,
+       (SUM(EstimatedValue) FILTER (WHERE IsWon = 1))::DOUBLE AS WonValue,
+       (SUM(EstimatedValue) FILTER (WHERE IsWon = 1))::DOUBLE / NULLIF(SUM(IsWon), 0) AS AvgDealSize
+FROM _gold_fact_lead

@@ -1,0 +1,4 @@
+-- uses: _gold_fact_lead, _dim_date
+-- Total and won leads per created year-month (DuckDB).
+SELECT d.YearMonth, COUNT(*) AS TotalLeads, NULLIF(SUM(f.IsWon), 0) AS WonLeads
+FROM _gold_fact_lead f LEFT JOIN _dim_date d ON d.DateKey = f.CreatedDateKey GROUP BY d.YearMonth

@@ -1,0 +1,6 @@
+-- uses: _dashboard_rows
+-- Rows matching 'gar' in name, rep, source, project or stage (DuckDB).
+SELECT customerName, repName, sourceName, projectType, stageName, estimatedValue, daysIdle, yearMonth
+FROM _dashboard_rows
+WHERE contains(lower(customerName), 'gar') OR contains(lower(repName), 'gar') OR contains(lower(sourceName), 'gar')
+   OR contains(lower(projectType), 'gar') OR contains(lower(stageName), 'gar')

@@ -1,0 +1,10 @@
+-- uses: _dashboard_rows
+-- Choices per slicer with their position (DuckDB).
+WITH opts AS (
+  SELECT DISTINCT 'rep' AS slicer, repName AS value, 0 AS o FROM _dashboard_rows
+  UNION SELECT DISTINCT 'source', sourceName, 0 FROM _dashboard_rows
+  UNION SELECT DISTINCT 'showroom', showroom, 0 FROM _dashboard_rows
+  UNION SELECT DISTINCT 'month', yearMonth, 0 FROM _dashboard_rows
+  UNION SELECT DISTINCT 'stage', stageName, stageOrder FROM _dashboard_rows)
+SELECT slicer, value, CAST(row_number() OVER (PARTITION BY slicer ORDER BY o, value COLLATE "C") AS INTEGER) AS position
+FROM opts WHERE value IS NOT NULL

@@ -1,0 +1,3 @@
+-- uses: _dashboard_rows
+-- Total and won rows per created month (DuckDB).
+SELECT yearMonth AS YearMonth, COUNT(*) AS TotalLeads, SUM(isWon) AS WonLeads FROM _dashboard_rows GROUP BY 1

@@ -1,0 +1,6 @@
+-- uses: _dashboard_rows
+-- Win rate, won and total per rep (DuckDB).
+SELECT repName AS RepName,
+       CASE WHEN SUM(isWon) + SUM(isLost) = 0 THEN 0.0 ELSE SUM(isWon)::DOUBLE / (SUM(isWon) + SUM(isLost)) END AS WinRate,
+       SUM(isWon) AS WonLeads, COUNT(*) AS TotalLeads
+FROM _dashboard_rows GROUP BY 1

@@ -1,0 +1,4 @@
+-- uses: _gold_fact_lead, _dim_date
+-- Won leads and value by month of the win (DuckDB).
+SELECT d.YearMonth, COUNT(*) AS WonLeads, CAST(SUM(f.EstimatedValue) AS DECIMAL(22,2)) AS WonValue
+FROM _gold_fact_lead f LEFT JOIN _dim_date d ON d.DateKey = f.WonDateKey WHERE f.IsWon = 1 GROUP BY d.YearMonth

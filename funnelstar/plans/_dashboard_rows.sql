@@ -1,0 +1,22 @@
+-- uses: _metric_lead
+-- History lead mart rows plus live leads in the dashboard row shape (DuckDB, now 2027-01-01 00:00 UTC).
+WITH live AS (
+  SELECT l.customerName, COALESCE(r.name, 'Unknown') AS repName, COALESCE(r.showroom, 'unknown') AS showroom,
+         COALESCE(s.name, 'Unknown') AS sourceName, COALESCE(l.projectType, 'Unknown') AS projectType,
+         CASE l.stage WHEN 'new' THEN 'New' WHEN 'consult' THEN 'Consult' WHEN 'quote' THEN 'Quote' WHEN 'won' THEN 'Won'
+                      WHEN 'lost' THEN 'Lost' ELSE 'New' END AS stageName,
+         CASE l.stage WHEN 'new' THEN 1 WHEN 'consult' THEN 2 WHEN 'quote' THEN 3 WHEN 'won' THEN 4 WHEN 'lost' THEN 5 ELSE 1 END AS stageOrder,
+         CAST(COALESCE(l.estimatedValue, 0) AS DECIMAL(18,2)) AS estimatedValue,
+         CAST(strftime(CAST(l.createdAt AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS INTEGER) AS createdDateKey,
+         strftime(CAST(l.createdAt AT TIME ZONE 'UTC' AS DATE), '%Y-%m') AS yearMonth,
+         CASE WHEN l.stage = 'won' THEN 1 ELSE 0 END AS isWon, CASE WHEN l.stage = 'lost' THEN 1 ELSE 0 END AS isLost,
+         GREATEST(0, CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(l.updatedAt)) / 86400000000.0) AS INTEGER)) AS daysIdle
+  FROM app_leads l LEFT JOIN reps r ON r.id = l.rep_id LEFT JOIN lead_sources s ON s.id = l.leadSource_id)
+SELECT customerName, repName, showroom, sourceName, projectType, stageName, stageOrder, reachedMask, estimatedValue,
+       createdDateKey, yearMonth, isWon, isLost, isOpen, isStalled, daysIdle
+FROM _metric_lead
+UNION ALL
+SELECT customerName, repName, showroom, sourceName, projectType, stageName, stageOrder, CAST(1 << stageOrder AS INTEGER),
+       estimatedValue, createdDateKey, yearMonth, isWon, isLost, CASE WHEN stageOrder <= 3 THEN 1 ELSE 0 END,
+       CASE WHEN stageOrder <= 3 AND daysIdle > 14 THEN 1 ELSE 0 END, daysIdle
+FROM live

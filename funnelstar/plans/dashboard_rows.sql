@@ -1,0 +1,3 @@
+-- uses: _dashboard_rows
+-- Dashboard rows (DuckDB).
+SELECT * FROM _dashboard_rows

@@ -1,23 +1,3 @@
--- uses: _keyed_gold, _first_mirrored
--- Gold stage-event fact: synthesized history events and live events (DuckDB).
-WITH ev AS (
-SELECT LeadKey, 1 AS StageKey, CreatedDate AS EnteredDate, CAST(NULL AS TIMESTAMP) AS EnteredAt, CAST(NULL AS VARCHAR) AS EventId, RepKey, LeadSourceKey, 'hist' AS SourceSystem FROM _keyed_gold WHERE SourceSystem = 'hist'
-UNION ALL SELECT LeadKey, 2, ConsultDate, NULL, NULL, RepKey, LeadSourceKey, 'hist' FROM _keyed_gold WHERE SourceSystem = 'hist' AND ConsultDate IS NOT NULL
-UNION ALL SELECT LeadKey, 3, CAST(COALESCE(ConsultDate + 7, CreatedDate + 12) AS DATE), NULL, NULL, RepKey, LeadSourceKey, 'hist' FROM _keyed_gold
-  WHERE SourceSystem = 'hist' AND Stage IN ('won', 'lost', 'quote')
-UNION ALL SELECT LeadKey, 4, WonDate, NULL, NULL, RepKey, LeadSourceKey, 'hist' FROM _keyed_gold WHERE SourceSystem = 'hist' AND Stage = 'won'
-UNION ALL SELECT LeadKey, 5, LastUpdated, NULL, NULL, RepKey, LeadSourceKey, 'hist' FROM _keyed_gold WHERE SourceSystem = 'hist' AND Stage = 'lost'
-
-UNION ALL
-SELECT k.LeadKey, CASE e.stage WHEN 'new' THEN 1 WHEN 'consult' THEN 2 WHEN 'quote' THEN 3 WHEN 'won' THEN 4 WHEN 'lost' THEN 5 END,
-       CAST(e.enteredAt AT TIME ZONE 'UTC' AS DATE), e.enteredAt AT TIME ZONE 'UTC', e.id, k.RepKey, k.LeadSourceKey, 'live'
-FROM _first_mirrored e JOIN _keyed_gold k ON k.LeadBK = 'live:' || e.lead_id),
-keyed AS (
-SELECT CAST(row_number() OVER (ORDER BY LeadKey, StageKey, EnteredAt NULLS FIRST, EventId COLLATE "C" NULLS FIRST) AS INTEGER) AS StageEventKey,
-       LeadKey, StageKey, EnteredDate, RepKey, LeadSourceKey, SourceSystem
-FROM ev)
-SELECT StageEventKey, CAST(LeadKey AS INTEGER) AS LeadKey, StageKey,
-       CAST(strftime(EnteredDate, '%Y%m%d') AS INTEGER) AS EnteredDateKey,
-       CAST(date_diff('day', EnteredDate, lead(EnteredDate) OVER (PARTITION BY LeadKey ORDER BY StageEventKey)) AS INTEGER) AS DurationDays,
-       RepKey, LeadSourceKey, SourceSystem
-FROM keyed
+-- uses: _gold_events
+-- Gold stage-event fact (DuckDB).
+SELECT * FROM _gold_events

@@ -1,0 +1,8 @@
+-- uses: _gold_fact_lead
+-- Check row of the gold lead fact (DuckDB).
+SELECT SUM(IsWon) AS WonLeads, SUM(IsLost) AS LostLeads, SUM(IsOpen) AS OpenLeads,
+       CAST(round(100.0 * SUM(IsWon) / NULLIF(SUM(IsWon) + SUM(IsLost), 0), 1) AS DECIMAL(5,1)) AS WinRatePct,
+       CAST(SUM(EstimatedValue) FILTER (WHERE IsWon = 1) AS DECIMAL(22,2)) AS WonValue,
+       CAST(SUM(EstimatedValue) FILTER (WHERE IsOpen = 1) AS DECIMAL(22,2)) AS PipelineValue,
+       SUM(IsStalled) AS StalledLeads
+FROM _gold_fact_lead

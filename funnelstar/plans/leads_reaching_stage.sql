@@ -1,0 +1,4 @@
+-- uses: _gold_events, _dim_stage
+-- Distinct gold leads per stage with events (DuckDB).
+SELECT s.StageName, s.StageOrder, COUNT(DISTINCT e.LeadKey) AS LeadsReaching
+FROM _gold_events e JOIN _dim_stage s USING (StageKey) GROUP BY s.StageName, s.StageOrder

@@ -1,0 +1,3 @@
+-- uses: leads_reaching_stage
+-- Funnel mart (DuckDB).
+SELECT StageName AS stageName, StageOrder AS stageOrder, CAST(LeadsReaching AS INTEGER) AS leadsReaching FROM leads_reaching_stage

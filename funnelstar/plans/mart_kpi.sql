@@ -1,0 +1,7 @@
+-- uses: measure_kpis
+-- KPI mart: measures with blanks stored as 0 (DuckDB).
+SELECT CAST(COALESCE(TotalLeads, 0) AS INTEGER) AS totalLeads, CAST(COALESCE(WonLeads, 0) AS INTEGER) AS wonLeads,
+       CAST(COALESCE(LostLeads, 0) AS INTEGER) AS lostLeads, CAST(COALESCE(OpenLeads, 0) AS INTEGER) AS openLeads,
+       COALESCE(WinRate, 0.0) AS winRate, COALESCE(PipelineValue, 0.0) AS pipelineValue, COALESCE(WonValue, 0.0) AS wonValue,
+       CAST(COALESCE(StalledLeads, 0) AS INTEGER) AS stalledLeads
+FROM measure_kpis

@@ -1,0 +1,5 @@
+-- uses: measure_by_rep
+-- Rep mart (DuckDB).
+SELECT RepName AS repName, CAST(COALESCE(WonLeads, 0) AS INTEGER) AS wonLeads, CAST(COALESCE(LostLeads, 0) AS INTEGER) AS lostLeads,
+       CAST(TotalLeads AS INTEGER) AS totalLeads
+FROM measure_by_rep

@@ -1,0 +1,5 @@
+-- uses: measure_by_source
+-- Source mart (DuckDB).
+SELECT LeadSourceName AS sourceName, CAST(TotalLeads AS INTEGER) AS totalLeads, CAST(COALESCE(WonLeads, 0) AS INTEGER) AS wonLeads,
+       COALESCE(WonValue, 0.0) AS wonValue
+FROM measure_by_source

@@ -1,0 +1,4 @@
+-- uses: measure_trend
+-- Trend mart (DuckDB).
+SELECT YearMonth AS yearMonth, CAST(TotalLeads AS INTEGER) AS totalLeads, CAST(COALESCE(WonLeads, 0) AS INTEGER) AS wonLeads
+FROM measure_trend

@@ -1,0 +1,3 @@
+-- uses: _metric_lead
+-- Lead-level dashboard table (DuckDB).
+SELECT * FROM _metric_lead

@@ -1,0 +1,5 @@
+-- uses: _gold_fact_lead, _gold_events
+-- Bitmask of reached stages per gold lead (DuckDB).
+SELECT f.LeadKey, CAST(COALESCE(m.mask, 1 << f.CurrentStageKey) AS INTEGER) AS ReachedMask
+FROM _gold_fact_lead f
+LEFT JOIN (SELECT LeadKey, bit_or(1 << StageKey) AS mask FROM _gold_events GROUP BY LeadKey) m USING (LeadKey)

@@ -1,0 +1,3 @@
+-- uses: _metric_lead
+-- Log row of the lead mart (DuckDB).
+SELECT COUNT(*) AS leads, SUM(isWon) AS won, SUM(isLost) AS lost FROM _metric_lead
