@@ -74,8 +74,8 @@ def _solve_absorption(pdf: pd.DataFrame) -> pd.DataFrame:
                     x = nxt
                     break
                 x = nxt
-    rows = [(names[s], float(x[idx[s]]) if s in idx else None) for s in _TRANSIENT]
-    return pd.DataFrame(rows, columns=["StageName", "winProbability"])
+    probs = pd.Series([float(x[idx[s]]) if s in idx else None for s in _TRANSIENT], dtype="object")
+    return pd.DataFrame({"StageName": [names[s] for s in _TRANSIENT], "winProbability": probs})
 
 
 def funnel_absorption(transition_counts: DataFrame) -> DataFrame:
