@@ -8,8 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text layouts accepted for export dates, tried in this order (month names are English,
-# case is ignored by Spark's parser).
-EXPORT_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "MMM d yyyy", "MMM d, yyyy", "MMMM d, yyyy")
+# case is ignored by Spark's parser), each with the shape a cell must have to be tried.
+EXPORT_DATE_FORMATS = (
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("MMM d yyyy", r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$"),
+    ("MMM d, yyyy", r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"),
+    ("MMMM d, yyyy", r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+)
 # Spreadsheet serial day numbers: day 0 is 1899-12-30; only five-digit values in this range count.
 SERIAL_EPOCH = dt.date(1899, 12, 30)
 SERIAL_MIN, SERIAL_MAX = 40000, 50000
@@ -22,9 +28,13 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_export_date(c: str | Column, serial_min: int = SERIAL_MIN, serial_max: int = SERIAL_MAX) -> Column:
-    """Parse one messy date cell; anything unreadable or impossible gives NULL."""
+    """Parse one messy date cell; anything unreadable or impossible gives NULL.
+
+    A layout is only tried on cells of its shape: a failed parse costs an exception inside
+    the parser, so the cheap shape test keeps the parse to cells that can match.
+    """
     t = F.trim(_col(c))
-    parsed = [F.try_to_date(t, fmt) for fmt in EXPORT_DATE_FORMATS]
+    parsed = [F.when(t.rlike(shape), F.try_to_date(t, fmt)) for fmt, shape in EXPORT_DATE_FORMATS]
     n = t.try_cast("int")
     serial = F.when(
         t.rlike("^[0-9]{5}$") & n.between(serial_min, serial_max),

@@ -7,9 +7,10 @@ set (or NULL text) takes the set's default.
 
 Plan: the distinct raw texts of each column are matched against the rule table (a broadcast
 hash join on rule_set with the match test as a join condition), reduced to one canonical per
-text, and joined back. The rule table is a fixed configuration table; its size is checked
-before it is broadcast. The join back is an equi-join on the raw text whose strategy AQE picks
-at runtime from the measured size of the mapping (broadcast when small, skew-split otherwise).
+text, and written once as a small mapping table. The rule table is a fixed configuration table;
+its size is checked before it is broadcast. The mapping's row count is checked too: under
+``MAX_BROADCAST_TEXTS`` it is broadcast, so the export is conformed in one pass with no shuffle;
+beyond it the join back is a shuffle join, which AQE splits when one text is very frequent.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 # Defaults for text that matches no rule of its set.
 DEFAULTS = {"stage": "unknown", "source": "Unknown", "rep": "Unknown", "project": "Other"}
 
 # Largest rule table that is broadcast to every task.
 MAX_BROADCAST_RULES = 200_000
+# Largest text-to-member mapping that is broadcast to every task.
+MAX_BROADCAST_TEXTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,9 @@ def conform_columns(df: DataFrame, rules: DataFrame, specs: list[ConformSpec]) -
             F.col("raw").isNotNull()
         )
         texts = part if texts is None else texts.unionByName(part)
-    mapping = match_texts(texts.distinct(), broadcast_rules)
+    mapping = materialize(match_texts(texts.distinct(), broadcast_rules), "conform_map")
+    if mapping.count() <= MAX_BROADCAST_TEXTS:
+        mapping = F.broadcast(mapping)
     out = df
     for i, s in enumerate(specs):
         m = mapping.where(F.col("rule_set") == s.rule_set).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.formats import count_text, money_text, percent_text
 from ..plans.marts import DASHBOARD_COLUMNS
 from ..plans.star import STAGES
+from ..session import materialize
 from .keys import dense_keys
 
 # Cross-filter dimensions and the dashboard column each one filters.
@@ -219,9 +220,11 @@ def sorted_page(rows: DataFrame, key: str = "estimatedValue", descending: bool =
                 size: int = PAGE_SIZE) -> DataFrame:
     """One page of rows under a user sort, with the 1-based overall position and the page count.
 
-    The row count is one scalar aggregate; the page is a global sort with offset and limit,
-    which Spark plans as a bounded top-k per partition, never a full sort into one task.
+    The searched rows are materialized once; the row count is one scalar aggregate over them
+    and the page a global sort with offset and limit, which Spark plans as a bounded top-k
+    per partition, never a full sort into one task.
     """
+    rows = materialize(rows)
     n = rows.count()
     pages = page_count(n, size)
     p = min(max(page, 0), pages - 1)

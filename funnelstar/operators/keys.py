@@ -2,8 +2,9 @@
 
 ``row_number()`` over an unpartitioned window pulls a whole table into one task. Instead the
 rows are range-partitioned on the order (plus a row hash, so a key shared by many rows still
-spreads over several partitions), sorted within each partition, and pinned with a reliable
-checkpoint so the sampled ranges are never recomputed differently after a lost executor.
+spreads over several partitions), sorted within each partition, numbered, and written once as
+a table in the shared work folder, so the sampled ranges and positions are never recomputed
+differently after a lost executor.
 Each row's key is its partition's offset (a running sum over one count per partition, a table
 bounded by the partition count and therefore safe to broadcast) plus its position inside the
 partition.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import work_root
+from ..session import materialize
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -32,7 +33,6 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int =
     Ties are broken by ``tiebreak`` (if given) and then by a hash of the whole row.
     """
     spark = df.sparkSession
-    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     sort = [_sort_col(c) for c in [*order, *(tiebreak or [])]] + [F.col("_tie").asc()]
@@ -41,8 +41,8 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int =
         .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "keyed")
     pid = F.shiftright(F.col("_rid"), _POS_BITS)
     counts = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, date_key, key_date, utc_date
 from ..operators.events import one_per_id
 from ..operators.keys import dense_keys, with_next
+from ..session import materialize
 from .silver import DEFAULT_AS_OF
 
 # Funnel stages: code, display name, key (= funnel order).
@@ -264,8 +265,14 @@ class Star:
 
 def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sources: DataFrame,
                live_leads: DataFrame | None = None, stage_events: DataFrame | None = None,
-               as_of=DEFAULT_AS_OF) -> Star:
-    """History-only star (no live inputs) or the gold rebuild (history united with live rows)."""
+               as_of=DEFAULT_AS_OF, materialize_clean: bool = False) -> Star:
+    """History-only star (no live inputs) or the gold rebuild (history united with live rows).
+
+    ``clean_rows`` feeds both dimensions and the history arm; pass a written table, or set
+    ``materialize_clean`` to compute it once into the checkpoint folder first.
+    """
+    if materialize_clean:
+        clean_rows = materialize(clean_rows)
     rdim = dim_rep(clean_rows, reps)
     sdim = dim_lead_source(clean_rows, sources)
     arms = history_arm(clean_rows, rdim, sdim, as_of)

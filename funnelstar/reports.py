@@ -89,13 +89,14 @@ def _clean(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
 
 def history_star(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> star.Star:
     t = Tables(spark, tables_dir)
-    return star.build_star(spark, _clean(spark, tables_dir, as_of), t.reps, t.lead_sources, as_of=as_of)
+    return star.build_star(spark, _clean(spark, tables_dir, as_of), t.reps, t.lead_sources, as_of=as_of,
+                           materialize_clean=True)
 
 
 def gold_star(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> star.Star:
     t = Tables(spark, tables_dir)
     return star.build_star(spark, _clean(spark, tables_dir, as_of), t.reps, t.lead_sources, t.app_leads,
-                           t.stage_events, as_of)
+                           t.stage_events, as_of, materialize_clean=True)
 
 
 def _dashboard_base(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=None) -> DataFrame:
@@ -156,7 +157,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     t = Tables(spark, tables_dir)
     staged = _staged(spark, tables_dir)
     clean = silver.clean(staged, as_of)
-    s = star.build_star(spark, clean, t.reps, t.lead_sources, as_of=as_of)
+    s = star.build_star(spark, clean, t.reps, t.lead_sources, as_of=as_of, materialize_clean=True)
     return jobs.layer_counts({
         "bronze": t.lead_export, "staged": staged, "quarantine": silver.quarantine(staged, as_of), "clean": clean,
         "fact_lead": s.fact_lead, "fact_stage_event": s.fact_stage_event,

@@ -63,3 +63,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder below the work root, unique to this call."""
     return f"{work_root(spark)}/funnelstar/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "stage"):
+    """Compute ``df`` once into a parquet table under the shared work folder and read it back.
+
+    Used where one intermediate feeds several consumers or where a computed order must not be
+    recomputed differently: the written table cuts the lineage and survives a lost executor,
+    unlike a cache. The folder is fresh for every call.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -11,6 +11,8 @@ from funnelstar.streaming import stage_streams
 def _split_events(spark, tables_dir, folder, parts=4):
     """Write the event table as several files ordered by mirror time, as a feed would deliver them."""
     ev = read_table(spark, tables_dir, "stage_events").orderBy("mirroredAt", "id").toPandas()
+    for c in ("enteredAt", "mirroredAt"):
+        ev[c] = ev[c].astype("datetime64[us]")
     os.makedirs(folder)
     size = -(-len(ev) // parts)
     for k in range(parts):
