@@ -70,13 +70,10 @@ def match_texts(texts: DataFrame, rules: DataFrame) -> DataFrame:
 def conform_columns(df: DataFrame, rules: DataFrame, specs: list[ConformSpec]) -> DataFrame:
     """Add one conformed column per spec to ``df``."""
     broadcast_rules = checked_rules(rules)
-    texts = None
-    for s in specs:
-        part = df.select(F.lit(s.rule_set).alias("rule_set"), F.col(s.source_col).alias("raw")).where(
-            F.col("raw").isNotNull()
-        )
-        texts = part if texts is None else texts.unionByName(part)
-    mapping = materialize(match_texts(texts.distinct(), broadcast_rules), "conform_map")
+    # One scan: each row yields one (rule_set, raw text) pair per conformed column.
+    pairs = F.array(*[F.struct(F.lit(s.rule_set).alias("rule_set"), F.col(s.source_col).alias("raw")) for s in specs])
+    texts = df.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("raw").isNotNull()).distinct()
+    mapping = materialize(match_texts(texts, broadcast_rules), "conform_map")
     if mapping.count() <= MAX_BROADCAST_TEXTS:
         mapping = F.broadcast(mapping)
     out = df

@@ -1,0 +1,6 @@
+-- uses: funnel_current, trend_monthly, win_rate_by_rep, by_source
+-- Rows per visual and member with no cross filter: nothing highlighted (DuckDB).
+SELECT 'funnel' AS visual, StageName AS member, Leads AS leads, FALSE AS highlight FROM funnel_current
+UNION ALL SELECT 'trend', YearMonth, TotalLeads, FALSE FROM trend_monthly
+UNION ALL SELECT 'rep', RepName, TotalLeads, FALSE FROM win_rate_by_rep
+UNION ALL SELECT 'source', LeadSourceName, TotalLeads, FALSE FROM by_source

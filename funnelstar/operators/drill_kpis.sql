@@ -1,0 +1,9 @@
+-- uses: _dashboard_rows
+-- KPI tiles over the rows of stage Quote (DuckDB).
+SELECT COUNT(*) AS totalLeads, COALESCE(SUM(isWon), 0) AS wonLeads, COALESCE(SUM(isLost), 0) AS lostLeads,
+       COALESCE(SUM(isOpen), 0) AS openLeads, COALESCE(SUM(isStalled), 0) AS stalledLeads,
+       COALESCE(SUM(estimatedValue) FILTER (WHERE isOpen = 1), 0)::DOUBLE AS pipelineValue,
+       COALESCE(SUM(estimatedValue) FILTER (WHERE isWon = 1), 0)::DOUBLE AS wonValue,
+       CASE WHEN COALESCE(SUM(isWon), 0) + COALESCE(SUM(isLost), 0) = 0 THEN 0.0
+            ELSE SUM(isWon)::DOUBLE / (SUM(isWon) + SUM(isLost)) END AS winRate
+FROM _dashboard_rows WHERE stageName = 'Quote'

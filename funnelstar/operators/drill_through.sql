@@ -1,0 +1,8 @@
+-- uses: _dashboard_rows
+-- Rows of stage Quote ranked by value descending, ties by customer name (DuckDB).
+SELECT customerName, repName, sourceName, projectType, stageName, yearMonth, estimatedValue, daysIdle,
+       row_number() OVER (ORDER BY estimatedValue DESC, customerName COLLATE "C", repName COLLATE "C",
+                          showroom COLLATE "C", sourceName COLLATE "C", projectType COLLATE "C", stageName COLLATE "C",
+                          stageOrder, reachedMask, createdDateKey, yearMonth, isWon, isLost, isOpen, isStalled,
+                          daysIdle) AS rank
+FROM _dashboard_rows WHERE stageName = 'Quote'

@@ -1,0 +1,11 @@
+-- uses: _dashboard_rows
+-- First page of 25 rows by value descending, ties by name then the remaining columns (DuckDB).
+WITH ranked AS (
+  SELECT *, row_number() OVER (ORDER BY estimatedValue DESC NULLS LAST, customerName COLLATE "C" NULLS FIRST,
+           repName COLLATE "C" NULLS FIRST, showroom COLLATE "C" NULLS FIRST, sourceName COLLATE "C" NULLS FIRST,
+           projectType COLLATE "C" NULLS FIRST, stageName COLLATE "C" NULLS FIRST, stageOrder NULLS FIRST,
+           reachedMask NULLS FIRST, createdDateKey NULLS FIRST, yearMonth NULLS FIRST, isWon NULLS FIRST,
+           isLost NULLS FIRST, isOpen NULLS FIRST, isStalled NULLS FIRST, daysIdle NULLS FIRST) AS pos,
+         GREATEST(1, CAST(ceil(COUNT(*) OVER () / 25.0) AS BIGINT)) AS pages
+  FROM _dashboard_rows)
+SELECT pos, customerName, repName, estimatedValue, daysIdle, stageName, pages FROM ranked WHERE pos <= 25

@@ -1,0 +1,3 @@
+-- uses: layer_row_counts
+-- The layer check returned by the history build (DuckDB).
+SELECT * FROM layer_row_counts

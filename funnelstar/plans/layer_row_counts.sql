@@ -1,0 +1,8 @@
+-- uses: silver_quarantine, _silver_clean, fact_lead_history, fact_stage_event_history
+-- Row counts of each layer of the history build (DuckDB).
+SELECT 'bronze' AS step, COUNT(*) AS rows FROM lead_export
+UNION ALL SELECT 'staged', COUNT(*) FROM silver_stage
+UNION ALL SELECT 'quarantine', COUNT(*) FROM silver_quarantine
+UNION ALL SELECT 'clean', COUNT(*) FROM _silver_clean
+UNION ALL SELECT 'fact_lead', COUNT(*) FROM fact_lead_history
+UNION ALL SELECT 'fact_stage_event', COUNT(*) FROM fact_stage_event_history

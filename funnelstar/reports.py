@@ -20,7 +20,7 @@ from .operators import board, dashboard, events, stats
 from .operators.dashboard import Cross, Slicers
 from .operators.measures import Query, evaluate
 from .plans import jobs, marts, silver, star
-from .session import fresh_folder
+from .session import fresh_folder, materialize
 from .sources.export import read_export_parquet
 from .sources.sinks import insert_if_absent as _append_rows
 from .sources.sinks import latest_by_key, replace_mart, replace_table
@@ -332,8 +332,12 @@ def slicer_options(spark: SparkSession, tables_dir: str, as_of=AS_OF, now=None)
 
 def cross_filter_visuals(spark: SparkSession, tables_dir: str, slicers: Slicers | None = None,
                          cross: Cross | None = None, as_of=AS_OF, now=None) -> DataFrame:
-    """Per-visual rows under a cross filter, with the owning visual exempt and highlighted."""
-    return dashboard.cross_filter_visuals(_dashboard_base(spark, tables_dir, as_of, now), slicers, cross)
+    """Per-visual rows under a cross filter, with the owning visual exempt and highlighted.
+
+    The dashboard rows feed eight aggregates, so they are materialized once.
+    """
+    rows = materialize(_dashboard_base(spark, tables_dir, as_of, now), "dashboard_rows")
+    return dashboard.cross_filter_visuals(rows, slicers, cross)
 
 
 DRILL_COLUMNS = ("customerName", "repName", "sourceName", "projectType", "stageName", "yearMonth", "estimatedValue",
