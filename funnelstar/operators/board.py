@@ -130,13 +130,17 @@ class Predicate:
     value: object
 
     def to_column(self) -> Column:
+        """The predicate as a filter condition; NULL (missing value or parent) fails it in a WHERE.
+
+        Kept free of wrappers so Catalyst can push it into the scan or below the parent join.
+        """
         c = F.col(f"`{self.column}`")
         v = F.lit(self.value)
         ops = {
             "eq": c == v, "ne": c != v, "gt": c > v, "gte": c >= v, "lt": c < v, "lte": c <= v,
             "contains": F.instr(c, v) > 0,
         }
-        return F.coalesce(ops[self.op], F.lit(False))
+        return ops[self.op]
 
 
 def lead_api_query(leads: DataFrame, reps: DataFrame, sources: DataFrame, predicates: list[Predicate],

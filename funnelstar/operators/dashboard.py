@@ -63,13 +63,15 @@ class Cross:
 
 
 def by_slicers(rows: DataFrame, slicers: Slicers | None) -> DataFrame:
-    return rows if slicers is None else rows.where(F.coalesce(slicers.predicate(), F.lit(False)))
+    """Rows passing the slicers (a NULL member fails a non-empty slicer)."""
+    return rows if slicers is None else rows.where(slicers.predicate())
 
 
 def filtered(rows: DataFrame, slicers: Slicers | None = None, cross: Cross | None = None) -> DataFrame:
+    """Rows passing the slicers and the cross filter; plain predicates so they push toward the scans."""
     out = by_slicers(rows, slicers)
     if cross is not None and cross.dim in CROSS_COLUMNS:
-        out = out.where(F.coalesce(cross.predicate(), F.lit(False)))
+        out = out.where(cross.predicate())
     return out
 
 
