@@ -247,7 +247,8 @@ def drill_rows(rows: DataFrame, dim: str, value: str) -> DataFrame:
     col = {"stage": "stageName", "rep": "repName", "source": "sourceName", "month": "yearMonth"}.get(dim)
     base = rows if col is None else rows.where(F.col(col) == F.lit(value))
     order = [F.col("estimatedValue").desc_nulls_last(), F.col("customerName").asc_nulls_first()]
-    return dense_keys(base, order, "rank", key_type="bigint")
+    ties = [F.col(c).asc_nulls_first() for c in DASHBOARD_COLUMNS if c not in ("estimatedValue", "customerName")]
+    return dense_keys(base, order, "rank", key_type="bigint", tiebreak=ties)
 
 
 def follow_up(rows: DataFrame, n: int = 6) -> DataFrame:

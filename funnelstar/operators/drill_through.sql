@@ -1,8 +1,10 @@
 -- uses: _dashboard_rows
--- Rows of stage Quote ranked by value descending, ties by customer name (DuckDB).
+-- Rows of stage Quote ranked by value descending, ties by customer name then the other columns (DuckDB).
 SELECT customerName, repName, sourceName, projectType, stageName, yearMonth, estimatedValue, daysIdle,
-       row_number() OVER (ORDER BY estimatedValue DESC, customerName COLLATE "C", repName COLLATE "C",
-                          showroom COLLATE "C", sourceName COLLATE "C", projectType COLLATE "C", stageName COLLATE "C",
-                          stageOrder, reachedMask, createdDateKey, yearMonth, isWon, isLost, isOpen, isStalled,
-                          daysIdle) AS rank
+       row_number() OVER (ORDER BY estimatedValue DESC NULLS LAST, customerName COLLATE "C" NULLS FIRST,
+                          repName COLLATE "C" NULLS FIRST, showroom COLLATE "C" NULLS FIRST,
+                          sourceName COLLATE "C" NULLS FIRST, projectType COLLATE "C" NULLS FIRST,
+                          stageName COLLATE "C" NULLS FIRST, stageOrder NULLS FIRST, reachedMask NULLS FIRST,
+                          createdDateKey NULLS FIRST, yearMonth NULLS FIRST, isWon NULLS FIRST, isLost NULLS FIRST,
+                          isOpen NULLS FIRST, isStalled NULLS FIRST, daysIdle NULLS FIRST) AS rank
 FROM _dashboard_rows WHERE stageName = 'Quote'

@@ -1,8 +1,10 @@
 -- uses: _dashboard_rows
--- Six stalled rows idle longest (DuckDB).
+-- Six stalled rows idle longest, ties by name, value descending, then the other columns (DuckDB).
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY daysIdle DESC, customerName COLLATE "C", estimatedValue DESC, repName COLLATE "C",
-              showroom COLLATE "C", sourceName COLLATE "C", projectType COLLATE "C", stageName COLLATE "C", stageOrder,
-              reachedMask, createdDateKey, yearMonth, isWon, isLost, isOpen, isStalled) AS INTEGER) AS rank,
+  SELECT CAST(row_number() OVER (ORDER BY daysIdle DESC NULLS LAST, customerName COLLATE "C" NULLS FIRST,
+              estimatedValue DESC NULLS LAST, repName COLLATE "C" NULLS FIRST, showroom COLLATE "C" NULLS FIRST,
+              sourceName COLLATE "C" NULLS FIRST, projectType COLLATE "C" NULLS FIRST, stageName COLLATE "C" NULLS FIRST,
+              stageOrder NULLS FIRST, reachedMask NULLS FIRST, createdDateKey NULLS FIRST, yearMonth NULLS FIRST,
+              isWon NULLS FIRST, isLost NULLS FIRST, isOpen NULLS FIRST, isStalled NULLS FIRST) AS INTEGER) AS rank,
          customerName, repName, stageName, daysIdle, estimatedValue
   FROM _dashboard_rows WHERE isStalled = 1) WHERE rank <= 6
