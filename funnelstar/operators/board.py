@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..plans.star import OPEN_STAGES
 from .keys import dense_keys, running_sums
+from .skew import salted_join
 
 STAGE_CODES = ("new", "consult", "quote", "won", "lost")
 # Allowed values of the operational enumerations.
@@ -273,7 +274,7 @@ def apply_board_actions(leads: DataFrame, actions: DataFrame, applied_events: Da
     if applied_events is not None:
         acts = acts.join(applied_events.select("action_id"), "action_id", "left_anti")
     existing = leads.select(F.col("id").alias("lead_id"), F.col("stage").alias("_s0"), F.lit(True).alias("_exists"))
-    a = acts.join(existing, "lead_id", "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
+    a = salted_join(acts, existing, "lead_id", "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
     seq = dense_keys(a, ["lead_id", "requestedAt", "action_id"], "_seq", key_type="long")
     is_create = F.col("action") == "create"
     pass1 = running_sums(seq, "lead_id", "_seq", {"_creates": F.when(is_create, 1).otherwise(0)})

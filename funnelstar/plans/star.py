@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, date_key, key_date, utc_date
 from ..operators.events import one_per_id
 from ..operators.keys import dense_keys, with_next
+from ..operators.skew import salted_join
 from ..session import materialize
 from .silver import DEFAULT_AS_OF
 
@@ -226,11 +227,11 @@ def live_events(stage_events: DataFrame, keyed_live: DataFrame) -> DataFrame:
     """Operational stage events (one per id, first mirrored version) attached to live fact rows; events of unknown leads drop out.
 
     The join is on the lead's business key. A lead holding a large share of all events makes a
-    hot key on the event side; AQE's skew-join splits that partition at runtime.
+    hot key on the event side, so the join splits hot keys (``salted_join``).
     """
     first = one_per_id(stage_events.select("id", "lead_id", "stage", "enteredAt", "mirroredAt"))
     leads = keyed_live.select("LeadKey", "LeadBK", "RepKey", "LeadSourceKey")
-    ev = first.withColumn("LeadBK", F.concat(F.lit("live:"), F.col("lead_id"))).join(leads, "LeadBK", "inner")
+    ev = salted_join(first.withColumn("LeadBK", F.concat(F.lit("live:"), F.col("lead_id"))), leads, "LeadBK", "inner")
     return ev.select(
         "LeadKey", stage_key("stage").cast("int").alias("StageKey"),
         utc_date("enteredAt").alias("EnteredDate"),
