@@ -22,8 +22,7 @@ from .operators.measures import Query, evaluate
 from .plans import jobs, marts, silver, star
 from .session import fresh_folder, materialize
 from .sources.export import read_export_parquet
-from .sources.sinks import insert_if_absent as _append_rows
-from .sources.sinks import latest_by_key, replace_mart, replace_table
+from .sources.sinks import append_absent, merge_into, replace_mart, replace_table
 from .sources.tables import Tables, table_path
 from .streaming import stage_streams
 
@@ -270,6 +269,7 @@ def refresh_run(spark: SparkSession, tables_dir: str, as_of=AS_OF, skip_gold: bo
     t = Tables(spark, tables_dir)
     wh = jobs.Warehouse(fresh_folder(spark, "warehouse"))
     if skip_gold:
+        # A fresh warehouse holds no gold yet; build it as an earlier refresh would have.
         jobs.rebuild_gold(spark, table_path(tables_dir, "lead_export"), t.conform_rules, t.reps, t.lead_sources,
                           t.app_leads, t.stage_events, wh, as_of)
     return jobs.refresh_run(spark, table_path(tables_dir, "lead_export"), t.conform_rules, t.reps, t.lead_sources,
@@ -526,13 +526,11 @@ def domain_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed reps: append reps whose name is not yet in the table of active reps."""
+    """Seed reps: the table of active reps, then reps whose name it lacks appended (smallest id per name)."""
     reps = Tables(spark, tables_dir).reps
-    existing = replace_table(reps.where(F.col("active")), fresh_folder(spark, "Rep"))
-    new_rows = _append_rows(existing, reps, "name")
     path = fresh_folder(spark, "Rep")
-    existing.unionByName(new_rows).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("name", "id")
+    reps.where(F.col("active")).write.mode("overwrite").parquet(path)
+    return append_absent(path, reps, "name").select("name", "id")
 
 
 def apply_board_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,9 +551,11 @@ def current_stage_from_events(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stage_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mirrored stage events upserted into a clean event table keyed by id (latest mirrored version)."""
+    """Mirrored stage events merged by id into a clean event table (latest mirrored version wins)."""
     ev = Tables(spark, tables_dir).stage_events
-    return latest_by_key(ev, "id", ["mirroredAt"])
+    empty = fresh_folder(spark, "StageEvent")
+    ev.limit(0).write.mode("overwrite").parquet(empty)
+    return merge_into(empty, ev, "id", ["mirroredAt"], fresh_folder(spark, "StageEvent"))
 
 
 def quote_response_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

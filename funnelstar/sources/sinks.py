@@ -50,6 +50,27 @@ def insert_if_absent(existing: DataFrame, candidates: DataFrame, key: str, pick:
     return reduced.join(existing.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
+def append_absent(table_path: str, candidates: DataFrame, key: str, pick: str = "id") -> DataFrame:
+    """Append to the table at ``table_path`` the candidate rows whose key it lacks; return the table.
+
+    Only new files are added: rows already in the table are never rewritten.
+    """
+    spark = candidates.sparkSession
+    existing = spark.read.parquet(table_path)
+    insert_if_absent(existing, candidates.select(*existing.columns), key, pick).write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def merge_into(table_path: str, updates: DataFrame, key: str, order: list[str | Column], out_path: str) -> DataFrame:
+    """Merge ``updates`` into the table at ``table_path`` by key (greatest ``order`` wins), writing ``out_path``.
+
+    The merged version is written beside the old one rather than over it, since a table cannot
+    be replaced while it is being read.
+    """
+    existing = updates.sparkSession.read.parquet(table_path)
+    return replace_table(merge_latest(existing, updates.select(*existing.columns), key, order), out_path)
+
+
 def latest_by_key(rows: DataFrame, key: str, order: list[str | Column]) -> DataFrame:
     """One row per key: the one greatest in ``order`` (partial aggregation, no per-key sort)."""
     cols = rows.columns
