@@ -91,16 +91,21 @@ def board_open_list(leads: DataFrame, reps: DataFrame, sources: DataFrame) -> Da
 
 
 def board_tally(leads: DataFrame, reps: DataFrame, sources: DataFrame, top_sources: int = 5) -> DataFrame:
-    """Leads per source (top ``top_sources``) and per rep (all), ranked by count desc then name."""
+    """Leads per source (top ``top_sources``) and per rep (all), ranked by count desc then name.
+
+    Both tallies have one row per member; the rep ranking's window runs over the rep members
+    only (a table bounded by the rep list), and the source top-k is a bounded take.
+    """
     named = named_leads(leads, reps, sources)
     w = Window.orderBy(F.col("leads").desc(), F.col("name").asc())
     src = named.groupBy(F.col("sourceName").alias("name")).agg(F.count(F.lit(1)).alias("leads"))
     src_top = src.orderBy(F.col("leads").desc(), F.col("name").asc()).limit(top_sources)
     rep = named.groupBy(F.col("repName").alias("name")).agg(F.count(F.lit(1)).alias("leads"))
-    # Rep tallies have one row per rep, a small member table, so a global window is fine.
-    return src_top.select(F.lit("source").alias("kind"), "name", "leads", F.row_number().over(w).cast("int").alias("rank")) \
-        .unionByName(rep.select(F.lit("rep").alias("kind"), "name", "leads", F.row_number().over(w).cast("int").alias("rank"))) \
-        .select("kind", "name", F.col("leads").cast("bigint"), "rank")
+    ranked_src = src_top.select(F.lit("source").alias("kind"), "name", "leads", F.row_number().over(w).alias("rank"))
+    ranked_rep = rep.select(F.lit("rep").alias("kind"), "name", "leads", F.row_number().over(w).alias("rank"))
+    return ranked_src.unionByName(ranked_rep).select(
+        "kind", "name", F.col("leads").cast("bigint"), F.col("rank").cast("int")
+    )
 
 
 def keyset_page(leads: DataFrame, cursor: tuple | None = None, n: int = 25) -> DataFrame:
