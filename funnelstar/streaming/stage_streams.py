@@ -1,19 +1,25 @@
 """Streaming jobs over mirrored stage events.
 
-Each job reads the event folder as a file stream with a declared schema and writes through
-``foreachBatch`` into a table whose rows are stored per micro-batch epoch. Writing epoch
-``e`` overwrites only that epoch's folder, so a batch replayed after a restart from the
-checkpoint replaces its own output instead of adding to it; readers resolve the latest
-version of each key across epochs.
-
-* ``current_stage``: dedupe event ids (state keyed by id: no event is dropped for lateness),
-  then a stateful per-lead max of (enteredAt, stage order, id) with a count, in update mode.
-* ``live_refresh``: the same per-lead state for live leads only, and after every batch the
-  five-row current-stage funnel of the live leads is rewritten.
-* ``dedup_events``: the first mirrored version of each id is appended once; later replays,
-  however late, are dropped against the ids already stored.
+Each job reads the event folder as a file stream with a declared schema; the checkpoint
+records which files each micro-batch took. Every micro-batch, in ``foreachBatch``:
+
+1. keeps the first mirrored version of each event id in the batch and drops ids that an
+   earlier epoch already stored (the stored clean events are the memory of seen ids, so no
+   event is ever dropped for lateness and a replay, however late, counts once);
+2. stores those new events as epoch ``e`` and folds them into the stored state of the keys
+   they touch (per lead: latest event and count; per day and stage: entries).
+
+Writing epoch ``e`` overwrites only that epoch's folder, and state is read from earlier
+epochs only, so a batch replayed after a restart from the checkpoint rewrites its own output
+instead of adding to it. Readers resolve the latest version of each key across epochs.
+
+* ``current_stage``: per lead, the stage of the latest event (time, then funnel order, then id)
+  and the number of distinct event ids.
+* ``live_refresh``: the same for live leads only; after every batch the five-row
+  current-stage funnel of the live leads is rewritten.
+* ``dedup_events``: the clean event table itself (each id once, first mirrored version).
 * ``daily_entries``: entries per UTC day and stage, counting an event only if it was mirrored
-  within the lateness bound; a watermark on the entry time bounds the dedupe and day state.
+  within the lateness bound.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import utc_date
-from ..operators.events import stage_rank
+from ..operators.events import one_per_id, stage_rank
 from ..sources.tables import SCHEMAS
 
 STAGE_CODES = ("new", "consult", "quote", "won", "lost")
@@ -46,12 +52,6 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _epoch_writer(table_path: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/_epoch={epoch}")
-    return write
-
-
 def read_epoch_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """All stored epochs of a table (empty with ``schema`` when nothing was written yet)."""
     try:
@@ -74,30 +74,76 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _per_lead_state(events: DataFrame) -> DataFrame:
-    latest = events.dropDuplicates(["id"]).groupBy("lead_id").agg(
-        F.max(F.struct(F.col("enteredAt"), stage_rank("stage").alias("r"), F.col("id"), F.col("stage"))).alias("_l"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    return latest.select("lead_id", F.col("_l.stage").alias("stage"), F.col("_l.enteredAt").alias("lastEnteredAt"),
-                         F.col("events").cast("bigint"))
+EVENT_SCHEMA = "id string, lead_id string, stage string, enteredAt timestamp, mirroredAt timestamp"
+EVENT_COLUMNS = ("id", "lead_id", "stage", "enteredAt", "mirroredAt")
+
+
+def _store_new_events(spark: SparkSession, batch: DataFrame, events_table: str, epoch: int) -> DataFrame:
+    """First mirrored version of each id in the batch whose id no earlier epoch stored; stored as epoch ``epoch``.
+
+    Replaying an epoch rewrites the same folder, and ids stored by that epoch are not counted
+    as seen, so a replay after a restart yields the same rows.
+    """
+    first = one_per_id(batch.select(*EVENT_COLUMNS))
+    seen = read_epoch_table(spark, events_table, EVENT_SCHEMA).where(F.col("_epoch") < epoch).select("id")
+    path = f"{events_table}/_epoch={epoch}"
+    first.join(seen, "id", "left_anti").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-CURRENT_STAGE_SCHEMA = "lead_id string, stage string, lastEnteredAt timestamp, events bigint"
+def _resolved_before(spark: SparkSession, table_path: str, keys: list[str], schema: str, epoch: int) -> DataFrame:
+    rows = read_epoch_table(spark, table_path, schema).where(F.col("_epoch") < epoch)
+    cols = [c for c in rows.columns if c not in keys and c != "_epoch"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_epoch").alias("_v")).select(*keys, "_v.*")
+
+
+STATE_SCHEMA = "lead_id string, stage string, lastEnteredAt timestamp, events bigint, _rank int, _id string"
+
+
+def _latest_struct(t: str, r: str, i: str, s: str) -> F.Column:
+    return F.struct(F.col(t).alias("t"), F.col(r).alias("r"), F.col(i).alias("i"), F.col(s).alias("s"))
+
+
+def _merge_lead_state(spark: SparkSession, new_events: DataFrame, state_table: str, epoch: int) -> None:
+    """Fold new events into the per-lead state: latest (time, stage order, id) and the event count."""
+    ev = new_events.withColumn("_r", stage_rank("stage"))
+    delta = ev.groupBy("lead_id").agg(
+        F.max(_latest_struct("enteredAt", "_r", "id", "stage")).alias("_d"), F.count(F.lit(1)).alias("_n"))
+    prior = _resolved_before(spark, state_table, ["lead_id"], STATE_SCHEMA, epoch).join(
+        delta.select("lead_id"), "lead_id", "left_semi")
+    merged = delta.join(prior, "lead_id", "left").select(
+        "lead_id",
+        F.greatest(F.col("_d"), _latest_struct("lastEnteredAt", "_rank", "_id", "stage")).alias("_l"),
+        (F.col("_n") + F.coalesce(F.col("events"), F.lit(0))).alias("events"),
+    )
+    merged.select(
+        "lead_id", F.col("_l.s").alias("stage"), F.col("_l.t").alias("lastEnteredAt"), F.col("events").cast("bigint"),
+        F.col("_l.r").cast("int").alias("_rank"), F.col("_l.i").alias("_id"),
+    ).write.mode("overwrite").parquet(f"{state_table}/_epoch={epoch}")
 
 
 def current_stage(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start the current-stage stream; the table resolves with ``current_stage_table``."""
-    state = _per_lead_state(read_event_stream(spark, events_path))
-    writer = state.writeStream.outputMode("update").foreachBatch(_epoch_writer(table_path)).option(
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the current-stage stream; the table resolves with ``current_stage_table``.
+
+    Each micro-batch keeps the first mirrored version of every id not seen before (the clean
+    event table is the memory of seen ids, so no event is ever dropped for lateness) and folds
+    those events into the per-lead state of the leads they touch.
+    """
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        new_events = _store_new_events(spark, batch, f"{table_path}/events", epoch)
+        _merge_lead_state(spark, new_events, f"{table_path}/current", epoch)
+
+    writer = read_event_stream(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(step).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_stage_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_per_key(spark, table_path, ["lead_id"], CURRENT_STAGE_SCHEMA)
+    rows = latest_per_key(spark, f"{table_path}/current", ["lead_id"], STATE_SCHEMA)
+    return rows.select("lead_id", "stage", "lastEnteredAt", "events")
 
 
 def live_funnel(spark: SparkSession, leads: DataFrame, state: DataFrame) -> DataFrame:
@@ -113,33 +159,26 @@ def live_refresh(spark: SparkSession, events_path: str, leads: DataFrame, state_
                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-lead state for live leads and rewrite the funnel mart after every micro-batch."""
     ids = leads.select(F.col("id").alias("lead_id"))
-    events = read_event_stream(spark, events_path).join(ids, "lead_id", "left_semi")
-    state = _per_lead_state(events)
-    write_state = _epoch_writer(state_path)
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        write_state(batch, epoch)
-        funnel = live_funnel(spark, leads, latest_per_key(spark, state_path, ["lead_id"], CURRENT_STAGE_SCHEMA))
-        funnel.write.mode("overwrite").parquet(mart_path)
+        live = batch.join(ids, "lead_id", "left_semi")
+        new_events = _store_new_events(spark, live, f"{state_path}/events", epoch)
+        _merge_lead_state(spark, new_events, f"{state_path}/current", epoch)
+        state = latest_per_key(spark, f"{state_path}/current", ["lead_id"], STATE_SCHEMA)
+        live_funnel(spark, leads, state).write.mode("overwrite").parquet(mart_path)
 
-    writer = state.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    writer = read_event_stream(spark, events_path).writeStream.foreachBatch(refresh).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-EVENT_SCHEMA = "id string, lead_id string, stage string, enteredAt timestamp, mirroredAt timestamp"
-
-
 def dedup_events(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the first mirrored version of each event id once; replays are never re-emitted."""
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        first = batch.groupBy("id").agg(
-            F.min_by(F.struct("lead_id", "stage", "enteredAt", "mirroredAt"), "mirroredAt").alias("_e")
-        ).select("id", "_e.*")
-        seen = read_epoch_table(spark, table_path, EVENT_SCHEMA).where(F.col("_epoch") < epoch).select("id")
-        first.join(seen, "id", "left_anti").write.mode("overwrite").parquet(f"{table_path}/_epoch={epoch}")
+        _store_new_events(spark, batch, table_path, epoch)
 
     stream = read_event_stream(spark, events_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
@@ -155,26 +194,31 @@ DAILY_SCHEMA = "day date, stage string, entries bigint"
 
 
 def daily_entries(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
-                  available_now: bool = True, lateness: dt.timedelta = LATENESS) -> StreamingQuery:
-    """Stage entries per UTC day and stage, counting events mirrored within ``lateness``."""
+                  available_now: bool = True, lateness: dt.timedelta = LATENESS,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stage entries per UTC day and stage, counting each id once (first mirrored version) if mirrored within ``lateness``.
+
+    Each micro-batch adds its new ids' counts to the stored counts of the (day, stage) rows
+    it touches; rows are upserted per epoch, so the final table covers every day, trailing
+    days included.
+    """
     bound = int(lateness / dt.timedelta(microseconds=1))
-    delay = f"{int(lateness.total_seconds())} seconds"
-    events = read_event_stream(spark, events_path).where(
-        (F.unix_micros("mirroredAt") - F.unix_micros("enteredAt")) <= F.lit(bound)
-    )
-    counted = (
-        events.withWatermark("enteredAt", delay)
-        .dropDuplicatesWithinWatermark(["id"])
-        .groupBy(F.window("enteredAt", "1 day").alias("w"), "stage")
-        .agg(F.count(F.lit(1)).alias("entries"))
-        .select(F.col("w.start").alias("_start"), "stage", "entries")
-    )
-    writer = counted.writeStream.outputMode("update").foreachBatch(_epoch_writer(table_path)).option(
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        new_events = _store_new_events(spark, batch, f"{table_path}/events", epoch)
+        timely = new_events.where((F.unix_micros("mirroredAt") - F.unix_micros("enteredAt")) <= F.lit(bound))
+        delta = timely.groupBy(utc_date("enteredAt").alias("day"), "stage").agg(F.count(F.lit(1)).alias("_n"))
+        prior = _resolved_before(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA, epoch)
+        delta.join(prior, ["day", "stage"], "left").select(
+            "day", "stage", (F.col("_n") + F.coalesce(F.col("entries"), F.lit(0))).cast("bigint").alias("entries")
+        ).write.mode("overwrite").parquet(f"{table_path}/days/_epoch={epoch}")
+
+    writer = read_event_stream(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(step).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def daily_entries_table(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = latest_per_key(spark, table_path, ["_start", "stage"], "_start timestamp, stage string, entries bigint")
-    return rows.select(utc_date("_start").alias("day"), "stage", F.col("entries").cast("bigint"))
+    return latest_per_key(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA).select(
+        "day", "stage", F.col("entries").cast("bigint"))

@@ -53,3 +53,14 @@ def test_dedup_stream_never_reemits_after_restart(spark, small_tables):
     expected = one_per_id(read_table(spark, small_tables, "stage_events")).select(
         "id", "lead_id", "stage", "enteredAt", "mirroredAt")
     assert _rows(got) == _rows(expected)
+
+
+def test_daily_entries_over_many_batches_equal_one_batch(spark, small_tables):
+    base = tempfile.mkdtemp(prefix="fs-daily-")
+    src = f"{base}/feed"
+    _split_events(spark, small_tables, src, parts=5)
+    stage_streams.run_to_end(stage_streams.daily_entries(spark, src, f"{base}/many", f"{base}/ck1",
+                                                         max_files_per_trigger=1))
+    stage_streams.run_to_end(stage_streams.daily_entries(spark, src, f"{base}/one", f"{base}/ck2"))
+    assert _rows(stage_streams.daily_entries_table(spark, f"{base}/many")) == _rows(
+        stage_streams.daily_entries_table(spark, f"{base}/one"))
