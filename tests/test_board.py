@@ -79,3 +79,29 @@ def test_rerun_with_applied_events_changes_nothing(spark):
     assert second.events.count() == 0
     assert sorted(second.leads.collect()) == sorted(after.collect())
     assert {r.id: r.stage for r in after.collect()} == {"L1": "consult", "L9": "consult"}
+
+
+def test_keyset_pages_visit_every_lead_once(spark, small_tables):
+    from funnelstar.operators.board import keyset_page
+    from funnelstar.sources.tables import read_table
+
+    leads = read_table(spark, small_tables, "app_leads")
+    seen, cursor = [], None
+    while True:
+        page = keyset_page(leads, cursor, 25).collect()
+        if not page:
+            break
+        seen += [r.id for r in page]
+        cursor = (page[-1].createdAt, page[-1].id)
+    assert len(seen) == len(set(seen)) == leads.count()
+
+
+def test_admin_sees_all_and_fields_are_hidden(spark, small_tables):
+    from funnelstar.operators.board import row_policy
+    from funnelstar.sources.tables import read_table
+
+    leads, reps = read_table(spark, small_tables, "app_leads"), read_table(spark, small_tables, "reps")
+    caller = spark.createDataFrame([("nobody@example.invalid",)], "email string")
+    admin = row_policy(leads, reps, caller, is_admin=True)
+    assert admin.count() == leads.count() and "customerEmail" not in admin.columns
+    assert row_policy(leads, reps, caller).count() == 0
