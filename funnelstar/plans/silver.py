@@ -134,3 +134,19 @@ def distinct_member_counts(clean_rows: DataFrame) -> DataFrame:
     return agg.unpivot([], ["distinct reps", "distinct sources", "distinct projects"], "k", "n").select(
         "k", F.col("n").cast("bigint").alias("n")
     )
+
+
+def implied_reach_counts(clean_rows: DataFrame) -> DataFrame:
+    """Leads reaching each stage when any later stage implies the earlier ones (one pass of conditional sums).
+
+    Every lead is new; consult is implied by consult, quote, won or lost; quote by quote, won
+    or lost; won and lost by themselves.
+    """
+    stage = F.col("Stage")
+    return clean_rows.agg(
+        F.count(F.lit(1)).alias("new"),
+        F.count(F.when(stage.isin("consult", "quote", "won", "lost"), 1)).alias("consult"),
+        F.count(F.when(stage.isin("quote", "won", "lost"), 1)).alias("quote"),
+        F.count(F.when(stage == "won", 1)).alias("won"),
+        F.count(F.when(stage == "lost", 1)).alias("lost"),
+    ).unpivot([], ["new", "consult", "quote", "won", "lost"], "stage", "leads")

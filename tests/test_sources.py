@@ -44,3 +44,45 @@ def test_rule_order_and_match_kinds(spark):
     got = sorted((r.src or "", r.s, r.t) for r in out.collect())
     assert got == sorted([("GOOGLE SEARCH ADS", "Search Ads", "won"), (" pa ", "Photo App", "unknown"),
                           ("papa", "Unknown", "unknown"), ("", "Unknown", "won"), ("PhotoApp", "Photo App", "unknown")])
+
+
+def test_typed_csv_fails_on_a_bad_value(spark):
+    import pytest
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from funnelstar.sources.catalog import read_typed_csv
+
+    folder = tempfile.mkdtemp(prefix="fs-typed-")
+    with open(f"{folder}/t.csv", "w") as fh:
+        fh.write("k,n\na,1\nb,x\n")
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    with pytest.raises(Exception):
+        read_typed_csv(spark, folder, schema).collect()
+
+
+def test_publish_and_list(spark):
+    from funnelstar.session import fresh_folder
+    from funnelstar.sources.catalog import list_columns, list_tables, publish
+
+    path = fresh_folder(spark, "t")
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(path)
+    publish(spark, "funnel_test", {"facts": path}, location=fresh_folder(spark, "db"))
+    assert [r.name for r in list_tables(spark, "funnel_test").collect()] == ["facts"]
+    assert [(r.ordinal, r.column) for r in list_columns(spark, "funnel_test", ["facts"]).collect()] == [(1, "k"), (2, "v")]
+    assert spark.table("funnel_test.facts").count() == 1
+
+
+def test_export_rows_csv(spark, small_tables):
+    from funnelstar import reports
+    from funnelstar.operators.dashboard import EXPORT_HEADERS, export_rows
+
+    rows = reports.dashboard_rows(spark, small_tables)
+    folder = tempfile.mkdtemp(prefix="fs-export-") + "/out"
+    export_rows(rows, folder)
+    back = spark.read.option("header", True).option("multiLine", True).csv(folder)
+    assert back.columns == [h for _, h in EXPORT_HEADERS]
+    assert back.count() == rows.count()
+    assert {r.Stalled for r in back.select("Stalled").distinct().collect()} <= {"Yes", "No"}
+    import glob
+    first = sorted(glob.glob(f"{folder}/part-*.csv"))[0]
+    assert open(first, "rb").read().count(b"\r\n") >= 1
