@@ -204,11 +204,19 @@ def search_rows(rows: DataFrame, q: str | None) -> DataFrame:
     return rows.where(hit)
 
 
-def sort_order(key: str = "estimatedValue", descending: bool = True) -> list[Column]:
-    """User sort plus the tie-breakers: customerName, then the remaining columns ascending."""
+TEXT_SORT_KEYS = ("customerName", "repName", "sourceName", "projectType", "stageName")
+
+
+def sort_order(key: str = "estimatedValue", descending: bool = True, locale_aware: bool = False) -> list[Column]:
+    """User sort plus the tie-breakers: customerName, then the remaining columns ascending.
+
+    Text sorts in binary order by default; ``locale_aware`` compares text keys under the
+    case-insensitive Unicode collation instead.
+    """
     if key not in SORT_KEYS:
         raise ValueError(f"unknown sort key {key}")
-    first = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_first()
+    c = F.collate(F.col(key), "UNICODE_CI") if locale_aware and key in TEXT_SORT_KEYS else F.col(key)
+    first = c.desc_nulls_last() if descending else c.asc_nulls_first()
     rest = [F.col(c).asc_nulls_first() for c in DASHBOARD_COLUMNS if c not in (key, "customerName")]
     ties = [F.col("customerName").asc_nulls_first()] if key != "customerName" else []
     return [first, *ties, *rest]
@@ -219,7 +227,7 @@ def page_count(n_rows: int, size: int = PAGE_SIZE) -> int:
 
 
 def sorted_page(rows: DataFrame, key: str = "estimatedValue", descending: bool = True, page: int = 0,
-                size: int = PAGE_SIZE) -> DataFrame:
+                size: int = PAGE_SIZE, locale_aware: bool = False) -> DataFrame:
     """One page of rows under a user sort, with the 1-based overall position and the page count.
 
     The searched rows are materialized once; the row count is one scalar aggregate over them
@@ -230,7 +238,7 @@ def sorted_page(rows: DataFrame, key: str = "estimatedValue", descending: bool =
     n = rows.count()
     pages = page_count(n, size)
     p = min(max(page, 0), pages - 1)
-    order = sort_order(key, descending)
+    order = sort_order(key, descending, locale_aware)
     top = rows.orderBy(*order).offset(p * size).limit(size)
     return top.select(
         (F.row_number().over(Window.orderBy(*order)) + F.lit(p * size)).cast("bigint").alias("pos"),

@@ -94,15 +94,33 @@ def _member_dim(members: DataFrame, name_col: str, key_col: str, attr: DataFrame
     )
 
 
-def dim_rep(clean_rows: DataFrame, reps: DataFrame) -> DataFrame:
-    """Rep dimension from history members; Showroom of the rep with that exact name."""
-    d = _member_dim(clean_rows, "RepName", "RepKey", reps, "showroom", "Showroom")
+def _live_members(leads: DataFrame, table: DataFrame, fk: str, name_col: str) -> DataFrame:
+    return leads.select(fk).distinct().join(
+        table.select(F.col("id").alias(fk), F.col("name").alias(name_col)), fk, "inner").select(name_col)
+
+
+def dim_rep(clean_rows: DataFrame, reps: DataFrame, live_leads: DataFrame | None = None) -> DataFrame:
+    """Rep dimension from history members; Showroom of the rep with that exact name.
+
+    With ``live_leads``, reps that only live leads name become members too, so live rows of a
+    new rep get their own key instead of Unknown.
+    """
+    members = clean_rows.select("RepName")
+    if live_leads is not None:
+        members = members.unionByName(_live_members(live_leads, reps, "rep_id", "RepName"))
+    d = _member_dim(members, "RepName", "RepKey", reps, "showroom", "Showroom")
     return d.select("RepKey", "RepName", "Showroom", F.lit(1).alias("IsActive"), F.lit("hist").alias("SourceSystem"))
 
 
-def dim_lead_source(clean_rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Lead source dimension from history members; Channel of the source with that exact name."""
-    d = _member_dim(clean_rows, "LeadSourceName", "LeadSourceKey", sources, "channel", "Channel")
+def dim_lead_source(clean_rows: DataFrame, sources: DataFrame, live_leads: DataFrame | None = None) -> DataFrame:
+    """Lead source dimension from history members; Channel of the source with that exact name.
+
+    With ``live_leads``, sources that only live leads name become members too.
+    """
+    members = clean_rows.select("LeadSourceName")
+    if live_leads is not None:
+        members = members.unionByName(_live_members(live_leads, sources, "leadSource_id", "LeadSourceName"))
+    d = _member_dim(members, "LeadSourceName", "LeadSourceKey", sources, "channel", "Channel")
     return d.select("LeadSourceKey", "LeadSourceName", "Channel")
 
 
@@ -266,16 +284,19 @@ class Star:
 
 def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sources: DataFrame,
                live_leads: DataFrame | None = None, stage_events: DataFrame | None = None,
-               as_of=DEFAULT_AS_OF, materialize_clean: bool = False) -> Star:
+               as_of=DEFAULT_AS_OF, materialize_clean: bool = False, live_members: bool = False) -> Star:
     """History-only star (no live inputs) or the gold rebuild (history united with live rows).
 
     ``clean_rows`` feeds both dimensions and the history arm; pass a written table, or set
-    ``materialize_clean`` to compute it once into the checkpoint folder first.
+    ``materialize_clean`` to compute it once into the shared work folder first. Dimensions
+    hold history members only (a live lead of a rep unknown to history gets key 0) unless
+    ``live_members`` adds the members live leads name.
     """
     if materialize_clean:
         clean_rows = materialize(clean_rows)
-    rdim = dim_rep(clean_rows, reps)
-    sdim = dim_lead_source(clean_rows, sources)
+    extra = live_leads if live_members else None
+    rdim = dim_rep(clean_rows, reps, extra)
+    sdim = dim_lead_source(clean_rows, sources, extra)
     arms = history_arm(clean_rows, rdim, sdim, as_of)
     if live_leads is not None:
         arms = arms.unionByName(live_arm(live_leads, reps, sources, rdim, sdim, as_of), allowMissingColumns=True)

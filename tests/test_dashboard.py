@@ -86,3 +86,25 @@ def test_pages_clamp_and_cover_every_row(rows):
     assert seen == list(range(1, n + 1))
     last = dashboard.sorted_page(rows, "daysIdle", False, pages + 5).collect()
     assert [r.pos for r in last] == list(range((pages - 1) * 25 + 1, n + 1))
+
+
+def test_locale_aware_sort_ignores_case(spark):
+    rows = spark.createDataFrame([("b",), ("A",), ("a",), ("B",)], "customerName string")
+    from pyspark.sql import functions as F
+
+    ordered = [r.customerName for r in rows.orderBy(F.collate("customerName", "UNICODE_CI"), "customerName").collect()]
+    assert [c.lower() for c in ordered] == ["a", "a", "b", "b"]
+
+
+def test_live_members_join_the_dimensions(spark, small_tables):
+    from funnelstar.plans import star
+    from funnelstar.reports import _clean
+    from funnelstar.sources.tables import Tables
+
+    t = Tables(spark, small_tables)
+    clean = _clean(spark, small_tables)
+    hist_only = {r.RepName for r in star.dim_rep(clean, t.reps).collect()}
+    with_live = {r.RepName for r in star.dim_rep(clean, t.reps, t.app_leads).collect()}
+    leads, reps = t.app_leads, t.reps
+    live_names = {r.name for r in leads.join(reps, leads.rep_id == reps.id).select("name").collect()}
+    assert hist_only <= with_live and live_names <= with_live
