@@ -247,7 +247,9 @@ def live_events(stage_events: DataFrame, keyed_live: DataFrame) -> DataFrame:
     The join is on the lead's business key. A lead holding a large share of all events makes a
     hot key on the event side, so the join splits hot keys (``salted_join``).
     """
-    first = one_per_id(stage_events.select("id", "lead_id", "stage", "enteredAt", "mirroredAt"))
+    # Feeds the hot-key count, the range sampling and the key write: computed once.
+    first = materialize(one_per_id(stage_events.select("id", "lead_id", "stage", "enteredAt", "mirroredAt")),
+                        "live_events")
     leads = keyed_live.select("LeadKey", "LeadBK", "RepKey", "LeadSourceKey")
     ev = salted_join(first.withColumn("LeadBK", F.concat(F.lit("live:"), F.col("lead_id"))), leads, "LeadBK", "inner")
     return ev.select(
