@@ -297,8 +297,9 @@ def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sour
     if materialize_clean:
         clean_rows = materialize(clean_rows)
     extra = live_leads if live_members else None
-    rdim = dim_rep(clean_rows, reps, extra)
-    sdim = dim_lead_source(clean_rows, sources, extra)
+    # Both member dimensions are used by both fact arms and every downstream view: written once.
+    rdim = materialize(dim_rep(clean_rows, reps, extra), "DimRep")
+    sdim = materialize(dim_lead_source(clean_rows, sources, extra), "DimLeadSource")
     arms = history_arm(clean_rows, rdim, sdim, as_of)
     if live_leads is not None:
         arms = arms.unionByName(live_arm(live_leads, reps, sources, rdim, sdim, as_of), allowMissingColumns=True)
