@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_date, date_key, key_date, utc_date
+from ..functions.dates import as_date, date_key, utc_date
 from ..operators.events import one_per_id
 from ..operators.keys import dense_keys, with_next
 from ..operators.skew import salted_join
