@@ -12,7 +12,15 @@ from funnelstar.llm.jaccard_join import similar_documents
 from funnelstar.llm.language import fit_languages, label_languages
 from funnelstar.llm.line_runs import drop_repeated_lines
 from funnelstar.llm.packing import pack_pieces
+from funnelstar.llm.page_text import extract_text
+from funnelstar.llm.personal_data import CERTAIN as CERTAIN_PERSONAL
+from funnelstar.llm.personal_data import find_personal_data
+from funnelstar.llm.pivot_index import near_vectors
+from funnelstar.llm.secrets import CERTAIN as CERTAIN_SECRETS
+from funnelstar.llm.secrets import find_secrets
 from funnelstar.llm.token_pieces import token_pieces
+from funnelstar.llm.warc import mark_revisits, read_archives, write_archives
+from funnelstar.session import fresh_folder, materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +76,43 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of similar documents that every document belongs to."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives below the shared work folder and read back from them."""
+    folder = fresh_folder(spark, "archives")
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    archives = materialize(write_archives(mark_revisits(_table(spark, tables_dir, "pages")), folder), "archive-list")
+    records = read_archives(archives, folder, payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every vector among those of its label."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def _listed(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the certain kinds, and spans as text: a digest of the certain ones, and all of them."""
+    names = ", ".join(f"'{kind}'" for kind in kinds)
+    joined = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.stop)), ',')"
+    return found.select(
+        "doc_id", *[F.expr(f"cast(size(filter(found, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(F.expr(joined.format(f"filter(found, x -> x.kind in ({names}))")), 256).alias("base_sha256"),
+        F.expr(joined.format("found")).alias("spans"),
+    )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return _listed(find_personal_data(_table(spark, tables_dir, "documents")), CERTAIN_PERSONAL)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document; a document's source stands for its repository and owner."""
+    return _listed(find_secrets(_table(spark, tables_dir, "documents")), tuple(CERTAIN_SECRETS))
