@@ -166,7 +166,7 @@ def _pairs_between_components(shared: DataFrame, sketches: DataFrame, roots: Dat
     on their own, so that a signature of very many sets is neither one task nor one group.
     """
 
-    def compare(rows: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    def compare(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         names, root, n, block, low, high = (
             rows.column(c).to_numpy() for c in ("set_id", "root", "n", "block", "low", "high")
         )
@@ -178,14 +178,14 @@ def _pairs_between_components(shared: DataFrame, sketches: DataFrame, roots: Dat
             near = np.abs(n[others] - n[i]) <= most
             others, most = others[near], most[near]
             differ = np.bitwise_count(words[others] ^ words[i]).sum(axis=1, dtype=np.int64)
-            for j in others[differ <= most]:
-                yield min(names[i], names[j]), max(names[i], names[j])
+            near = names[others[differ <= most]]
+            yield np.stack([np.minimum(near, names[i]), np.maximum(near, names[i])])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, ["signature", "low", "high"]):
-            found = np.array(list(compare(rows)), np.int64).reshape(-1, 2)
-            if len(found):
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+            found = np.concatenate([*compare(rows)], axis=1)
+            if found.size:
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
     named = roots.withColumnRenamed("node", "set_id")
     everyone = shared.select("signature", "set_id").union(shared.select("signature", "leader").distinct())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import chain
@@ -25,12 +26,13 @@ SCRIPTS = (
 )
 _STARTS, _NAMES = [s for s, _ in SCRIPTS], [n for _, n in SCRIPTS]
 CACHE = 200_000  # words whose scores a task remembers
+MOST = 8.0  # a word says no more than this for or against a language its script allows
 RESULT = "lang_pred string, score double, spans array<struct<start int, stop int, lang string>>"
 
 
 def script(word: str) -> str:
     """Script of a word by the range of its last letter."""
-    return _NAMES[int(np.searchsorted(_STARTS, ord(word[-1]), "right")) - 1]
+    return _NAMES[bisect_right(_STARTS, ord(word[-1])) - 1]
 
 
 @dataclass
@@ -41,32 +43,40 @@ class LanguageModel:
     grams: dict[str, int]
     scores: np.ndarray  # log-probabilities: a row for each gram, a column for each language; the last row is for others
     scripts: dict[str, list[bool]]
-    words: dict[str, int] = field(default_factory=dict)
+    known: dict[str, int] = field(default_factory=dict)  # words whose scores are remembered, by row of rows
     rows: np.ndarray | None = None
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """A row for each word: how much likelier it is in each language than in the likeliest one."""
-        if len(self.words) > CACHE:
-            self.words, self.rows = {}, None
-        new = list({w for w in words if w not in self.words})
+        """A row for each word: how much less likely it is in each language than in the likeliest one."""
+        new = [*{*words}.difference(self.known)]
+        if self.rows is None or len(self.known) + len(new) > len(self.rows):
+            self.known, new = {}, [*{*words}]
+            self.rows = np.empty((max(CACHE, len(new)), len(self.languages)))
         if new:
-            first = len(self.words)
-            self.words.update(zip(new, range(first, first + len(new))))
-            other = len(self.grams)
-            ids = [[self.grams.get(g, other) for g in _grams(w)] for w in new]
-            at = np.cumsum([0, *map(len, ids[:-1])])
-            made = np.add.reduceat(self.scores[np.fromiter(chain.from_iterable(ids), np.int64)], at, axis=0)
-            allowed = np.array([self.scripts.get(script(w), [True] * len(self.languages)) for w in new])
-            made = np.where(allowed, made, made.min(axis=1, keepdims=True) - 50)
-            made -= made.max(axis=1, keepdims=True)
-            self.rows = made if self.rows is None else np.concatenate([self.rows, made])
-        return self.rows[list(map(self.words.__getitem__, words))]
+            first = len(self.known)
+            self.known.update(zip(new, range(first, first + len(new))))
+            self.rows[first:first + len(new)] = self._scored(new)
+        return self.rows[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
+
+    def _scored(self, words: list[str]) -> np.ndarray:
+        find, other = self.grams.get, len(self.grams)
+        ids, at = [], []
+        for word in words:
+            at.append(len(ids))
+            ids += [find(gram, other) for gram in _grams(word)]
+        made = np.add.reduceat(self.scores[ids], at, axis=0)
+        made = np.maximum(made, made.max(axis=1, keepdims=True) - MOST)
+        for i, word in enumerate(words):
+            allowed = self.scripts.get("latin" if word.isascii() else script(word))
+            if allowed is not None and not all(allowed):
+                made[i] = np.where(allowed, made[i], made[i].min() - 50)
+        return made - made.max(axis=1, keepdims=True)
 
 
 def _grams(word: str) -> list[str]:
-    """Sequences of one to four characters of a word between its ends."""
+    """Sequences of two and three characters of a word between its ends."""
     word = f"<{word[:40]}>"  # of a longer run of letters the start tells enough
-    return [word[i:i + n] for n in (2, 3, 4) for i in range(max(1, len(word) - n + 1))]
+    return [word[i:i + n] for n in (2, 3) for i in range(max(1, len(word) - n + 1))]
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int = 60_000) -> LanguageModel:
@@ -102,6 +112,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int
     rows = table.orderBy((F.col("kind") == "gram").cast("int"), total.desc(), "what").limit(most_grams).toPandas()
     scripts, grams = rows[rows["kind"] == "script"], rows[rows["kind"] == "gram"]
     n = grams[languages].to_numpy(float)
+    n *= n.sum(axis=0).mean() / np.maximum(n.sum(axis=0), 1)  # so that an unseen sequence speaks for no language
     smooth = np.vstack([n, np.zeros(len(languages))]) + 0.5
     used = scripts[languages].to_numpy(float)
     return LanguageModel(
@@ -117,22 +128,34 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, best:best + 1], axis=0)])
     if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
         return np.full(len(scores), best)  # no run of words gains what it costs to leave the best language
-    value, back = np.zeros(scores.shape[1]), np.empty(scores.shape, np.int16)
-    stay = np.arange(scores.shape[1])
-    for i, row in enumerate(scores):
-        top = int(value.argmax())
-        back[i] = np.where(value >= value[top] - penalty, stay, top)
-        value = np.maximum(value, value[top] - penalty) + row
+    value, back = [0.0] * scores.shape[1], []
+    for row in scores.tolist():
+        most = max(value)
+        top, least = value.index(most), most - penalty
+        back.append([i if v >= least else top for i, v in enumerate(value)])
+        value = [(v if v >= least else least) + x for v, x in zip(value, row)]
     path = np.empty(len(scores), np.int64)
-    state = int(value.argmax())
+    state = value.index(max(value))
     for i in range(len(scores) - 1, -1, -1):
         path[i] = state
         state = back[i][state]
     return path
 
 
+def _spans(text: str, path: np.ndarray, languages: list[str]) -> list[dict]:
+    """Start, stop and language of each run of words."""
+    edges = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
+    if len(edges) == 2:
+        stop = len(text)
+        while not text[stop - 1].isalpha():
+            stop -= 1
+        return [{"start": WORD.search(text).start(), "stop": stop, "lang": languages[path[0]]}]
+    found = [m.span() for m in WORD.finditer(text)]
+    return [{"start": found[a][0], "stop": found[b - 1][1], "lang": languages[path[a]]} for a, b in zip(edges, edges[1:])]
+
+
 def label_languages(
-    docs: DataFrame, model: LanguageModel, penalty: float = 12.0, carry: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame, model: LanguageModel, penalty: float = 24.0, carry: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
     """Per row of ``docs`` its language, how sure that is, and spans of one language each.
 
@@ -144,26 +167,22 @@ def label_languages(
     def label(texts: pa.Array) -> list[pa.Array]:
         names, sure, spans = [], [], []
         for text in texts.to_pylist():
-            found = list(WORD.finditer(text)) if text and model.languages else []
-            if not found:
+            words = WORD.findall(text) if text and model.languages else []
+            if not words:
                 names.append("und")
                 sure.append(0.0)
                 spans.append([])
                 continue
-            scores = model.word_scores([m.group().lower() for m in found])
+            scores = model.word_scores([*map(str.lower, words)])
             path = best_path(scores, penalty)
-            letters = np.array([m.end() - m.start() for m in found], float)
+            letters = np.fromiter(map(len, words), float, len(words))
             share = np.bincount(path, letters, len(model.languages)) / letters.sum()
             top = int(share.argmax())
             own = scores[path == top].sum(axis=0)
             gap = own[top] - np.delete(own, top).max() if len(own) > 1 else 50.0
             names.append(model.languages[top])
             sure.append(float(share[top] / (1 + np.exp(-np.clip(gap, -50, 50)))))
-            edges = np.r_[0, np.flatnonzero(np.diff(path)) + 1, len(path)]
-            spans.append([
-                {"start": found[a].start(), "stop": found[b - 1].end(), "lang": model.languages[path[a]]}
-                for a, b in zip(edges, edges[1:])
-            ])
+            spans.append(_spans(text, path, model.languages))
         kind = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lang", pa.string())])
         return [pa.array(names), pa.array(sure, pa.float64()), pa.array(spans, pa.list_(kind))]
 

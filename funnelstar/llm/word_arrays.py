@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20  # texts are taken in slices of about this many bytes, to bound working memory
+SLICE_BYTES = 1 << 20  # texts are taken in slices of about this many bytes, to bound working memory
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 FOLD = np.arange(256, dtype=np.uint8)
