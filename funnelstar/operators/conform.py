@@ -5,12 +5,10 @@ pattern equals the trimmed lower-case text, ``contains`` rules when the pattern
 lower-case text. The matching rule with the lowest priority wins; text matching no rule of its
 set (or NULL text) takes the set's default.
 
-Plan: the distinct raw texts of each column are matched against the rule table (a broadcast
-hash join on rule_set with the match test as a join condition), reduced to one canonical per
-text, and written once as a small mapping table. The rule table is a fixed configuration table;
-its size is checked before it is broadcast. The mapping's row count is checked too: under
-``MAX_BROADCAST_TEXTS`` it is broadcast, so the export is conformed in one pass with no shuffle;
-beyond it the join back is a shuffle join, which AQE splits when one text is very frequent.
+Plan: the distinct raw texts of each column are matched against the rule table (a join on
+rule_set with the match test as a condition), reduced to one canonical per text, and written once
+as a mapping table. Spark knows the size of both tables and chooses the joins: small ones are
+broadcast, so that the export is conformed in one pass, and larger ones are shuffled.
 """
 
 from __future__ import annotations
@@ -25,11 +23,6 @@ from ..session import materialize
 # Defaults for text that matches no rule of its set.
 DEFAULTS = {"stage": "unknown", "source": "Unknown", "rep": "Unknown", "project": "Other"}
 
-# Largest rule table that is broadcast to every task.
-MAX_BROADCAST_RULES = 200_000
-# Largest text-to-member mapping that is broadcast to every task.
-MAX_BROADCAST_TEXTS = 2_000_000
-
 
 @dataclass(frozen=True)
 class ConformSpec:
@@ -42,15 +35,6 @@ class ConformSpec:
         return DEFAULTS[self.rule_set]
 
 
-def checked_rules(rules: DataFrame) -> DataFrame:
-    """The rule table, deduplicated, after checking it is small enough to broadcast."""
-    distinct = rules.select("rule_set", "priority", "match_kind", "pattern", "canonical").distinct()
-    n = distinct.count()
-    if n > MAX_BROADCAST_RULES:
-        raise ValueError(f"rule table has {n} rules, more than {MAX_BROADCAST_RULES} can be broadcast")
-    return F.broadcast(distinct)
-
-
 def match_texts(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """(rule_set, raw) -> (rule_set, raw, canonical) for texts some rule matches."""
     t = texts.select(
@@ -69,13 +53,11 @@ def match_texts(texts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def conform_columns(df: DataFrame, rules: DataFrame, specs: list[ConformSpec]) -> DataFrame:
     """Add one conformed column per spec to ``df``."""
-    broadcast_rules = checked_rules(rules)
+    rules = rules.select("rule_set", "priority", "match_kind", "pattern", "canonical").distinct()
     # One scan: each row yields one (rule_set, raw text) pair per conformed column.
     pairs = F.array(*[F.struct(F.lit(s.rule_set).alias("rule_set"), F.col(s.source_col).alias("raw")) for s in specs])
     texts = df.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("raw").isNotNull()).distinct()
-    mapping = materialize(match_texts(texts, broadcast_rules), "conform_map")
-    if mapping.count() <= MAX_BROADCAST_TEXTS:
-        mapping = F.broadcast(mapping)
+    mapping = materialize(match_texts(texts, rules), "conform_map")
     out = df
     for i, s in enumerate(specs):
         m = mapping.where(F.col("rule_set") == s.rule_set).select(

@@ -287,7 +287,7 @@ def kpi_display(kpi_row: DataFrame) -> DataFrame:
 # Table export: dashboard column -> header, in export order.
 EXPORT_HEADERS = (
     ("customerName", "Customer"), ("repName", "Rep"), ("showroom", "Showroom"), ("sourceName", "Source"),
-    ("projectType", "Project"), ("stageName", "Stage"), ("estimatedValue", "Value"), ("yearMonth", "Month"),
+    ("projectType", "Project"), ("stageName", "Stage"), ("estimatedValue", "Value"), ("yearMonth", "Created month"),
     ("daysIdle", "Days idle"), ("isStalled", "Stalled"),
 )
 

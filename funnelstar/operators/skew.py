@@ -5,9 +5,8 @@ events, one lead acted on again and again), a shuffle join sends all of that key
 one task. ``salted_join`` finds such keys with a pre-aggregated count, spreads their rows
 over several salts by a hash of the row, and replicates only those keys' rows on the other
 side once per salt. Keys below the threshold keep salt 0, so the join is unchanged for them.
-The hot-key table is bounded (at most total rows / threshold keys) and its size is checked
-before it is broadcast; beyond the check the plain join is used and AQE's skew handling
-applies.
+A key is hot above a number of rows that grows with the table, so there are never more than
+``MAX_HOT_KEYS`` of them and their table can always be broadcast.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 
 # Rows of one key above which the key is split.
 HOT_ROWS = 1_000_000
-# Largest number of hot keys whose salt counts are broadcast.
-MAX_HOT_KEYS = 100_000
+# A key with less than this share of all rows is not hot, which bounds the number of hot keys.
+MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -35,10 +34,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     ``how`` is ``inner`` or ``left`` (``big`` on the left). Rows of a hot key go to salt
     ``hash(row) mod salts``, so the result does not depend on execution order.
     """
-    hot = hot_keys(big, key, hot_rows)
-    if hot.count() > MAX_HOT_KEYS:
-        return big.join(small, key, how)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot_keys(big, key, max(hot_rows, big.count() // MAX_HOT_KEYS)))
     cols = big.columns
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",

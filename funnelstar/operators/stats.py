@@ -49,39 +49,24 @@ def _solve_absorption(pdf: pd.DataFrame) -> pd.DataFrame:
     names = {key: label for _, label, key in STAGES}
     counts = {(int(r.from_stage), int(r.to_stage)): float(r.n) for r in pdf.itertuples()}
     out_total = {s: sum(n for (f, _), n in counts.items() if f == s) for s in _TRANSIENT}
-    live = [s for s in _TRANSIENT if out_total[s] > 0]
-    idx = {s: i for i, s in enumerate(live)}
-    k = len(live)
-    q = np.zeros((k, k))
-    r = np.zeros(k)
-    for (f, t), n in counts.items():
-        if f not in idx:
-            continue
-        p = n / out_total[f]
-        if t == _WON:
-            r[idx[f]] += p
-        elif t in idx:
-            q[idx[f], idx[t]] += p
-    x = np.full(k, np.nan)
-    if k:
-        try:
-            x = np.linalg.solve(np.eye(k) - q, r)
-        except np.linalg.LinAlgError:
-            x = np.zeros(k)
-            for _ in range(100_000):
-                nxt = q @ x + r
-                if np.max(np.abs(nxt - x)) < 1e-12:
-                    x = nxt
-                    break
-                x = nxt
-    probs = pd.Series([float(x[idx[s]]) if s in idx else None for s in _TRANSIENT], dtype="object")
+    winning = {_WON}  # stages from which a win can be reached; in the others its probability is 0
+    while more := {f for (f, t), n in counts.items() if n > 0 and f in _TRANSIENT and t in winning} - winning:
+        winning |= more
+    live = [s for s in _TRANSIENT if s in winning]
+    share = np.array([[counts.get((f, t), 0.0) / out_total[f] for t in (*live, _WON)] for f in live]).reshape(len(live), -1)
+    solved = np.linalg.solve(np.eye(len(live)) - share[:, :-1], share[:, -1]) if live else []
+    x = dict(zip(live, solved))
+    probs = pd.Series([float(x.get(s, 0.0)) if out_total[s] > 0 else None for s in _TRANSIENT], dtype="object")
     return pd.DataFrame({"StageName": [names[s] for s in _TRANSIENT], "winProbability": probs})
 
 
 def funnel_absorption(transition_counts: DataFrame) -> DataFrame:
     """P(reach won before lost) from new, consult and quote; NULL for a stage with no outgoing transition."""
+    none = transition_counts.sparkSession.range(1).select(
+        *[F.lit(0).cast(transition_counts.schema[c].dataType).alias(c) for c in transition_counts.columns]
+    )  # so that there is a group without any transition, too
     return (
-        transition_counts.withColumn("_g", F.lit(0))
+        transition_counts.unionByName(none).withColumn("_g", F.lit(0))
         .groupBy("_g")
         .applyInPandas(lambda key, pdf: _solve_absorption(pdf), "StageName string, winProbability double")
     )

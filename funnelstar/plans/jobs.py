@@ -39,13 +39,14 @@ def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_star(spark: SparkSession, star: Star, wh: Warehouse) -> Star:
+    events = replace_table(star.fact_stage_event, wh.path("FactStageEvent"))
     return Star(
         dim_stage=replace_table(star.dim_stage, wh.path("DimStage")),
         dim_date=replace_table(star.dim_date, wh.path("DimDate")),
         dim_rep=replace_table(star.dim_rep, wh.path("DimRep")),
         dim_lead_source=replace_table(star.dim_lead_source, wh.path("DimLeadSource")),
         fact_lead=replace_table(star.fact_lead, wh.path("FactLead")),
-        fact_stage_event=replace_table(star.fact_stage_event, wh.path("FactStageEvent")),
+        build_events=lambda: events,
     )
 
 
@@ -77,7 +78,7 @@ def read_star(spark: SparkSession, wh: Warehouse) -> Star:
     return Star(
         dim_stage=r(wh.path("DimStage")), dim_date=r(wh.path("DimDate")), dim_rep=r(wh.path("DimRep")),
         dim_lead_source=r(wh.path("DimLeadSource")), fact_lead=r(wh.path("FactLead")),
-        fact_stage_event=r(wh.path("FactStageEvent")),
+        build_events=lambda: r(wh.path("FactStageEvent")),
     )
 
 

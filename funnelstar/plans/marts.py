@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, instant_literal, key_date, utc_date, whole_days_between, date_key
-from ..operators.events import reached_mask
 from ..operators.measures import Query, evaluate
 from .silver import DEFAULT_AS_OF
 from .star import STAGES, STALL_DAYS, Star
@@ -25,13 +24,12 @@ DASHBOARD_COLUMNS = (
 def metric_lead(star: Star, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One dashboard row per history gold lead whose created day is in the calendar."""
     fl = star.fact_lead.where(F.col("SourceSystem") == "hist")
-    masks = reached_mask(star.fact_lead, star.fact_stage_event)
     rows = (
         fl.join(F.broadcast(star.dim_stage), fl["CurrentStageKey"] == star.dim_stage["StageKey"], "inner")
         .join(F.broadcast(star.dim_rep.select("RepKey", "RepName", "Showroom")), "RepKey", "inner")
         .join(F.broadcast(star.dim_lead_source.select("LeadSourceKey", "LeadSourceName")), "LeadSourceKey", "inner")
         .join(F.broadcast(star.dim_date.select("DateKey", "YearMonth")), fl["CreatedDateKey"] == F.col("DateKey"), "inner")
-        .join(masks, "LeadKey", "left")
+        .join(star.history_masks, "LeadKey", "left")
     )
     return rows.select(
         F.col("CustomerName").alias("customerName"),

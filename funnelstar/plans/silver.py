@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, parse_export_date
 from ..functions.text import clean_email, has_value_flag, norm_name, parse_money
 from ..operators.conform import ConformSpec, conform_columns
-from ..session import spread
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
@@ -60,12 +59,8 @@ def parse_export_dates(bronze: DataFrame) -> DataFrame:
 
 
 def stage_export(bronze: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every bronze row typed and conformed (the staged silver table).
-
-    Parsing is per-row CPU work, so a bronze read by fewer tasks than the session has cores
-    (one large export file) is spread over the cores first.
-    """
-    conformed = conform_columns(spread(bronze), rules, CONFORM_SPECS)
+    """Every bronze row typed and conformed (the staged silver table), in one pass over the export."""
+    conformed = conform_columns(bronze, rules, CONFORM_SPECS)
     return conformed.select(
         F.trim("lead_id_legacy").alias("LeadId"),
         F.trim("Customer_Name").alias("CustomerName"),

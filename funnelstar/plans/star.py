@@ -10,13 +10,15 @@ broadcast. Fact keys are dense over a total order and assigned without a single-
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_key, utc_date
-from ..operators.events import one_per_id
+from ..operators.events import one_per_id, reached_mask
 from ..operators.keys import dense_keys, with_next
 from ..operators.skew import salted_join
 from ..session import materialize
@@ -215,8 +217,8 @@ def fact_columns(keyed: DataFrame) -> DataFrame:
     return keyed.select(*FACT_LEAD_COLUMNS)
 
 
-def history_events(keyed_hist: DataFrame) -> DataFrame:
-    """One synthesized event per reached stage of each history fact row (single scan, explode)."""
+def _reached_stages() -> Column:
+    """Stage and date of each event that a history fact row stands for."""
     stage = F.col("_stage")
     quote_date = F.coalesce(F.date_add("_consult", QUOTE_AFTER_CONSULT_DAYS), F.date_add("_created", QUOTE_AFTER_CREATED_DAYS))
 
@@ -230,9 +232,18 @@ def history_events(keyed_hist: DataFrame) -> DataFrame:
         ev(4, F.col("_won"), stage == "won"),
         ev(5, F.col("_last_updated"), stage == "lost"),
     )
-    exploded = keyed_hist.select(
-        "LeadKey", "RepKey", "LeadSourceKey", F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")
-    )
+    return F.filter(events, lambda e: e.isNotNull())
+
+
+def history_masks(keyed_hist: DataFrame) -> DataFrame:
+    """LeadKey and bitmask of reached stages of history fact rows, without building their events."""
+    bits = F.aggregate(_reached_stages(), F.lit(0), lambda mask, e: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1), e["StageKey"])))
+    return keyed_hist.select("LeadKey", bits.alias("ReachedMask"))
+
+
+def history_events(keyed_hist: DataFrame) -> DataFrame:
+    """One synthesized event per reached stage of each history fact row (single scan, explode)."""
+    exploded = keyed_hist.select("LeadKey", "RepKey", "LeadSourceKey", F.explode(_reached_stages()).alias("e"))
     return exploded.select(
         "LeadKey", F.col("e.StageKey").alias("StageKey"), F.col("e.EnteredDate").alias("EnteredDate"),
         F.col("e.EnteredDate").cast("timestamp").alias("_entered_ts"),
@@ -274,14 +285,27 @@ def key_events(events: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """The built star: dimensions and facts (DataFrames; facts are checkpointed)."""
+    """The built star: dimensions and facts.
+
+    Events are by far the largest table, so their fact is built when it is first read.
+    """
 
     dim_stage: DataFrame
     dim_date: DataFrame
     dim_rep: DataFrame
     dim_lead_source: DataFrame
     fact_lead: DataFrame
-    fact_stage_event: DataFrame
+    build_events: Callable[[], DataFrame]
+    build_masks: Callable[[], DataFrame] | None = None
+
+    @cached_property
+    def fact_stage_event(self) -> DataFrame:
+        return self.build_events()
+
+    @cached_property
+    def history_masks(self) -> DataFrame:
+        """LeadKey and bitmask of reached stages, at least for history leads."""
+        return self.build_masks() if self.build_masks else reached_mask(self.fact_lead, self.fact_stage_event)
 
 
 def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sources: DataFrame,
@@ -304,14 +328,20 @@ def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sour
     if live_leads is not None:
         arms = arms.unionByName(live_arm(live_leads, reps, sources, rdim, sdim, as_of), allowMissingColumns=True)
     keyed = _key_fact(arms)
-    events = history_events(keyed.where(F.col("SourceSystem") == "hist"))
-    if stage_events is not None:
-        events = events.unionByName(live_events(stage_events, keyed.where(F.col("SourceSystem") == "live")))
+    history = keyed.where(F.col("SourceSystem") == "hist")
+
+    def build_events() -> DataFrame:
+        events = history_events(history)
+        if stage_events is not None:
+            events = events.unionByName(live_events(stage_events, keyed.where(F.col("SourceSystem") == "live")))
+        return key_events(events)
+
     return Star(
         dim_stage=dim_stage(spark),
         dim_date=dim_date(spark),
         dim_rep=rdim,
         dim_lead_source=sdim,
         fact_lead=fact_columns(keyed),
-        fact_stage_event=key_events(events),
+        build_events=build_events,
+        build_masks=lambda: history_masks(history),
     )

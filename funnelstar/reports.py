@@ -594,7 +594,7 @@ def win_probability_scoring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
     """Open live leads scored with a win probability learned from closed leads."""
     scored, _ = _scored_open(spark, tables_dir, as_of)
     return scored.select(
-        F.substring("LeadBK", 6, 1 << 20).alias("id"), "CustomerName", "StageKey", "RepName", "LeadSourceName",
+        F.expr("substring(LeadBK, 6)").alias("id"), "CustomerName", "StageKey", "RepName", "LeadSourceName",
         "winProbability", (F.coalesce("EstimatedValue", F.lit(0)).cast("double") * F.col("winProbability")).alias(
             "expectedValue"),
     )

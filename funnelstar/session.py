@@ -75,15 +75,3 @@ def materialize(df, label: str = "stage"):
     path = fresh_folder(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread(df):
-    """Spread ``df`` over the session's cores when its scan yields fewer partitions than that.
-
-    A single large file (one row group) is read by one task; CPU-heavy per-row work after it
-    would then run on one core. Many-file inputs keep their partitioning (no shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

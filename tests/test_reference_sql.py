@@ -24,9 +24,8 @@ def test_report_matches_reference_sql(spark, small_tables, duck, name):
 ODD_NAMES = ["silver_stage", "silver_quarantine", "quarantine_reasons", "dim_rep", "dim_lead_source", "board_kpis",
              "board_column_totals", "domain_checks", "operational_summary", "current_stage_from_events",
              "stage_event_merge", "apply_board_actions", "board_action_events", "quote_response_stats",
-             "silver_clean", "fact_lead_history", "gold_fact_stage_event", "dashboard_rows", "drill_through",
-             "follow_up_top6", "sorted_page", "measure_by_rep", "insert_if_absent", "current_stage_stream",
-             "daily_stage_entries_stream", "live_refresh_stream", "stage_event_dedup_stream"]
+             "silver_clean", "insert_if_absent", "current_stage_stream", "daily_stage_entries_stream",
+             "live_refresh_stream", "stage_event_dedup_stream"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)

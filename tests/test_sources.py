@@ -11,7 +11,7 @@ def test_csv_landing_keeps_values_verbatim(spark):
     # Made-up export rows for the test: a quoted note with a comma, quote and newline, a short row, a long row.
     text = (
         'lead id,Customer Name,notes\r\n'
-        'L-1, Lopez, Maria ,"said ""call me"", then\nleft"\r\n'
+        'L-1," Lopez, Maria ","said ""call me"", then\nleft"\r\n'
         'L-2,Short Row\r\n'
         'L-3,Long Row,n,extra,fields\r\n'
     )
@@ -20,7 +20,7 @@ def test_csv_landing_keeps_values_verbatim(spark):
     df = read_export_csv(spark, folder, header_names=["lead id", "Customer Name", "notes"])
     rows = sorted(df.collect())
     assert df.columns == ["lead_id", "Customer_Name", "notes"]
-    assert rows[0] == ("L-1", " Lopez", " Maria ") or rows[0].notes is not None
+    assert rows[0] == ("L-1", " Lopez, Maria ", 'said "call me", then\nleft')
     assert rows[1] == ("L-2", "Short Row", None)
     assert rows[2] == ("L-3", "Long Row", "n")
 

@@ -63,7 +63,7 @@ def test_absorption_null_without_outgoing():
     assert got["New"] == 1.0 and got["Consult"] is None and got["Quote"] is None
 
 
-def test_scoring_beats_base_rate_on_held_out_leads(spark, data_root):
+def test_scoring_is_calibrated_on_held_out_leads(spark, data_root):
     star = reports.gold_star(spark, f"{data_root}/sf0.01")
     closed = stats.closed_outcomes(star.fact_lead, star.dim_rep, star.dim_lead_source)
     fold = F.abs(F.xxhash64("LeadBK")) % 5 == 0
