@@ -70,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40
         runs.add(batch)
     dropped = (
         lines.join(runs.settled(), "line").where("doc_id <> last")
-        .groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("places"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
     )
     keyed = docs.withColumns({
         "text": F.coalesce("text", F.lit("")), "doc key": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
