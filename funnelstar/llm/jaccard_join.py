@@ -2,9 +2,9 @@
 
 Equal shingle sets are one node from the start, however many documents have them. Sets that share a
 signature are candidates. First every set is compared with the smallest of each of its signatures,
-which connects most copies; then only pairs from different components are left, and of these only
-pairs that a sketch cannot rule out are compared in full. No link is lost and no group of copies is
-spelled out as pairs.
+which connects many copies, then with the nearest one outside its component by a sketch. At
+last all pairs between the components that are left are compared, but for those that a sketch rules
+out. No link is lost and no group of copies is spelled out as pairs.
 """
 
 from __future__ import annotations
@@ -46,9 +46,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     first = _possible(shared.select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct(), sketches, percent)
     links = materialize(_links(first, full, percent), "links")
     roots = connected_components(links)
-    rest = _pairs_between_components(shared, sketches, roots, percent)
-    more = materialize(_links(rest, full, percent), "links")
-    roots = connected_components(links.union(more))
+    for nearest in (True, False):
+        rest = _pairs_between_components(shared, sketches, roots, percent, nearest)
+        links = links.union(materialize(_links(rest, full, percent), "links"))
+        roots = connected_components(links)
 
     labelled = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("root", "set_id")
@@ -158,8 +159,9 @@ def _links(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return _both(pairs, full).where(linked("hashes_a", "hashes_b")).select("a", "b")
 
 
-def _pairs_between_components(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Possible pairs that share a signature but no component.
+def _pairs_between_components(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Possible pairs that share a signature but no component; with ``nearest``, of each set one at most
+    for a signature and block.
 
     Signatures with the same sets count once, and those of two sets not at all, as these were compared
     before. The sets of a signature are dealt into blocks of about ``BLOCK``, and each two blocks meet
@@ -179,6 +181,8 @@ def _pairs_between_components(shared: DataFrame, sketches: DataFrame, roots: Dat
             others, most = others[near], most[near]
             differ = np.bitwise_count(words[others] ^ words[i]).sum(axis=1, dtype=np.int64)
             near = names[others[differ <= most]]
+            if nearest and len(near):
+                near = names[others[[np.argmin(differ - most)]]]
             yield np.stack([np.minimum(near, names[i]), np.maximum(near, names[i])])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
