@@ -19,6 +19,7 @@ import pyarrow as pa
 from funnelstar.llm.word_arrays import SPACES, byte_class, mix, words
 
 IS_WORD = byte_class(without=SPACES)
+LEAST_SLOTS = 2048  # of a sketch
 U = np.uint64
 _TAG = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], U)
 
@@ -83,12 +84,13 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_sketch(hashes: np.ndarray) -> bytes:
-    """A bit per hash slot, set if an odd number of elements fall in it; at least a bit per element.
+    """A bit per hash slot, set if an odd number of elements fall in it; at least two bits per element.
 
     Two sketches differ in no more bits than their sets differ in elements, so a pair whose sketches
-    differ in more bits than allowed is surely not similar enough.
+    differ in more bits than allowed is surely not similar enough. ``LEAST_SLOTS`` keeps elements of
+    short texts from falling together, so that few other pairs pass.
     """
-    slots = max(64, 2 << max(0, len(hashes).bit_length() - 1))
+    slots = max(LEAST_SLOTS, 4 << max(0, len(hashes).bit_length() - 1))
     counts = np.bincount((hashes & U(slots - 1)).astype(np.int64), minlength=slots)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
