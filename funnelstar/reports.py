@@ -19,7 +19,7 @@ from .functions.dates import key_date
 from .operators import board, dashboard, events, stats
 from .operators.dashboard import Cross, Slicers
 from .operators.measures import Query, evaluate
-from .plans import jobs, marts, silver, star
+from .plans import analyses, jobs, marts, silver, star
 from .session import fresh_folder, materialize
 from .sources.export import read_export_parquet
 from .sources.sinks import append_absent, merge_into, replace_mart, replace_table
@@ -606,6 +606,56 @@ def open_value_forecast(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Da
     return stats.open_value_forecast(scored, stats.days_to_win_from_stage(g.fact_stage_event, g.fact_lead))
 
 
+# ---------------------------------------------------------------- analyses
+
+def funnel_conversion_by_cohort(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Conversion from stage to stage of the leads created in each month."""
+    return analyses.cohort_conversion(gold_star(spark, tables_dir, as_of))
+
+
+def rep_leaderboard_period(spark: SparkSession, tables_dir: str, grain: str = "quarter", as_of=AS_OF) -> DataFrame:
+    """Reps ranked by won value in each reporting period."""
+    return analyses.rep_leaderboard(gold_star(spark, tables_dir, as_of), grain)
+
+
+def stage_month_measures(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Lead and stage-flow measures side by side per month and stage."""
+    return analyses.stage_month_measures(gold_star(spark, tables_dir, as_of))
+
+
+def pipeline_month_end(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Leads and value per stage as they stood at each month's end."""
+    return analyses.pipeline_month_end(gold_star(spark, tables_dir, as_of), as_of)
+
+
+def gold_trust_report(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Checks of the rebuilt star: rows examined and rows failing."""
+    t = Tables(spark, tables_dir)
+    return analyses.trust_report(gold_star(spark, tables_dir, as_of), t.stage_events, t.app_leads, as_of)
+
+
+def stalled_by_stage_age(spark: SparkSession, tables_dir: str, bounds: tuple[int, ...] = analyses.IDLE_BOUNDS,
+                         as_of=AS_OF, now=None) -> DataFrame:
+    """Stalled open leads per stage, rep and span of idle days."""
+    return analyses.stalled_by_age(_dashboard_base(spark, tables_dir, as_of, now), bounds)
+
+
+def drill_page_breakdowns(spark: SparkSession, tables_dir: str, dim: str | None = None, value: str | None = None,
+                          as_of=AS_OF, now=None) -> DataFrame:
+    """Every drill page, or the one picked, broken down by the three other dimensions."""
+    return analyses.drill_breakdowns(_dashboard_base(spark, tables_dir, as_of, now), dim, value)
+
+
+def stored_mart_dashboard(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The governed dashboard read from the marts of ``warehouse``; without one, a refresh stores them first."""
+    wh = jobs.Warehouse(warehouse or fresh_folder(spark, "warehouse"))
+    if warehouse is None:
+        t = Tables(spark, tables_dir)
+        jobs.refresh_run(spark, table_path(tables_dir, "lead_export"), t.conform_rules, t.reps, t.lead_sources,
+                         t.app_leads, t.stage_events, wh)
+    return analyses.stored_dashboard(*[spark.read.parquet(wh.path(name)) for name in jobs.MART_BUILDERS])
+
+
 # ---------------------------------------------------------------- streams
 
 def _stream_source(tables_dir: str) -> str:

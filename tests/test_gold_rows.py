@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelstar import reports
-from funnelstar.plans import marts, star
+from funnelstar.plans import analyses, marts, star
 
 D = dt.date
 T = dt.datetime
@@ -81,3 +81,87 @@ def test_lead_reports_build_no_events(spark, small_tables, monkeypatch, report):
     monkeypatch.setattr(star, "key_events", build)
     monkeypatch.setattr(star, "live_events", build)
     assert getattr(reports, report)(spark, small_tables).count() > 0
+
+
+def test_cohorts_count_each_stage_once(gold):
+    got = rows(analyses.cohort_conversion(gold), "CohortMonth", "FromStage", "entered", "converted")
+    assert got == [
+        ("2026-01", "Consult", 1, 1), ("2026-01", "New", 1, 1), ("2026-01", "Quote", 1, 1),
+        ("2026-02", "Consult", 0, 0), ("2026-02", "New", 1, 0), ("2026-02", "Quote", 1, 0),
+        ("2026-06", "Consult", 0, 0), ("2026-06", "New", 1, 0), ("2026-06", "Quote", 1, 0),
+        ("2026-12", "Consult", 0, 0), ("2026-12", "New", 1, 0), ("2026-12", "Quote", 0, 0),
+    ]
+
+
+def test_leaderboard_of_a_quarter(gold):
+    got = rows(analyses.rep_leaderboard(gold), "period", "RepName", "place", "wonValue", "winRate", "wonLeads", "lostLeads")
+    assert got == [("2026-Q1", "Ivo", 1, 900, 0.5, 1, 1)]
+
+
+def test_pipeline_as_it_stood(gold):
+    table = analyses.pipeline_month_end(gold, D(2027, 1, 1))
+    assert table.count() == 48 * 5
+    held = table.where("Leads > 0")
+    assert rows(held.where("MonthEnd = '2026-01-31'"), "StageName", "Leads", "Value") == [("Won", 1, 900)]
+    assert rows(held.where("MonthEnd = '2026-12-31'"), "StageName", "Leads", "Value") == [
+        ("New", 1, 50), ("Quote", 2, 70), ("Won", 1, 900)]
+
+
+def test_measures_of_both_facts_by_month_and_stage(gold):
+    got = {(r.YearMonth, r.StageName): tuple(r)[2:] for r in analyses.stage_month_measures(gold).collect()}
+    assert got["2026-06", "Quote"] == (1, 1, 70.0, None, 1, None)
+    assert got["2026-01", "New"] == (None, None, None, None, 1, 4.0)
+    assert got["2026-01", "Won"] == (1, None, None, 1, 1, None)
+
+
+def test_trust_report_finds_each_fault(spark, gold):
+    mirrored = spark.createDataFrame([("e1", "a"), ("e2", "a"), ("e2", "a"), ("e3", "nobody"), ("e4", None)],
+                                     "id string, lead_id string").withColumn("mirroredAt", F.lit(T(2026, 6, 1)))
+    known = spark.createDataFrame([("a",), ("a",)], "id string")
+    got = {r.checkName: (r.checked, r.failed) for r in analyses.trust_report(gold, mirrored, known, D(2027, 1, 1)).collect()}
+    assert got == {
+        "repeated_lead": (4, 0), "unknown_rep": (4, 1), "unknown_source": (4, 1), "created_off_calendar": (4, 0),
+        "no_stage_event": (4, 0), "won_undated": (1, 0), "won_in_future": (1, 0), "event_undated": (10, 0),
+        "negative_duration": (10, 1), "orphan_event": (4, 1),
+    }
+
+
+def test_stalled_spans_include_their_bounds(spark):
+    leads = spark.createDataFrame([(d, int(d > 14)) for d in (14, 15, 30, 31, 365, 366)], "daysIdle int, isStalled int")
+    leads = leads.select("*", F.lit("New").alias("stageName"), F.lit("Ivo").alias("repName"), F.lit(2).alias("estimatedValue"))
+    assert rows(analyses.stalled_by_age(leads), "idleSpan", "leads", "value", "longestIdle") == [
+        ("15-30", 2, 4, 30), ("181-365", 1, 2, 365), ("31-90", 1, 2, 31), ("366+", 1, 2, 366)]
+
+
+def test_drill_pages_leave_out_their_own_dimension(spark):
+    leads = spark.createDataFrame([
+        ("Won", "Ivo", "Ads", "2026-01", 1, 0, 5), ("Lost", "Ivo", "Ads", None, 0, 1, 7), ("Won", "Uma", "Fair", "2026-01", 1, 0, None),
+    ], "stageName string, repName string, sourceName string, yearMonth string, isWon int, isLost int, estimatedValue int")
+    table = analyses.drill_breakdowns(leads)
+    page = table.where("dim = 'rep' and value = 'Ivo'")
+    assert rows(page.where("visual = 'funnel'"), "member", "totalLeads") == [
+        ("Consult", 0), ("Lost", 1), ("New", 0), ("Quote", 0), ("Won", 1)]
+    assert rows(page.where("visual = 'source'"), "member", "totalLeads", "wonLeads", "winRate", "wonValue") == [("Ads", 2, 1, 0.5, 5.0)]
+    assert {r.visual for r in page.collect()} == {"funnel", "source", "trend"}
+    assert table.where("dim = 'month'").select("value").distinct().count() == 1
+    assert analyses.drill_breakdowns(leads, "rep", "Ivo").exceptAll(page).isEmpty()
+
+
+def test_stored_dashboard_shows_marts_in_display_order(spark):
+    kpi = spark.createDataFrame([(1, T(2026, 1, 1), 3), (2, T(2026, 1, 2), 4)], "id int, refreshedAt timestamp, totalLeads int")
+    for name in ("wonLeads", "lostLeads", "openLeads", "pipelineValue", "wonValue", "stalledLeads"):
+        kpi = kpi.withColumn(name, F.lit(0))
+    funnel = spark.createDataFrame([("Quote", 3, 1), ("New", 1, 4)], "stageName string, stageOrder int, leadsReaching int")
+    trend = spark.createDataFrame([(None, 1, 0), ("2026-01", 3, 1)], "yearMonth string, totalLeads int, wonLeads int")
+    rep = spark.createDataFrame([("Uma", 0, 0, 9), ("Ivo", 1, 1, 2), ("Ann", 0, 2, 2)],
+                                "repName string, wonLeads int, lostLeads int, totalLeads int")
+    source = spark.createDataFrame([("Ads", 1, 0, 0.0), ("Fair", 3, 1, 9.0)],
+                                   "sourceName string, totalLeads int, wonLeads int, wonValue double")
+    table = analyses.stored_dashboard(kpi, funnel, trend, rep, source)
+    order = {}
+    for r in table.orderBy("visual", "position").collect():
+        if r.member not in order.setdefault(r.visual, []):
+            order[r.visual].append(r.member)
+    assert order == {"kpi": ["all"], "funnel": ["New", "Quote"], "trend": ["2026-01", None],
+                     "rep": ["Ivo", "Ann", "Uma"], "source": ["Fair", "Ads"]}
+    assert table.where("visual = 'kpi' and measure = 'totalLeads'").first().value == 4.0
