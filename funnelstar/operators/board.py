@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.star import OPEN_STAGES
+from ..session import materialize
 from .keys import dense_keys, running_sums
 from .skew import salted_join
 
@@ -25,8 +26,6 @@ QUOTE_STATUSES = ("draft", "sent", "accepted", "rejected")
 # Length limits of operational text fields.
 MAX_CUSTOMER_NAME = 160
 MAX_MEMBER_NAME = 120
-# Next stage of an advance; won and lost have none.
-NEXT_STAGE = {"new": "consult", "consult": "quote", "quote": "won"}
 
 
 def _value() -> Column:
@@ -251,10 +250,11 @@ LEAD_COLUMNS = ("id", "customerName", "projectType", "estimatedValue", "stage",
 
 @dataclass
 class BoardBatch:
-    """Result of applying a batch: the new lead table and the stage events to append."""
+    """Result of applying a batch: the new lead table, the stage events to append and the ids of all its actions."""
 
     leads: DataFrame
     events: DataFrame
+    processed: DataFrame
 
 
 def _stage_index(c: Column) -> Column:
@@ -262,11 +262,12 @@ def _stage_index(c: Column) -> Column:
             .when(c == "lost", 4))
 
 
-def apply_board_actions(leads: DataFrame, actions: DataFrame, applied_events: DataFrame | None = None) -> BoardBatch:
+def apply_board_actions(leads: DataFrame, actions: DataFrame, processed: DataFrame | None = None) -> BoardBatch:
     """Apply create / advance / lost actions set-based, per lead in (requestedAt, action_id) order.
 
-    Retries (rows repeating an action_id) count once; actions already in ``applied_events``
-    are skipped, so re-applying a batch changes nothing more. A create adds a lead unless the
+    Retries (rows repeating an action_id) count once; actions in ``processed`` (the ids that
+    earlier batches returned, those without effect included) are skipped, so re-applying a
+    batch changes nothing more. The lead table keeps all its columns. A create adds a lead unless the
     id exists; advance moves new->consult->quote->won and is a no-op on won or lost; lost always
     sets lost. Actions on leads that do not exist (yet) are ignored.
 
@@ -276,8 +277,8 @@ def apply_board_actions(leads: DataFrame, actions: DataFrame, applied_events: Da
     splits a lead with very many actions into blocks instead of one window partition.
     """
     acts = actions.dropDuplicates(["action_id"])
-    if applied_events is not None:
-        acts = acts.join(applied_events.select("action_id"), "action_id", "left_anti")
+    if processed is not None:
+        acts = acts.join(processed.select("action_id"), "action_id", "left_anti")
     existing = leads.select(F.col("id").alias("lead_id"), F.col("stage").alias("_s0"), F.lit(True).alias("_exists"))
     a = salted_join(acts, existing, "lead_id", "left").withColumn("_exists", F.coalesce("_exists", F.lit(False)))
     seq = dense_keys(a, ["lead_id", "requestedAt", "action_id"], "_seq", key_type="long")
@@ -304,8 +305,9 @@ def apply_board_actions(leads: DataFrame, actions: DataFrame, applied_events: Da
         .when(counted & (F.col("action") == "advance") & (idx_before == 1), F.lit("quote"))
         .when(counted & (F.col("action") == "advance") & (idx_before == 2), F.lit("won"))
     )
-    steps = pass2.withColumn("_stage_after", stage_after)
-    effective = steps.where(F.col("_stage_after").isNotNull())
+    # Feeds the events, the moved leads and the created ones: computed once.
+    effective = materialize(pass2.withColumn("_stage_after", stage_after).where(F.col("_stage_after").isNotNull()),
+                            "board_moves")
     events = effective.select("action_id", "lead_id", F.col("_stage_after").alias("stage"),
                               F.col("requestedAt").alias("enteredAt"))
     last = effective.groupBy("lead_id").agg(
@@ -315,12 +317,9 @@ def apply_board_actions(leads: DataFrame, actions: DataFrame, applied_events: Da
         F.col("lead_id").alias("id"), "customerName", "projectType", "estimatedValue",
         F.col("requestedAt").alias("createdAt"), "rep_id", "leadSource_id",
     )
-    base = leads.select(*[c for c in LEAD_COLUMNS]).unionByName(
-        created.withColumn("stage", F.lit("new")).withColumn("updatedAt", F.col("createdAt")).select(*LEAD_COLUMNS)
-    )
+    base = leads.unionByName(
+        created.withColumn("stage", F.lit("new")).withColumn("updatedAt", F.col("createdAt")), allowMissingColumns=True)
+    moved = {"stage": F.coalesce("_last.stage", "stage"), "updatedAt": F.coalesce("_last.updatedAt", "updatedAt")}
     merged = base.join(last.withColumnRenamed("lead_id", "id"), "id", "left").select(
-        "id", "customerName", "projectType", "estimatedValue",
-        F.coalesce(F.col("_last.stage"), F.col("stage")).alias("stage"), "createdAt",
-        F.coalesce(F.col("_last.updatedAt"), F.col("updatedAt")).alias("updatedAt"), "rep_id", "leadSource_id",
-    )
-    return BoardBatch(leads=merged, events=events)
+        *[moved[c].alias(c) if c in moved else F.col(c) for c in leads.columns])
+    return BoardBatch(leads=merged, events=events, processed=acts.select("action_id"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import key_date, utc_date, year_month
+from ..functions.dates import as_date, key_date, utc_date, year_month
 from ..plans.star import STAGES
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -142,20 +142,34 @@ def open_stage_rows(fact_lead: DataFrame, dim_rep: DataFrame, dim_source: DataFr
 
 
 def days_to_win_from_stage(fact_stage_event: DataFrame, fact_lead: DataFrame) -> DataFrame:
-    """Median days from entering each stage to the win, over won leads (approximate median)."""
-    won = fact_lead.where(F.col("IsWon") == 1).select("LeadKey", F.col("WonDateKey"))
-    ev = fact_stage_event.join(won, "LeadKey", "inner").where(F.col("WonDateKey").isNotNull())
-    days = F.datediff(key_date("WonDateKey"), key_date("EnteredDateKey"))
-    return ev.groupBy("StageKey").agg(F.percentile_approx(days, 0.5, QUANTILE_ACCURACY).alias("daysToWin"))
+    """Won leads per stage and number of days from first entering it to the win."""
+    entered = fact_stage_event.groupBy("LeadKey", "StageKey").agg(F.min("EnteredDateKey").alias("_entered"))
+    won = fact_lead.where((F.col("IsWon") == 1) & F.col("WonDateKey").isNotNull()).select("LeadKey", "WonDateKey")
+    days = F.datediff(key_date("WonDateKey"), key_date("_entered"))
+    return entered.join(won, "LeadKey").groupBy("StageKey", days.alias("days")).agg(F.count(F.lit(1)).alias("wins"))
 
 
-def open_value_forecast(scored: DataFrame, days_to_win: DataFrame) -> DataFrame:
-    """Expected won value of open leads per expected close month (last event + median days to win)."""
-    rows = scored.join(F.broadcast(days_to_win), "StageKey", "left")
-    close = F.date_add(key_date("LastEventDateKey"), F.greatest(F.coalesce("daysToWin", F.lit(0)), F.lit(0)).cast("int"))
+def open_value_forecast(scored: DataFrame, days_to_win: DataFrame, as_of) -> DataFrame:
+    """Expected won value of open leads per month in which they should close, never before ``as_of``.
+
+    A lead idle for d days is expected to close after the median time of those wins that took
+    more than d days from its stage. Where no win ever took so long, the month is NULL and
+    nothing is expected. Leads are first combined per stage and idle day, so the comparison
+    with the wins grows with the days covered and not with the leads.
+    """
+    today = F.lit(as_date(as_of))
     value = F.coalesce(F.col("EstimatedValue"), F.lit(0)).cast("double")
-    return rows.groupBy(year_month(close).alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("openLeads"),
-        F.sum(value).alias("pipelineValue"),
-        F.sum(value * F.coalesce("winProbability", F.lit(0.0))).alias("expectedWonValue"),
+    idle = F.greatest(F.coalesce(F.datediff(today, key_date("LastEventDateKey")), F.lit(0)), F.lit(0))
+    cells = scored.groupBy("StageKey", idle.alias("idle")).agg(
+        F.count(F.lit(1)).alias("_leads"), F.sum(value).alias("_value"),
+        F.sum(value * F.coalesce("winProbability", F.lit(0.0))).alias("_won"))
+    wins = days_to_win.select(F.col("StageKey").alias("_stage"), "days", "wins")
+    known = cells.join(wins, (F.col("StageKey") == F.col("_stage")) & (F.col("days") > F.col("idle")), "left")
+    timed = known.groupBy("StageKey", "idle", "_leads", "_value", "_won").agg(
+        F.percentile("days", 0.5, F.col("wins")).alias("_days"))
+    close = F.date_add(today, F.ceil(F.col("_days") - F.col("idle")).cast("int"))
+    return timed.groupBy(year_month(close).alias("month")).agg(
+        F.sum("_leads").cast("bigint").alias("openLeads"),
+        F.sum("_value").alias("pipelineValue"),
+        F.sum(F.when(F.col("_days").isNotNull(), F.col("_won")).otherwise(0.0)).alias("expectedWonValue"),
     )

@@ -536,7 +536,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_board_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lead table after applying a batch of board actions."""
     t = Tables(spark, tables_dir)
-    return board.apply_board_actions(t.app_leads, t.board_actions).leads
+    return board.apply_board_actions(t.app_leads, t.board_actions).leads.select(*board.LEAD_COLUMNS)
 
 
 def board_action_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -603,7 +603,7 @@ def win_probability_scoring(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
 def open_value_forecast(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Expected won value of the open live pipeline per expected close month."""
     scored, g = _scored_open(spark, tables_dir, as_of)
-    return stats.open_value_forecast(scored, stats.days_to_win_from_stage(g.fact_stage_event, g.fact_lead))
+    return stats.open_value_forecast(scored, stats.days_to_win_from_stage(g.fact_stage_event, g.fact_lead), as_of)
 
 
 # ---------------------------------------------------------------- analyses
@@ -689,4 +689,5 @@ def daily_stage_entries_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Stage entries per UTC day and stage from the stream, within the lateness bound."""
     base = fresh_folder(spark, "daily_entries")
     stage_streams.run_to_end(stage_streams.daily_entries(spark, _stream_source(tables_dir), f"{base}/table", f"{base}/_ck"))
+    stage_streams.finish_daily_entries(spark, f"{base}/table")
     return stage_streams.daily_entries_table(spark, f"{base}/table")

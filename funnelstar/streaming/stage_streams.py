@@ -1,25 +1,16 @@
 """Streaming jobs over mirrored stage events.
 
 Each job reads the event folder as a file stream with a declared schema; the checkpoint
-records which files each micro-batch took. Every micro-batch, in ``foreachBatch``:
-
-1. keeps the first mirrored version of each event id in the batch and drops ids that an
-   earlier epoch already stored (the stored clean events are the memory of seen ids, so no
-   event is ever dropped for lateness and a replay, however late, counts once);
-2. stores those new events as epoch ``e`` and folds them into the stored state of the keys
-   they touch (per lead: latest event and count; per day and stage: entries).
-
-Writing epoch ``e`` overwrites only that epoch's folder, and state is read from earlier
-epochs only, so a batch replayed after a restart from the checkpoint rewrites its own output
-instead of adding to it. Readers resolve the latest version of each key across epochs.
+records which files each micro-batch took. Every micro-batch, in ``foreachBatch``, writes
+epoch ``e``: only that epoch's folders are overwritten and state is read from earlier epochs
+only, so a batch replayed after a restart rewrites its own output instead of adding to it.
 
 * ``current_stage``: per lead, the stage of the latest event (time, then funnel order, then id)
-  and the number of distinct event ids.
-* ``live_refresh``: the same for live leads only; after every batch the five-row
-  current-stage funnel of the live leads is rewritten.
-* ``dedup_events``: the clean event table itself (each id once, first mirrored version).
-* ``daily_entries``: entries per UTC day and stage, counting an event only if it was mirrored
-  within the lateness bound.
+  and the number of distinct event ids; files may arrive in any order.
+* ``live_refresh``: the same, and after every batch the five-row funnel of the live leads.
+* ``dedup_events``: each event id once, in its first mirrored version, from a feed in mirror order.
+* ``daily_entries``: entries per UTC day and stage from a feed in mirror order, counting an event
+  only if it was mirrored within the lateness bound; a day is emitted once it is finished.
 """
 
 from __future__ import annotations
@@ -32,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import utc_date
-from ..operators.events import one_per_id, stage_rank
+from ..operators.events import current_stage as stage_of_leads
+from ..operators.events import one_per_id
 from ..sources.tables import SCHEMAS
 
 STAGE_CODES = ("new", "consult", "quote", "won", "lost")
@@ -56,7 +48,9 @@ def read_epoch_table(spark: SparkSession, table_path: str, schema: str) -> DataF
     """All stored epochs of a table (empty with ``schema`` when nothing was written yet)."""
     try:
         return spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, _epoch int")
 
 
@@ -97,43 +91,45 @@ def _resolved_before(spark: SparkSession, table_path: str, keys: list[str], sche
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_epoch").alias("_v")).select(*keys, "_v.*")
 
 
-STATE_SCHEMA = "lead_id string, stage string, lastEnteredAt timestamp, events bigint, _rank int, _id string"
+STATE_SCHEMA = "lead_id string, stage string, lastEnteredAt timestamp, events bigint"
 
 
-def _latest_struct(t: str, r: str, i: str, s: str) -> F.Column:
-    return F.struct(F.col(t).alias("t"), F.col(r).alias("r"), F.col(i).alias("i"), F.col(s).alias("s"))
+def _version() -> F.Column:
+    """Order of the versions of one event id, the first mirrored one first."""
+    return F.struct("mirroredAt", "lead_id", "stage", "enteredAt")
 
 
-def _merge_lead_state(spark: SparkSession, new_events: DataFrame, state_table: str, epoch: int) -> None:
-    """Fold new events into the per-lead state: latest (time, stage order, id) and the event count."""
-    ev = new_events.withColumn("_r", stage_rank("stage"))
-    delta = ev.groupBy("lead_id").agg(
-        F.max(_latest_struct("enteredAt", "_r", "id", "stage")).alias("_d"), F.count(F.lit(1)).alias("_n"))
-    prior = _resolved_before(spark, state_table, ["lead_id"], STATE_SCHEMA, epoch).join(
-        delta.select("lead_id"), "lead_id", "left_semi")
-    merged = delta.join(prior, "lead_id", "left").select(
-        "lead_id",
-        F.greatest(F.col("_d"), _latest_struct("lastEnteredAt", "_rank", "_id", "stage")).alias("_l"),
-        (F.col("_n") + F.coalesce(F.col("events"), F.lit(0))).alias("events"),
-    )
-    merged.select(
-        "lead_id", F.col("_l.s").alias("stage"), F.col("_l.t").alias("lastEnteredAt"), F.col("events").cast("bigint"),
-        F.col("_l.r").cast("int").alias("_rank"), F.col("_l.i").alias("_id"),
-    ).write.mode("overwrite").parquet(f"{state_table}/_epoch={epoch}")
+def _update_current_stages(spark: SparkSession, batch: DataFrame, table_path: str, epoch: int) -> None:
+    """Store event versions that are new or mirrored before the stored one, and derive their leads' stages anew.
+
+    Files may arrive in any order. A version that gives way to an earlier one may belong to
+    another lead, which then is derived anew too; a lead left without events gets a count of 0.
+    """
+    events_table = f"{table_path}/events"
+    stored = one_per_id(read_epoch_table(spark, events_table, EVENT_SCHEMA).where(F.col("_epoch") < epoch).select(*EVENT_COLUMNS))
+    old = stored.select("id", F.col("lead_id").alias("_old_lead"), _version().alias("_old"))
+    first = one_per_id(batch.select(*EVENT_COLUMNS)).join(old, "id", "left").where(
+        F.col("_old").isNull() | (_version() < F.col("_old")))
+    path = f"{events_table}/_epoch={epoch}"
+    first.drop("_old").write.mode("overwrite").parquet(path)
+    new = spark.read.parquet(path)
+    touched = new.select("lead_id").union(new.where(F.col("_old_lead").isNotNull()).select("_old_lead")).distinct()
+    known = one_per_id(stored.unionByName(new.select(*EVENT_COLUMNS)))
+    stages = stage_of_leads(known.join(touched, "lead_id", "left_semi"))
+    touched.join(stages, "lead_id", "left").withColumn("events", F.coalesce("events", F.lit(0))).write.mode(
+        "overwrite").parquet(f"{table_path}/current/_epoch={epoch}")
 
 
 def current_stage(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the current-stage stream; the table resolves with ``current_stage_table``.
 
-    Each micro-batch keeps the first mirrored version of every id not seen before (the clean
-    event table is the memory of seen ids, so no event is ever dropped for lateness) and folds
-    those events into the per-lead state of the leads they touch.
+    Files may arrive in any order and no event is dropped for lateness: the first mirrored
+    version of each id counts, whenever it arrives.
     """
 
     def step(batch: DataFrame, epoch: int) -> None:
-        new_events = _store_new_events(spark, batch, f"{table_path}/events", epoch)
-        _merge_lead_state(spark, new_events, f"{table_path}/current", epoch)
+        _update_current_stages(spark, batch, table_path, epoch)
 
     writer = read_event_stream(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(step).option(
         "checkpointLocation", checkpoint)
@@ -143,7 +139,7 @@ def current_stage(spark: SparkSession, events_path: str, table_path: str, checkp
 
 def current_stage_table(spark: SparkSession, table_path: str) -> DataFrame:
     rows = latest_per_key(spark, f"{table_path}/current", ["lead_id"], STATE_SCHEMA)
-    return rows.select("lead_id", "stage", "lastEnteredAt", "events")
+    return rows.where(F.col("events") > 0).select("lead_id", "stage", "lastEnteredAt", "events")
 
 
 def live_funnel(spark: SparkSession, leads: DataFrame, state: DataFrame) -> DataFrame:
@@ -157,15 +153,11 @@ def live_funnel(spark: SparkSession, leads: DataFrame, state: DataFrame) -> Data
 
 def live_refresh(spark: SparkSession, events_path: str, leads: DataFrame, state_path: str, mart_path: str,
                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-lead state for live leads and rewrite the funnel mart after every micro-batch."""
-    ids = leads.select(F.col("id").alias("lead_id"))
+    """Keep the current stages and rewrite the funnel mart of the live leads after every micro-batch."""
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        live = batch.join(ids, "lead_id", "left_semi")
-        new_events = _store_new_events(spark, live, f"{state_path}/events", epoch)
-        _merge_lead_state(spark, new_events, f"{state_path}/current", epoch)
-        state = latest_per_key(spark, f"{state_path}/current", ["lead_id"], STATE_SCHEMA)
-        live_funnel(spark, leads, state).write.mode("overwrite").parquet(mart_path)
+        _update_current_stages(spark, batch, state_path, epoch)
+        live_funnel(spark, leads, current_stage_table(spark, state_path)).write.mode("overwrite").parquet(mart_path)
 
     writer = read_event_stream(spark, events_path).writeStream.foreachBatch(refresh).option(
         "checkpointLocation", checkpoint)
@@ -198,9 +190,10 @@ def daily_entries(spark: SparkSession, events_path: str, table_path: str, checkp
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stage entries per UTC day and stage, counting each id once (first mirrored version) if mirrored within ``lateness``.
 
-    Each micro-batch adds its new ids' counts to the stored counts of the (day, stage) rows
-    it touches; rows are upserted per epoch, so the final table covers every day, trailing
-    days included.
+    The feed arrives in mirror order. Each micro-batch adds its new ids' counts to the stored
+    counts, then emits the days it finished: those that ended at least ``lateness`` before its
+    latest event was mirrored. No later event can count for them, so an emitted row never
+    changes. ``finish_daily_entries`` emits the open days once the feed has ended.
     """
     bound = int(lateness / dt.timedelta(microseconds=1))
 
@@ -212,6 +205,14 @@ def daily_entries(spark: SparkSession, events_path: str, table_path: str, checkp
         delta.join(prior, ["day", "stage"], "left").select(
             "day", "stage", (F.col("_n") + F.coalesce(F.col("entries"), F.lit(0))).cast("bigint").alias("entries")
         ).write.mode("overwrite").parquet(f"{table_path}/days/_epoch={epoch}")
+        batch.agg(F.max("mirroredAt").alias("mirroredAt")).write.mode("overwrite").parquet(f"{table_path}/marks/_epoch={epoch}")
+        marks = spark.read.parquet(f"{table_path}/marks")
+        before, now = marks.where(F.col("_epoch") <= epoch).agg(
+            F.max(F.when(F.col("_epoch") < epoch, F.col("mirroredAt"))), F.max("mirroredAt")).first()
+        final = F.col("day").cast("timestamp") + F.lit(dt.timedelta(days=1) + lateness)
+        fresh = F.lit(True) if before is None else final > F.lit(before)
+        _resolved_before(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA, epoch + 1).where(
+            (final <= F.lit(now)) & fresh).write.mode("overwrite").parquet(f"{table_path}/finished/_epoch={epoch}")
 
     writer = read_event_stream(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(step).option(
         "checkpointLocation", checkpoint)
@@ -219,6 +220,15 @@ def daily_entries(spark: SparkSession, events_path: str, table_path: str, checkp
     return writer.start()
 
 
+def finish_daily_entries(spark: SparkSession, table_path: str) -> None:
+    """Emit the days still open; call it once, when the feed has ended and its stream has stopped."""
+    days = latest_per_key(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA)
+    emitted = read_epoch_table(spark, f"{table_path}/finished", DAILY_SCHEMA)
+    days.join(emitted, ["day", "stage"], "left_anti").write.mode("overwrite").parquet(f"{table_path}/open_at_end")
+
+
 def daily_entries_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_per_key(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA).select(
-        "day", "stage", F.col("entries").cast("bigint"))
+    """The rows emitted so far."""
+    columns = ["day", "stage", "entries"]
+    return read_epoch_table(spark, f"{table_path}/finished", DAILY_SCHEMA).select(*columns).unionByName(
+        read_epoch_table(spark, f"{table_path}/open_at_end", DAILY_SCHEMA).select(*columns))

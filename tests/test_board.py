@@ -68,14 +68,14 @@ def test_random_batches_match_the_fold(spark):
     assert sorted((r.action_id, r.lead_id, r.stage) for r in out.events.collect()) == sorted(events)
 
 
-def test_rerun_with_applied_events_changes_nothing(spark):
+def test_rerun_of_a_batch_changes_nothing(spark):
     leads = spark.createDataFrame([_lead("L1", "new")], LEAD_SCHEMA)
-    acts = spark.createDataFrame([_act("a1", "advance", "L1", 1), _act("a2", "create", "L9", 2),
-                                  _act("a3", "advance", "L9", 3)], ACTION_SCHEMA)
+    acts = spark.createDataFrame([_act("a0", "lost", "L9", 0), _act("a1", "advance", "L1", 1),
+                                  _act("a2", "create", "L9", 2), _act("a3", "advance", "L9", 3)], ACTION_SCHEMA)
     first = apply_board_actions(leads, acts)
     after = spark.createDataFrame(first.leads.collect(), first.leads.schema)
-    applied = spark.createDataFrame(first.events.collect(), first.events.schema)
-    second = apply_board_actions(after, acts, applied)
+    assert after.columns == leads.columns
+    second = apply_board_actions(after, acts, first.processed)
     assert second.events.count() == 0
     assert sorted(second.leads.collect()) == sorted(after.collect())
     assert {r.id: r.stage for r in after.collect()} == {"L1": "consult", "L9": "consult"}

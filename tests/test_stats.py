@@ -86,3 +86,14 @@ def test_transitions_cover_every_consecutive_pair(spark, small_tables):
     total = events.transitions(fe).agg(F.sum("n")).first()[0]
     leads = fe.select("LeadKey").distinct().count()
     assert total == fe.count() - leads
+
+
+def test_forecast_counts_from_today(spark):
+    from funnelstar.operators.stats import open_value_forecast
+
+    wins = spark.createDataFrame([(3, 5, 9), (3, 40, 2), (3, 41, 1)], "StageKey int, days int, wins long")
+    leads = spark.createDataFrame([(3, 20261231, 100, 0.5), (3, 20261212, 10, 0.5), (3, 20250101, 7, 0.5)],
+                                  "StageKey int, LastEventDateKey int, EstimatedValue int, winProbability double")
+    got = {r.month: tuple(r)[1:] for r in open_value_forecast(leads, wins, "2027-01-01").collect()}
+    # One day idle: most wins took 5 days. Twenty: those left took 40. Two years: none ever took so long.
+    assert got == {"2027-01": (2, 110.0, 55.0), None: (1, 7.0, 0.0)}

@@ -1,8 +1,11 @@
 """Streams resume from their checkpoint and end equal to the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from funnelstar.operators.events import current_stage, one_per_id
 from funnelstar.sources.tables import read_table
 from funnelstar.streaming import stage_streams
@@ -55,12 +58,29 @@ def test_dedup_stream_never_reemits_after_restart(spark, small_tables):
     assert _rows(got) == _rows(expected)
 
 
-def test_daily_entries_over_many_batches_equal_one_batch(spark, small_tables):
+def test_daily_entries_emit_finished_days_once(spark, small_tables):
     base = tempfile.mkdtemp(prefix="fs-daily-")
     src = f"{base}/feed"
-    _split_events(spark, small_tables, src, parts=5)
-    stage_streams.run_to_end(stage_streams.daily_entries(spark, src, f"{base}/many", f"{base}/ck1",
-                                                         max_files_per_trigger=1))
-    stage_streams.run_to_end(stage_streams.daily_entries(spark, src, f"{base}/one", f"{base}/ck2"))
-    assert _rows(stage_streams.daily_entries_table(spark, f"{base}/many")) == _rows(
-        stage_streams.daily_entries_table(spark, f"{base}/one"))
+    _split_events(spark, small_tables, src, parts=3)
+    stage_streams.run_to_end(stage_streams.daily_entries(spark, src, f"{base}/many", f"{base}/ck", max_files_per_trigger=1))
+    finished = _rows(stage_streams.daily_entries_table(spark, f"{base}/many"))
+    events = one_per_id(read_table(spark, small_tables, "stage_events"))
+    timely = events.where("mirroredAt <= enteredAt + interval 7 days").groupBy(
+        F.to_date("enteredAt").alias("day"), "stage").count()
+    newest = read_table(spark, small_tables, "stage_events").agg(F.max("mirroredAt")).first()[0]
+    assert finished == _rows(timely.where(F.expr("timestamp(day) + interval 8 days") <= F.lit(newest)))
+    stage_streams.finish_daily_entries(spark, f"{base}/many")
+    assert _rows(stage_streams.daily_entries_table(spark, f"{base}/many")) == _rows(timely)
+
+
+def test_current_stage_takes_the_first_version_in_any_file_order(spark):
+    base = tempfile.mkdtemp(prefix="fs-order-")
+    day = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    late = [("e1", "a", "won", day, day + dt.timedelta(2)), ("e2", "b", "new", day, day + dt.timedelta(2))]
+    early = [("e1", "a", "quote", day, day + dt.timedelta(1)), ("e2", "c", "new", day, day + dt.timedelta(1))]
+    schema = "id string, lead_id string, stage string, enteredAt timestamp, mirroredAt timestamp"
+    for rows in (late, early, late):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/feed")
+        stage_streams.run_to_end(stage_streams.current_stage(spark, f"{base}/feed", f"{base}/table", f"{base}/ck"))
+    got = stage_streams.current_stage_table(spark, f"{base}/table")
+    assert _rows(got.select("lead_id", "stage", "events")) == [("a", "quote", 1), ("c", "new", 1)]
