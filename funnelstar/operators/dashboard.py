@@ -230,20 +230,15 @@ def sorted_page(rows: DataFrame, key: str = "estimatedValue", descending: bool =
                 size: int = PAGE_SIZE, locale_aware: bool = False) -> DataFrame:
     """One page of rows under a user sort, with the 1-based overall position and the page count.
 
-    The searched rows are materialized once; the row count is one scalar aggregate over them
-    and the page a global sort with offset and limit, which Spark plans as a bounded top-k
-    per partition, never a full sort into one task.
+    Positions come from a range-partitioned order of the searched rows, so any page, however
+    deep, is read from the written table without gathering the rows before it.
     """
-    rows = materialize(rows)
-    n = rows.count()
-    pages = page_count(n, size)
-    p = min(max(page, 0), pages - 1)
-    order = sort_order(key, descending, locale_aware)
-    top = rows.orderBy(*order).offset(p * size).limit(size)
-    return top.select(
-        (F.row_number().over(Window.orderBy(*order)) + F.lit(p * size)).cast("bigint").alias("pos"),
-        "customerName", "repName", "estimatedValue", "daysIdle", "stageName", F.lit(pages).cast("bigint").alias("pages"),
-    )
+    placed = dense_keys(materialize(rows), sort_order(key, descending, locale_aware), "pos", key_type="bigint")
+    pages = page_count(placed.count(), size)
+    start = min(max(page, 0), pages - 1) * size
+    return placed.where(F.col("pos").between(start + 1, start + size)).select(
+        "pos", "customerName", "repName", "estimatedValue", "daysIdle", "stageName",
+        F.lit(pages).cast("bigint").alias("pages")).orderBy("pos")
 
 
 def drill_rows(rows: DataFrame, dim: str, value: str) -> DataFrame:

@@ -89,11 +89,19 @@ def test_pages_clamp_and_cover_every_row(rows):
 
 
 def test_locale_aware_sort_ignores_case(spark):
-    rows = spark.createDataFrame([("b",), ("A",), ("a",), ("B",)], "customerName string")
     from pyspark.sql import functions as F
 
-    ordered = [r.customerName for r in rows.orderBy(F.collate("customerName", "UNICODE_CI"), "customerName").collect()]
-    assert [c.lower() for c in ordered] == ["a", "a", "b", "b"]
+    rows = spark.createDataFrame([("b", 1), ("A", 2), ("a", 1), ("B", 2)], "customerName string, daysIdle int")
+    for column in dashboard.DASHBOARD_COLUMNS:
+        if column not in rows.columns:
+            rows = rows.withColumn(column, F.lit(0))
+
+    def names(locale_aware):
+        order = dashboard.sort_order("customerName", False, locale_aware)
+        return [r.customerName for r in rows.orderBy(*order).collect()]
+
+    assert names(True) == ["a", "A", "b", "B"]
+    assert names(False) == ["A", "B", "a", "b"]
 
 
 def test_live_members_join_the_dimensions(spark, small_tables):
