@@ -30,6 +30,15 @@ MOST = 8.0  # a word says no more than this for or against a language its script
 RESULT = "lang_pred string, score double, spans array<struct<start int, stop int, lang string>>"
 
 
+def letter_runs(text: str) -> tuple[str, list[str]]:
+    """The words of a text, and the text they stand in, with a space for each numeral such as ² and ½."""
+    words = WORD.findall(text)
+    if not all(map(str.isalpha, words)):
+        text = WORD.sub(lambda found: "".join(c if c.isalpha() else " " for c in found[0]), text)
+        words = WORD.findall(text)
+    return text, words
+
+
 def script(word: str) -> str:
     """Script of a word by the range of its last letter."""
     return _NAMES[bisect_right(_STARTS, ord(word[-1])) - 1]
@@ -96,7 +105,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int
     def count(frames):
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
-                words = pd.Series(list(chain.from_iterable(WORD.findall(t.lower()) for t in texts)), dtype=str).value_counts()
+                words = pd.Series(list(chain.from_iterable(letter_runs(t.lower())[1] for t in texts)), dtype=str).value_counts()
                 grams: dict[str, int] = {}
                 kinds: dict[str, int] = {}
                 for word, n in words.items():
@@ -167,7 +176,7 @@ def label_languages(
     def label(texts: pa.Array) -> list[pa.Array]:
         names, sure, spans = [], [], []
         for text in texts.to_pylist():
-            words = WORD.findall(text) if text and model.languages else []
+            text, words = letter_runs(text) if text and model.languages else ("", [])
             if not words:
                 names.append("und")
                 sure.append(0.0)
