@@ -19,21 +19,22 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @cache
 def encoder(path: str) -> tiktoken.Encoding:
-    """An encoder with the ids of a byte-level ``tokenizer.json``; special tokens in texts are plain text.
+    """An encoder with the ids of a byte-level ``tokenizer.json``.
 
-    It gives the same ids as the tokenizers library about five times faster.
+    With ``allowed_special="all"`` it gives the same ids as the tokenizers library, which is slower: an
+    added token such as an end mark has its own id wherever a text holds it.
     """
     with open(path, encoding="utf-8") as file:
         tokenizer = json.load(file)
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # bytes shown as themselves
     shown = {chr(b): b for b in plain}
     shown.update({chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))})
-    special = {token["content"] for token in tokenizer["added_tokens"]}
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     ranks = {
         bytes(shown[c] for c in token): number
         for token, number in tokenizer["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding("byte pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -45,10 +46,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def cut(texts: pa.Array) -> list[pa.Array]:
-        encode = encoder(tokenizer).encode_ordinary
+        encode = encoder(tokenizer).encode
         out = []
         for text in texts.to_pylist():
-            ids = np.array([*encode(text or ""), end_id], "<u4")
+            ids = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4")
             head = (len(ids) - 1) % capacity + 1
             edges = [0, *range(head, len(ids) + 1, capacity)]
             out.append([
