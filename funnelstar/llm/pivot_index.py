@@ -1,7 +1,8 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
 A vector is described by its nearest reference points. Vectors that share at least two of these meet
-in the inverted list of that pair of points, where their cosine is computed.
+in the inverted list of that pair of points, where their cosine is computed. Vectors of a length too
+rare to have enough reference points are all in one list.
 """
 
 from __future__ import annotations
@@ -91,9 +92,12 @@ def _links(nodes: DataFrame, pivots: dict[int, np.ndarray], least: float, neares
             lengths = np.diff(column.offsets.to_numpy())
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                points = pivots.get(int(length), np.ones((1, length)))
-                close = _units(_rows(part.column("embedding"))) @ points.T
-                top = np.sort(np.argsort(-close, axis=1, kind="stable")[:, :nearest], axis=1)
+                points = pivots.get(int(length), ())
+                if len(points) >= nearest:
+                    close = _units(_rows(part.column("embedding"))) @ points.T
+                    top = np.sort(np.argsort(-close, axis=1, kind="stable")[:, :nearest], axis=1)
+                else:
+                    top = np.empty((part.num_rows, 0))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(list(top.astype(np.int32)), pa.list_(pa.int32()))],
                     names=["node", "copies", "kind", "embedding", "points"],
@@ -131,12 +135,13 @@ def _links(nodes: DataFrame, pivots: dict[int, np.ndarray], least: float, neares
     described = nodes.mapInArrow(
         describe, "node long, copies long, kind long, " + f"embedding {nodes.schema['embedding'].dataType.simpleString()}, points array<int>"
     )
-    fewest = min([nearest, *map(len, pivots.values())], default=1)
     pairs = F.array(*[
-        F.struct(F.col("points")[a].alias("one"), F.col("points")[b].alias("two")) for a, b in combinations(range(nearest), 2)
-    ]) if fewest >= nearest else F.array(F.struct(F.lit(0).alias("one"), F.lit(0).alias("two")))
+        F.struct(F.get("points", F.lit(a)).alias("one"), F.get("points", F.lit(b)).alias("two"))
+        for a, b in combinations(range(nearest), 2)
+    ])
+    single = F.array(F.struct(F.lit(0).alias("one"), F.lit(0).alias("two")))
     listed = materialize(described, "described-vectors")
-    lists = listed.select("node", "kind", F.inline(pairs))
+    lists = listed.select("node", "kind", F.inline(F.when(F.size("points") > 0, pairs).otherwise(single)))
     sizes = lists.groupBy("kind", "one", "two").agg(F.count("*").alias("size")).where("size > 1")
     dealt = (
         lists.join(sizes, ["kind", "one", "two"])
