@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ OUTSIDE_NAMES = frozenset(
     " sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+# Elements that are a part of a text, never all of it.
+PARTS = PARAGRAPHS | frozenset("ul ol li dl dt dd blockquote pre figure figcaption".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
@@ -118,14 +122,19 @@ def _marks_main(label: str) -> bool:
     return not MAIN.isdisjoint(label.split("."))
 
 
-def content_root(found: list[Block], share: float = 0.7, factor: float = 0.5, trust: float = 8.0) -> tuple[str, ...]:
-    """The path of the element that holds the main text.
+def _tag(label: str) -> str:
+    return label.split(".")[0]
+
+
+def content_paths(found: list[Block], factor: float = 0.5, trust: float = 8.0) -> set[tuple[str, ...]]:
+    """The tag paths of the main text.
 
     Text length and punctuation are summed for each tag path and divided by its number of blocks. Both
     ratios are smoothed over neighbouring paths in page order and multiplied; paths below an element
     that claims to be the article count ``trust`` times. Paths over ``factor`` times the standard
-    deviation are content. The root is the deepest element with ``share`` of its text, but no deeper
-    than such an article.
+    deviation are content, and so is all else in the deepest element that holds them, but no deeper
+    than such an article. Without one, that element also holds the title of the page and the headings
+    and paragraphs that stand around it; of the page's body only these themselves are added.
     """
     paths = list(dict.fromkeys(b.path for b in found))
     at = {path: i for i, path in enumerate(paths)}
@@ -139,29 +148,33 @@ def content_root(found: list[Block], share: float = 0.7, factor: float = 0.5, tr
     by_length, by_marks = (np.convolve(np.pad(x / count, 1, mode="edge"), kernel, "valid") for x in (length, marks + 0.1))
     claim = np.array([trust if any(map(_marks_main, path)) else 1.0 for path in paths])
     fused = by_length * by_marks * claim
-    weight = np.where(fused >= factor * fused.std(), length * claim, 0.0)
-    root: tuple[str, ...] = ()
-    while not root or not _marks_main(root[-1]):
-        below: dict[str, float] = {}
-        for path, w in zip(paths, weight):
-            if path[: len(root)] == root and (len(path) > len(root) + 1 or len(path) > len(root) and _marks_main(path[-1])):
-                below[path[len(root)]] = below.get(path[len(root)], 0.0) + w
-        best = max(below, key=below.__getitem__, default=None)
-        if best is None or below[best] < share * weight.sum():
-            break
-        root = (*root, best)
-    return root
+    least, holders = factor * fused.std(), []
+    for path, value in zip(paths, fused):
+        if value >= least:
+            article = next((i for i, label in enumerate(path, 1) if _marks_main(label)), None)
+            holders.append(path[: article or len(path) - 1])
+    root = commonprefix(holders)
+    while root and _tag(root[-1]) in PARTS:
+        root = root[:-1]
+    beside: list[tuple[str, ...]] = []
+    if not any(map(_marks_main, root)):
+        for path in filter(None, paths):  # text outside all elements has none
+            if _tag(path[-1]) == "h1" or _tag(path[-1]) in PARAGRAPHS and path[:-1] == root[: len(path) - 1]:
+                beside.append(path)
+        around = [commonprefix([root, path[:-1]]) for path in beside]
+        root = min((a for a in around if a and _tag(a[-1]) not in ("html", "body")), key=len, default=root)
+    return {path for path in paths if path[: len(root)] == root}.union(beside)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, an empty line between them.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count. Of the
-    rest, all that stands in the element whose tag paths are rich in text does, short lines too.
+    rest, all that stands in the element around the tag paths rich in text does, short lines too.
     """
     found = blocks(html or "")
-    root = content_root(found) if found else ()
-    return "\n\n".join(b.text for b in found if b.path[: len(root)] == root)
+    kept = content_paths(found) if found else set()
+    return "\n\n".join(b.text for b in found if b.path in kept)
 
 
 def extract_text(pages: DataFrame, carry: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
