@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from funnelstar.llm.suffix_automaton import WindowAutomaton
 from funnelstar.llm.text_map import map_texts
 from funnelstar.llm.word_arrays import byte_class, words
+from funnelstar.session import materialize
 
 IS_WORD = byte_class(only=bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
 CHUNK_BYTES = 16 << 20  # benchmark text in one automaton
@@ -34,23 +35,26 @@ def benchmark_overlap(
       without any span if the document is contaminated
 
     A null text has no words. Items without words match nothing; items without an id are matched but
-    not named. The benchmark is taken in chunks of about ``chunk_bytes``, an automaton each, and the
-    documents stream through one after the other: what is sent to tasks has that bound at any size.
+    not named. The benchmark is taken in chunks of about ``chunk_bytes``, an automaton each. What one finds
+    is stored before the next is built, so that what is sent to tasks has that bound at any size.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(1, -(-size // chunk_bytes))
     columns = list(dict.fromkeys([*carry, *(["text"] if cut or chunks > 1 else [])]))
     for chunk in range(chunks):
+        if chunk:
+            docs = materialize(docs, "benchmark-overlap")
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(chunks)) == chunk).select(F.col("item_id").cast("string"), "text")
-        found = map_texts(docs, RESULT, _matcher(part.collect(), width), columns)
-        if chunk:  # texts and ids come along; earlier spans are merged with the new ones
-            found = map_texts(docs, RESULT.replace("hits", "more_hits").replace("items", "more_items"),
-                              _matcher(part.collect(), width), [*columns, "hits", "items"])
-            found = found.withColumns({
-                "hits": _merged(F.col("hits"), F.col("more_hits")),
-                "items": F.array_sort(F.array_union("items", "more_items")),
-            }).drop("more_hits", "more_items")
-        docs = found
+        match = _matcher(part.collect(), width)
+        if not chunk:
+            docs = map_texts(docs, RESULT, match, columns)
+            continue
+        # Texts and ids come along; earlier spans are merged with the new ones.
+        docs = map_texts(docs, RESULT.replace("hits", "more_hits").replace("items", "more_items"), match, [*columns, "hits", "items"])
+        docs = docs.withColumns({
+            "hits": _merged(F.col("hits"), F.col("more_hits")),
+            "items": F.array_sort(F.array_union("items", "more_items")),
+        }).drop("more_hits", "more_items")
     n_hit = F.expr("aggregate(hits, 0L, (n, x) -> x - n)")  # ends less starts, as the signs alternate
     docs = docs.withColumn("n_hit", n_hit)
     docs = docs.withColumn("contaminated", F.expr(f"n_hit > 0 and {coverage} * n_hit >= n_words"))
