@@ -11,15 +11,18 @@ from funnelstar.llm.decontaminate import benchmark_overlap
 from funnelstar.llm.jaccard_join import similar_documents
 from funnelstar.llm.language import fit_languages, label_languages
 from funnelstar.llm.line_runs import drop_repeated_lines
+from funnelstar.llm.merkle import folded, merkle_manifest, row_digest
 from funnelstar.llm.packing import pack_pieces
 from funnelstar.llm.page_text import extract_text
 from funnelstar.llm.personal_data import CERTAIN as CERTAIN_PERSONAL
 from funnelstar.llm.personal_data import find_personal_data
 from funnelstar.llm.pivot_index import near_vectors
+from funnelstar.llm.quality import fit_quality, score_quality
 from funnelstar.llm.secrets import CERTAIN as CERTAIN_SECRETS
 from funnelstar.llm.secrets import find_secrets
 from funnelstar.llm.token_pieces import token_pieces
 from funnelstar.llm.warc import mark_revisits, read_archives, write_archives
+from funnelstar.llm.whitening import whiten
 from funnelstar.session import fresh_folder, materialize
 
 
@@ -116,3 +119,34 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document; a document's source stands for its repository and owner."""
     return _listed(find_secrets(_table(spark, tables_dir, "documents")), tuple(CERTAIN_SECRETS))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in 64ths, whitened along the 32 first principal axes; embeddings with a gap are left out."""
+    rows = _table(spark, tables_dir, "embeddings").where("forall(embedding, c -> c is not null and abs(c) < 1e12)")
+    whole = rows.select("vec_id", F.expr("transform(embedding, c -> floor(64 * cast(c as double)) + 1000000)").alias("x"))
+    return whiten(materialize(whole, "fixed-point"), "x", components=32)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether each would still pass if a fifth of them had lost their capitals."""
+    docs = _table(spark, tables_dir, "documents")
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    now = F.when(changed, row_digest(*map(F.col, columns[:-1]), small))
+    found = merkle_manifest(docs.withColumn("changed", now), columns, carry=("doc_id", "changed"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.expr("folded_root = root"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = fit_quality(docs.where(~held), _table(spark, tables_dir, "labels").where("quality = 1"))
+    found = score_quality(docs, model)
+    return found.select("doc_id", held.alias("held_out"), "score", F.expr("int(score >= 0.3)").alias("predicted"))
