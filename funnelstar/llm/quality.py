@@ -149,14 +149,14 @@ def fit_quality(
     penalty on large weights. Without trusted texts every score is 0.5.
     """
     known = trusted.where(F.col(key).isNotNull()).select(key).distinct().withColumn("trusted", F.lit(True))
-    rows = texts.select(key, "text").join(known, key, "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
 
     def features(column: pa.Array) -> list[pa.Array]:
         made = np.array([text_features(text or "") for text in column.to_pylist()], np.float32)
         ends = pa.array(np.arange(0, made.size + 1, FEATURES), pa.int32())
         return [pa.ListArray.from_arrays(ends, pa.array(made.ravel()))]
 
-    table = materialize(map_texts(rows, "features array<float>", features, ["trusted"]), "text-features")
+    found = map_texts(texts, "features array<float>", features, [key]).join(known, key, "left")  # the texts stay where they are
+    table = materialize(found.select("features", F.coalesce("trusted", F.lit(False)).alias("trusted")), "text-features")
     n, good = table.agg(F.count("*"), F.count_if("trusted")).first()
     weights, ridge = np.zeros(FEATURES), ridge / max(1, n)
     if not good:
