@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from os.path import commonprefix
@@ -26,14 +27,19 @@ INLINE = frozenset(
     " strike strong sub sup time tt u var wbr".split()
 )
 # Elements that never hold main text; a page header is one only outside an article.
-OUTSIDE = frozenset("nav footer aside form button dialog menu head".split())
-# Words in class, id and role that say the same.
+OUTSIDE = frozenset("nav footer aside button dialog menu head".split())
+# Words in class, id and role that say the same, unless the element holds most of the page's text.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies copyright disqus footer menu modal nav navbar navigation newsletter notice notices"
     " pagination popup promo promotion recommended related replies reply search share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in a name: a site-footer is a footer, but search-algorithms is no search.
+PLACES = frozenset(
+    "area bar block bottom box container content global header inner item items left link links list main outer page post"
+    " primary right row section secondary site text top wrap wrapper".split()
+)
 MAIN = frozenset(("article", "main"))
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Elements that are a part of a text, never all of it.
@@ -44,6 +50,7 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 @dataclass
 class Block:
     path: tuple[str, ...]
+    doubts: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     text: str = ""
 
@@ -54,24 +61,36 @@ class Element:
     label: str
     outside: bool
     main: bool
+    doubts: tuple[int, ...]  # elements around that look like a form, menu or advert, and itself if it does
+
+
+def _says_outside(name: str) -> bool:
+    words = {*filter(None, re.split(r"[_-]+", name))}
+    return not OUTSIDE_NAMES.isdisjoint(words) and words <= OUTSIDE_NAMES | PLACES
 
 
-def _element(tag: str, attributes: str, parent: Element | None) -> Element:
+def _element(tag: str, attributes: str, parent: Element | None, number: int) -> Element:
     names, hidden = [], False
     for key, value in NAMES.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'").lower()
         if key in ("class", "id", "role"):
-            names += re.split(r"[\s_-]+", value)
+            names += value.split()
         else:
             hidden |= key == "hidden" or (value == "true" if key == "aria-hidden" else "display:none" in value.replace(" ", ""))
     main = bool(parent and parent.main) or tag in MAIN or "main" in names and tag == "div"
     outside = bool(parent and parent.outside) or hidden or tag in OUTSIDE or (tag == "header" and not main)
-    outside |= tag not in (*MAIN, "body", "html") and not OUTSIDE_NAMES.isdisjoint(names)
-    return Element(tag, ".".join([tag, *filter(None, names[:2])]), outside, main)
+    doubts = parent.doubts if parent else ()
+    if tag == "form" or tag not in (*MAIN, "body", "html") and any(map(_says_outside, names)):
+        doubts = (*doubts, number)
+    return Element(tag, ".".join([tag, *names[:2]]), outside, main, doubts)
 
 
 def blocks(html: str) -> list[Block]:
-    """Blocks of text that may belong to the main text, with their tag paths."""
+    """Blocks of text that may belong to the main text, with their tag paths.
+
+    A form, or an element with a name like that of a menu or advert, counts only if it holds at least half
+    of the text, 200 characters or more, and no article stands elsewhere.
+    """
     stack: list[Element] = []
     out: list[Block] = []
     new, at = True, 0
@@ -84,7 +103,7 @@ def blocks(html: str) -> list[Block]:
         if new:
             if text.isspace():
                 return
-            out.append(Block(tuple(e.label for e in stack if e.tag not in INLINE)))
+            out.append(Block(tuple(e.label for e in stack if e.tag not in INLINE), top.doubts if top else ()))
             new = False
         out[-1].parts.append(text)
 
@@ -111,11 +130,16 @@ def blocks(html: str) -> list[Block]:
                         break
                     if stack[i].tag not in INLINE:
                         break
-            stack.append(_element(tag, attributes, stack[-1] if stack else None))
+            stack.append(_element(tag, attributes, stack[-1] if stack else None, at))
     add(html[at:])
     for block in out:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [b for b in out if b.text]
+    articles = [b for b in out if any(map(_marks_main, b.path))] or out
+    held: Counter[int] = Counter()
+    for block in articles:
+        held.update(dict.fromkeys(block.doubts, len(block.text)))
+    least = max(200, sum(len(b.text) for b in articles) / 2)
+    return [b for b in out if b.text and all(held[number] >= least for number in b.doubts)]
 
 
 def _marks_main(label: str) -> bool:
@@ -169,8 +193,8 @@ def content_paths(found: list[Block], factor: float = 0.5, trust: float = 8.0) -
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, an empty line between them.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments never count. Of the
-    rest, all that stands in the element around the tag paths rich in text does, short lines too.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments don't count, unless
+    one that only looks so by its name holds most of the text. Of the rest, all that stands in the element around the tag paths rich in text does, short lines too.
     """
     found = blocks(html or "")
     kept = content_paths(found) if found else set()
