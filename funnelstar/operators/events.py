@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .keys import with_next
-
 # Stage codes in funnel order; a later code wins a tie on time.
 STAGE_CODES = ("new", "consult", "quote", "won", "lost")
 
@@ -77,10 +75,14 @@ def current_stage(stage_events: DataFrame) -> DataFrame:
 
 
 def transitions(fact_stage_event: DataFrame) -> DataFrame:
-    """Counts of consecutive (from stage, to stage) pairs of one lead in event-key order."""
-    nxt = with_next(fact_stage_event, "StageEventKey", "LeadKey", ["StageKey"])
-    return (
-        nxt.where(F.col("next_StageKey").isNotNull())
-        .groupBy(F.col("StageKey").alias("from_stage"), F.col("next_StageKey").alias("to_stage"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Counts of consecutive (from stage, to stage) pairs of one lead in event-key order.
+
+    Keys follow a lead's stages, so n events of a stage make n - 1 pairs within it and one with the
+    lead's next stage. Only the counts of a lead's stages, five at most, are brought together.
+    """
+    per_stage = fact_stage_event.groupBy("LeadKey", "StageKey").agg(F.count(F.lit(1)).alias("n"))
+    stages = per_stage.groupBy("LeadKey").agg(F.sort_array(F.collect_list(F.struct("StageKey", "n"))).alias("s"))
+    pairs = stages.select(F.explode(F.expr("""concat(
+        transform(s, x -> struct(x.StageKey as from_stage, x.StageKey as to_stage, x.n - 1 as n)),
+        transform(slice(s, 2, 5), (x, i) -> struct(s[i].StageKey as from_stage, x.StageKey as to_stage, 1L as n)))""")).alias("p"))
+    return pairs.where("p.n > 0").groupBy("p.from_stage", "p.to_stage").agg(F.sum("p.n").alias("n"))

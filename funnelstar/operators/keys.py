@@ -1,4 +1,4 @@
-"""Dense surrogate keys over a total order, and next-row lookups in that order.
+"""Dense surrogate keys over a total order, and the next row in that order.
 
 ``row_number()`` over an unpartitioned window pulls a whole table into one task. Instead the
 rows are range-partitioned on the order (plus a row hash, so a key shared by many rows still
@@ -7,14 +7,17 @@ a table in the shared work folder, so the sampled ranges and positions are never
 differently after a lost executor.
 Each row's key is its partition's offset (a running sum over one count per partition, a table
 bounded by the partition count and therefore safe to broadcast) plus its position inside the
-partition.
+partition. The same small table brings the last row of a partition the first row of the next one.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructField, StructType
+
 from ..session import materialize
 
 _POS_BITS = 33
@@ -25,12 +28,37 @@ def _sort_col(c: str | Column) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
+def _add_following(rows: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+    """Values of ``columns`` in the row after, as it stands in the partition; null in the last row."""
+
+    def shifted(batch: pa.RecordBatch, after: pa.RecordBatch | None) -> pa.RecordBatch:
+        held = [batch.column(c) for c in columns]
+        first = [after.column(c)[:1] if after else pa.nulls(1, own.type) for c, own in zip(columns, held)]
+        made = [pa.concat_arrays([own[1:], new]) for own, new in zip(held, first)]
+        return pa.RecordBatch.from_arrays([*batch.columns, *made], names=schema.names)
+
+    def add(batches):
+        held = None
+        for batch in filter(lambda b: b.num_rows, batches):
+            if held:
+                yield shifted(held, batch)
+            held = batch
+        if held:
+            yield shifted(held, None)
+
+    new = [StructField(prefix + c, rows.schema[c].dataType) for c in columns]
+    schema = StructType([*rows.schema.fields, *new])
+    return rows.mapInArrow(add, schema)
+
+
 def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int = 1,
                partitions: int | None = None, key_type: str = "int",
-               tiebreak: list[str | Column] | None = None) -> DataFrame:
+               tiebreak: list[str | Column] | None = None, following: list[str] | None = None,
+               prefix: str = "next_") -> DataFrame:
     """Add ``key`` = start, start+1, ... following ``order``; rows tied in ``order`` take consecutive keys.
 
-    Ties are broken by ``tiebreak`` (if given) and then by a hash of the whole row.
+    Ties are broken by ``tiebreak`` (if given) and then by a hash of the whole row. Each column of
+    ``following`` is added once more under ``prefix``, with its value in the row that has the next key.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,35 +70,23 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int =
         .sortWithinPartitions(*sort)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
-    ranged = materialize(ranged, "keyed")
+    following = following or []
+    ranged = materialize(_add_following(ranged, following, prefix) if following else ranged, "keyed")
     pid = F.shiftright(F.col("_rid"), _POS_BITS)
-    counts = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")
+    ranges = ranged.groupBy(pid.alias("_pid")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.min_by(c, "_rid").alias(f"_first_{c}") for c in following])
+    in_order = Window.orderBy("_pid")
+    offsets = ranges.select(
+        "_pid", "_n", (F.sum("_n").over(in_order) - F.col("_n")).alias("_off"),
+        *[F.lead(f"_first_{c}").over(in_order).alias(f"_after_{c}") for c in following],
     )
     joined = ranged.join(F.broadcast(offsets), pid == offsets["_pid"], "inner")
-    keyed = joined.withColumn(
-        key, (F.col("_off") + F.col("_rid").bitwiseAND(F.lit(_POS_MASK)) + F.lit(start)).cast(key_type)
-    )
-    return keyed.select(key, *cols)
-
-
-def with_next(df: DataFrame, key: str, group: str, columns: list[str], prefix: str = "next_") -> DataFrame:
-    """Attach the columns of the row whose ``key`` is one more, when it belongs to the same ``group``.
-
-    With dense keys assigned in (group, order) order, the next row of a group is the row at
-    key + 1. Looking it up is an equi-join on a unique key, so a group holding a large share
-    of the rows is spread like any other instead of landing in one window partition.
-    """
-    nxt = df.select(
-        (F.col(key) - 1).alias(key), F.col(group).alias("_next_group"),
-        *[F.col(c).alias(prefix + c) for c in columns],
+    position = F.col("_rid").bitwiseAND(F.lit(_POS_MASK))
+    last = position == F.col("_n") - 1
+    return joined.select(
+        (F.col("_off") + position + F.lit(start)).cast(key_type).alias(key), *cols,
+        *[F.when(last, F.col(f"_after_{c}")).otherwise(F.col(prefix + c)).alias(prefix + c) for c in following],
     )
-    joined = df.join(nxt, key, "left")
-    same = F.col("_next_group") == F.col(group)
-    for c in columns:
-        joined = joined.withColumn(prefix + c, F.when(same, F.col(prefix + c)))
-    return joined.drop("_next_group")
 
 
 def running_sums(seq_df: DataFrame, group: str, seq: str, values: dict[str, Column], block: int = 100_000) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_key, utc_date
 from ..operators.events import one_per_id, reached_mask
-from ..operators.keys import dense_keys, with_next
+from ..operators.keys import dense_keys
 from ..operators.skew import salted_join
 from ..session import materialize
 from .silver import DEFAULT_AS_OF
@@ -271,14 +271,14 @@ def live_events(stage_events: DataFrame, keyed_live: DataFrame) -> DataFrame:
     )
 
 
-def key_events(events: DataFrame) -> DataFrame:
-    """StageEventKey 1..n by (LeadKey, StageKey, entered time, event id); DurationDays to the lead's next event."""
+def key_events(events: DataFrame, start: int = 1) -> DataFrame:
+    """StageEventKey from ``start`` by (LeadKey, StageKey, entered time, event id); DurationDays to the lead's next event."""
     order = [F.col("LeadKey").asc(), F.col("StageKey").asc(), F.col("_entered_ts").asc(), F.col("_event_id").asc()]
-    keyed = dense_keys(events, order, "StageEventKey")
-    nxt = with_next(keyed, "StageEventKey", "LeadKey", ["EnteredDate"])
-    return nxt.select(
+    keyed = dense_keys(events, order, "StageEventKey", start, following=["LeadKey", "EnteredDate"])
+    days = F.datediff(F.col("next_EnteredDate"), F.col("EnteredDate")).cast("int")
+    return keyed.select(
         "StageEventKey", "LeadKey", "StageKey", date_key("EnteredDate").alias("EnteredDateKey"),
-        F.datediff(F.col("next_EnteredDate"), F.col("EnteredDate")).cast("int").alias("DurationDays"),
+        F.when(F.col("next_LeadKey") == F.col("LeadKey"), days).alias("DurationDays"),
         "RepKey", "LeadSourceKey", "SourceSystem",
     )
 

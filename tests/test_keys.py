@@ -2,9 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from funnelstar.operators.keys import dense_keys, running_sums, with_next
+from funnelstar.operators.keys import dense_keys, running_sums
 
 
 def _rows(n=400, seed=7):
@@ -32,14 +33,15 @@ def test_dense_keys_give_tied_rows_consecutive_keys(spark):
     assert dict((g, k) for g, k in got if g != "a") == {"b": 4, "c": 5}
 
 
-def test_with_next_stays_inside_the_group(spark):
-    rows = _rows(120)
-    df = dense_keys(spark.createDataFrame(rows, "g string, t int, i int"), ["g", "t", "i"], "k", partitions=5)
-    got = {r.i: r.next_t for r in with_next(df, "k", "g", ["t"]).collect()}
-    ordered = sorted(rows)
-    for pos, (g, _, i) in enumerate(ordered):
-        nxt = ordered[pos + 1] if pos + 1 < len(ordered) else None
-        assert got[i] == (nxt[1] if nxt is not None and nxt[0] == g else None)
+@pytest.mark.parametrize("partitions, n", [(1, 120), (5, 120), (60, 20)])
+def test_the_next_row_comes_from_the_next_range_too(spark, partitions, n):
+    rows = [(g, None if t % 7 == 0 else t, i) for g, t, i in _rows(n)]
+    df = spark.createDataFrame(rows, "g string, t int, i int")
+    keyed = dense_keys(df, ["g", "i"], "k", partitions=partitions, following=["g", "t"])
+    got = {r.i: (r.next_g, r.next_t) for r in keyed.collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[2]))
+    assert got == {i: after[:2] for (_, _, i), after in zip(ordered, [*ordered[1:], (None, None)])}
+    assert keyed.columns == ["k", "g", "t", "i", "next_g", "next_t"]
 
 
 def test_running_sums_span_blocks(spark):
