@@ -1,8 +1,4 @@
-"""Table sinks: whole-table replacement, marts with fresh ids, insert-if-absent, merge by key.
-
-Tables are parquet folders. A write replaces the folder whole, so a rerun over the same
-input rewrites every table with equal content.
-"""
+"""What jobs do to rows on their way into a table: fresh ids, insert if absent, merge by key."""
 
 from __future__ import annotations
 
@@ -12,15 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def with_fresh_ids(df: DataFrame, stamp: dt.datetime | None = None) -> DataFrame:
     """Add a random uuid per row, and a refresh time when ``stamp`` is given."""
     out = df.withColumn("id", F.expr("uuid()"))
@@ -29,11 +16,6 @@ def with_fresh_ids(df: DataFrame, stamp: dt.datetime | None = None) -> DataFrame
     return out
 
 
-def replace_mart(df: DataFrame, path: str, stamp: dt.datetime | None = None) -> DataFrame:
-    """Replace a mart whole; each row gets a fresh id (and ``refreshedAt``)."""
-    return replace_table(with_fresh_ids(df, stamp), path)
-
-
 def insert_if_absent(existing: DataFrame, candidates: DataFrame, key: str, pick: str = "id") -> DataFrame:
     """Rows of ``candidates`` to append: one per natural key (smallest ``pick``), key not in ``existing``.
 
@@ -61,16 +43,6 @@ def append_absent(table_path: str, candidates: DataFrame, key: str, pick: str =
     return spark.read.parquet(table_path)
 
 
-def merge_into(table_path: str, updates: DataFrame, key: str, order: list[str | Column], out_path: str) -> DataFrame:
-    """Merge ``updates`` into the table at ``table_path`` by key (greatest ``order`` wins), writing ``out_path``.
-
-    The merged version is written beside the old one rather than over it, since a table cannot
-    be replaced while it is being read.
-    """
-    existing = updates.sparkSession.read.parquet(table_path)
-    return replace_table(merge_latest(existing, updates.select(*existing.columns), key, order), out_path)
-
-
 def latest_by_key(rows: DataFrame, key: str, order: list[str | Column]) -> DataFrame:
     """One row per key: the one greatest in ``order`` (partial aggregation, no per-key sort)."""
     cols = rows.columns
