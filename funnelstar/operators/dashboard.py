@@ -291,12 +291,12 @@ def export_rows(rows: DataFrame, path: str, key: str = "estimatedValue", descend
     """Write the (filtered, searched) table rows under the user sort as CSV: renamed columns, Stalled as Yes/No, CRLF lines.
 
     The sort is global (range-partitioned) and each partition is written by its executor in
-    order, one file per partition; nothing is gathered in one place.
+    order, one file per partition; nothing is gathered in one place. ``path`` must be new.
     """
     renamed = [
         (F.when(F.col(c) == 1, "Yes").otherwise("No") if c == "isStalled" else F.col(c)).alias(h)
         for c, h in EXPORT_HEADERS
     ]
     out = rows.orderBy(*sort_order(key, descending)).select(*renamed)
-    (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+    (out.write.option("header", True).option("quote", '"').option("escape", '"')
      .option("lineSep", "\r\n").csv(path))

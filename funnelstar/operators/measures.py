@@ -90,9 +90,6 @@ MEASURES: dict[str, Measure] = {
     ]
 }
 
-# Sort-by metadata: a label column sorts by its order column.
-SORT_BY = {"StageName": "StageOrder", "MonthName": "MonthNumber"}
-
 
 @dataclass(frozen=True)
 class _Attr:

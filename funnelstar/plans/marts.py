@@ -153,25 +153,3 @@ def gold_kpi_check(fact_lead: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("IsOpen") == 1, F.col("EstimatedValue"))).cast("decimal(22,2)").alias("PipelineValue"),
         F.sum("IsStalled").cast("bigint").alias("StalledLeads"),
     )
-
-
-def latest_kpi(kpi_mart: DataFrame) -> DataFrame:
-    """The newest row of the KPI mart (by refresh time, then id)."""
-    return kpi_mart.orderBy(F.col("refreshedAt").desc_nulls_last(), F.col("id").desc()).limit(1)
-
-
-def rep_win_rates(rep_mart: DataFrame) -> DataFrame:
-    """Win rate per rep derived from the rep mart: won / (won + lost), 0 when nothing closed."""
-    closed = F.col("wonLeads") + F.col("lostLeads")
-    return rep_mart.select(
-        "repName", "wonLeads", "lostLeads", "totalLeads",
-        F.coalesce(F.try_divide(F.col("wonLeads").cast("double"), closed), F.lit(0.0)).alias("winRate"),
-    )
-
-
-def ordered_funnel(funnel_mart: DataFrame) -> DataFrame:
-    return funnel_mart.orderBy("stageOrder")
-
-
-def ordered_trend(trend_mart: DataFrame) -> DataFrame:
-    return trend_mart.orderBy(F.col("yearMonth").asc_nulls_last())

@@ -22,7 +22,7 @@ from .operators.dashboard import Cross, Slicers
 from .operators.measures import Query, evaluate
 from .plans import analyses, jobs, marts, silver, star
 from .session import fresh_folder, materialize
-from .sources.export import read_export_parquet
+from .sources.export import all_string, csv_header, profile_columns, read_export_csv, read_export_parquet, write_export_csv
 from .sources.sinks import append_absent, merge_latest, with_fresh_ids
 from .sources.tables import Tables, table_path
 from .sources.warehouse import Warehouse
@@ -133,6 +133,17 @@ def bronze_landing(spark: SparkSession, tables_dir: str, warehouse: str | None =
     return _written(spark, _bronze(spark, tables_dir), "bronze_historical_leads", warehouse)
 
 
+def land_export(spark: SparkSession, files: str, warehouse: str | None = None) -> DataFrame:
+    """Entry job: replace the bronze table by the CSV export files in ``files``, with a CSV copy under safe headers.
+
+    Returns a profile of every column.
+    """
+    headers = csv_header(spark, files)
+    bronze = _written(spark, all_string(read_export_csv(spark, files, headers)), "bronze_historical_leads", warehouse)
+    write_export_csv(bronze, fresh_folder(spark, "bronze_csv"))
+    return profile_columns(bronze, headers)
+
+
 def silver_stage(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Type, parse and conform every bronze row (the staged silver table)."""
     return _written(spark, _staged(spark, tables_dir), "silver_lead_stage", warehouse)

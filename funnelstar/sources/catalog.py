@@ -7,7 +7,6 @@ database so SQL users can query it by name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -40,12 +39,3 @@ def list_columns(spark: SparkSession, database: str, names: list[str]) -> DataFr
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a declared schema; a value that does not fit its type fails the read."""
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
-
-
-def sample_rows(df: DataFrame, n: int = 3) -> DataFrame:
-    """A few rows of a table for a connectivity probe (no order implied)."""
-    return df.limit(n)
-
-
-def row_count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")

@@ -8,6 +8,7 @@ trimmed or re-cased, and repeated rows stay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from .tables import EXPORT_COLUMNS
@@ -24,8 +25,6 @@ def sanitise_headers(df: DataFrame) -> DataFrame:
 
 def all_string(df: DataFrame, columns=EXPORT_COLUMNS) -> DataFrame:
     """Project onto the export columns, all cast to string, in export order; missing ones as NULL."""
-    from pyspark.sql import functions as F
-
     present = set(df.columns)
     return df.select(
         *[(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c) for c in columns]
@@ -60,7 +59,31 @@ def read_export_parquet(spark: SparkSession, path: str) -> DataFrame:
     return all_string(sanitise_headers(spark.read.parquet(path)))
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Header names of CSV files as they stand there; only the first lines are read."""
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path).columns
+
+
 def write_export_csv(df: DataFrame, path: str) -> None:
-    """Write rows as a safe-header CSV (RFC quoting)."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("quoteAll", False).csv(path))
+    """Write rows as CSV with a header line to a new folder; only fields that need quotes get them, spaces stay."""
+    df.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def profile_columns(df: DataFrame, headers: list[str]) -> DataFrame:
+    """One row per column: rows, cells that are filled (neither null nor empty), different values and the longest.
+
+    One pass over the table counts the values of all columns together, so a value that fills most of a
+    column is summed up before it is sent anywhere.
+    """
+    cells = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value"))
+                      for i, c in enumerate(df.columns, start=1)])
+    values = df.select(F.inline(cells)).groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.coalesce(F.col("value") != "", F.lit(False))
+    found = values.groupBy("position").agg(
+        F.sum("n").alias("totalRows"), F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"),
+        F.count_if(filled).alias("distinctValues"), F.coalesce(F.max(F.length("value")), F.lit(0)).alias("longest"))
+    names = df.sparkSession.createDataFrame(
+        [(i, h, c) for i, (h, c) in enumerate(zip(headers, df.columns), start=1)], "position int, header string, columnName string")
+    return names.join(found, "position", "left").fillna(0)

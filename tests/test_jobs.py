@@ -66,16 +66,6 @@ def test_merge_is_order_free_and_idempotent(spark):
         ("e1", 3, "new"), ("e2", 1, "x")]
 
 
-def test_mart_reads(spark):
-    from funnelstar.plans.marts import latest_kpi, rep_win_rates
-
-    kpi = spark.createDataFrame([("a", dt.datetime(2027, 1, 1), 1), ("b", dt.datetime(2027, 1, 2), 2)],
-                                "id string, refreshedAt timestamp, totalLeads int")
-    assert latest_kpi(kpi).first().id == "b"
-    rep = spark.createDataFrame([("x", 2, 2, 5), ("y", 0, 0, 3)], "repName string, wonLeads int, lostLeads int, totalLeads int")
-    assert {r.repName: r.winRate for r in rep_win_rates(rep).collect()} == {"x": 0.5, "y": 0.0}
-
-
 def test_implied_reach_counts(spark):
     from funnelstar.plans.silver import implied_reach_counts
 

@@ -86,3 +86,24 @@ def test_export_rows_csv(spark, small_tables):
     import glob
     first = sorted(glob.glob(f"{folder}/part-*.csv"))[0]
     assert open(first, "rb").read().count(b"\r\n") >= 1
+
+
+def test_landed_export_has_the_profile_of_the_written_one(spark, small_tables):
+    """Made-up cells that CSV files often spoil stand beside the given rows."""
+    from funnelstar import reports
+    from funnelstar.session import fresh_folder
+    from funnelstar.sources.export import profile_columns, write_export_csv
+    from funnelstar.sources.tables import read_table
+
+    export = read_table(spark, small_tables, "lead_export")
+    cells = [None, "", " ", " x ", 'say "hi", you', "two\nlines", "a\\b", '\\"', "é"]
+    odd = spark.createDataFrame([[c] * len(export.columns) for c in cells], export.schema)
+    export = export.unionByName(odd).unionByName(odd)
+    headers = [c.replace("Customer_Name", "Customer Name") for c in export.columns]
+    folder = fresh_folder(spark, "export_csv")
+    write_export_csv(export.toDF(*headers), folder)
+    got = sorted(tuple(r) for r in reports.land_export(spark, folder).collect())
+    assert got == sorted(tuple(r) for r in profile_columns(export, headers).collect())
+    values = [r.notes for r in export.select("notes").collect()]
+    assert got[18] == (19, "notes", "notes", len(values), sum(bool(v) for v in values), len({*values} - {None, ""}), max(len(v or "") for v in values))
+    assert got[1][1:3] == ("Customer Name", "Customer_Name")
