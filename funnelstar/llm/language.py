@@ -5,16 +5,16 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelstar.llm.text_map import map_texts
+from funnelstar.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 # First code points of ranges of letters, and their scripts.
@@ -25,22 +25,37 @@ SCRIPTS = (
     (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"), (0xAC00, "hangul"), (0xD7B0, "other"),
 )
 _STARTS, _NAMES = [s for s, _ in SCRIPTS], [n for _, n in SCRIPTS]
+NOT_LATIN = re.compile("[\u0370-\u1dff\u1f00-\u1fff\u2c00-\U0010ffff]")
+LONGEST = 40  # letters of a word; a longer run, as in languages written without spaces, is cut into several
 CACHE = 200_000  # words whose scores a task remembers
 MOST = 8.0  # a word says no more than this for or against a language its script allows
 RESULT = "lang_pred string, score double, spans array<struct<start int, stop int, lang string>>"
 
 
-def letter_runs(text: str) -> tuple[str, list[str]]:
-    """The words of a text, and the text they stand in, with a space for each numeral such as ² and ½."""
+def letter_runs(text: str) -> tuple[list[str], list[tuple[int, int]] | None]:
+    """The words of a text, each in one script and of at most ``LONGEST`` letters, and where they stand.
+
+    The places are None if the words are just what ``WORD`` finds. Numerals such as ² and ½ are no letters.
+    """
     words = WORD.findall(text)
-    if not all(map(str.isalpha, words)):
-        text = WORD.sub(lambda found: "".join(c if c.isalpha() else " " for c in found[0]), text)
-        words = WORD.findall(text)
-    return text, words
+    if max(map(len, words), default=0) <= LONGEST and all(map(str.isalpha, words)) and not NOT_LATIN.search(text):
+        return words, None
+    places = []
+    for found in WORD.finditer(text):
+        last, first = None, found.start()
+        for at, letter in enumerate(found[0], first):
+            kind = script(letter) if letter.isalpha() else None
+            if kind != last or at - first == LONGEST:
+                if last:
+                    places.append((first, at))
+                last, first = kind, at
+        if last:
+            places.append((first, found.end()))
+    return [text[a:b] for a, b in places], places
 
 
 def script(word: str) -> str:
-    """Script of a word by the range of its last letter."""
+    """Script of a word by the range of its last letter. Marks that all scripts share are rare there."""
     return _NAMES[bisect_right(_STARTS, ord(word[-1])) - 1]
 
 
@@ -84,15 +99,16 @@ class LanguageModel:
 
 def _grams(word: str) -> list[str]:
     """Sequences of two and three characters of a word between its ends."""
-    word = f"<{word[:40]}>"  # of a longer run of letters the start tells enough
+    word = f"<{word}>"
     return [word[i:i + n] for n in (2, 3) for i in range(max(1, len(word) - n + 1))]
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int = 60_000) -> LanguageModel:
     """Learn from columns text and lang. Rows without either teach nothing.
 
-    About ``per_language`` texts of each language are sampled by a hash of the text, and the
-    ``most_grams`` commonest character sequences kept, so the model has the same size for any input.
+    About ``per_language`` texts of each language are sampled by a hash of the text. Of the ``most_grams``
+    character sequences each language has an equal share, its commonest ones, so the model has the same size
+    for any input and no language is crowded out.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
@@ -105,7 +121,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int
     def count(frames):
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
-                words = pd.Series(list(chain.from_iterable(letter_runs(t.lower())[1] for t in texts)), dtype=str).value_counts()
+                words = pd.Series(list(chain.from_iterable(letter_runs(t.lower())[0] for t in texts)), dtype=str).value_counts()
                 grams: dict[str, int] = {}
                 kinds: dict[str, int] = {}
                 for word, n in words.items():
@@ -115,18 +131,21 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int
                 for kind, found in (("gram", grams), ("script", kinds)):
                     yield pd.DataFrame({"kind": kind, "lang": lang, "what": list(found), "n": list(found.values())})
 
-    table = sample.mapInPandas(count, "kind string, lang string, what string, n long")
-    table = table.groupBy("kind", "what").pivot("lang", languages).agg(F.sum("n")).fillna(0)
-    total = reduce(lambda a, b: a + b, [F.col(f"`{lang}`") for lang in languages])
-    rows = table.orderBy((F.col("kind") == "gram").cast("int"), total.desc(), "what").limit(most_grams).toPandas()
-    scripts, grams = rows[rows["kind"] == "script"], rows[rows["kind"] == "gram"]
-    n = grams[languages].to_numpy(float)
+    found = sample.mapInPandas(count, "kind string, lang string, what string, n long")
+    found = materialize(found.groupBy("kind", "lang", "what").agg(F.sum("n").alias("n")), "character-sequences")
+    place = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "what"))
+    common = found.withColumn("place", place).where(F.col("place") <= max(1, most_grams // len(languages)))
+    rows = found.join(common.select("kind", "what").distinct(), ["kind", "what"]).toPandas()
+    table = rows.pivot(index=["kind", "what"], columns="lang", values="n").reindex(columns=languages).fillna(0)
+    kinds, names = table.index.get_level_values(0), table.index.get_level_values(1)
+    grams, scripts = kinds == "gram", kinds == "script"
+    n = table[grams].to_numpy(float)
     n *= n.sum(axis=0).mean() / np.maximum(n.sum(axis=0), 1)  # so that an unseen sequence speaks for no language
     smooth = np.vstack([n, np.zeros(len(languages))]) + 0.5
-    used = scripts[languages].to_numpy(float)
+    used = table[scripts].to_numpy(float)
     return LanguageModel(
-        languages, dict(zip(grams["what"], range(len(grams)))), np.log(smooth / smooth.sum(axis=0)),
-        {name: list(row > 0.001 * used.sum(axis=0)) for name, row in zip(scripts["what"], used) if row.any()},
+        languages, dict(zip(names[grams], range(len(n)))), np.log(smooth / smooth.sum(axis=0)),
+        {name: list(row > 0.001 * used.sum(axis=0)) for name, row in zip(names[scripts], used) if row.any()},
     )
 
 
@@ -151,15 +170,15 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def _spans(text: str, path: np.ndarray, languages: list[str]) -> list[dict]:
+def _spans(text: str, places: list[tuple[int, int]] | None, path: np.ndarray, languages: list[str]) -> list[dict]:
     """Start, stop and language of each run of words."""
     edges = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
-    if len(edges) == 2:
+    if len(edges) == 2 and not places:
         stop = len(text)
         while not text[stop - 1].isalpha():
             stop -= 1
         return [{"start": WORD.search(text).start(), "stop": stop, "lang": languages[path[0]]}]
-    found = [m.span() for m in WORD.finditer(text)]
+    found = places or [m.span() for m in WORD.finditer(text)]
     return [{"start": found[a][0], "stop": found[b - 1][1], "lang": languages[path[a]]} for a, b in zip(edges, edges[1:])]
 
 
@@ -176,7 +195,7 @@ def label_languages(
     def label(texts: pa.Array) -> list[pa.Array]:
         names, sure, spans = [], [], []
         for text in texts.to_pylist():
-            text, words = letter_runs(text) if text and model.languages else ("", [])
+            words, places = letter_runs(text) if text and model.languages else ([], None)
             if not words:
                 names.append("und")
                 sure.append(0.0)
@@ -191,7 +210,7 @@ def label_languages(
             gap = own[top] - np.delete(own, top).max() if len(own) > 1 else 50.0
             names.append(model.languages[top])
             sure.append(float(share[top] / (1 + np.exp(-np.clip(gap, -50, 50)))))
-            spans.append(_spans(text, path, model.languages))
+            spans.append(_spans(text, places, path, model.languages))
         kind = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lang", pa.string())])
         return [pa.array(names), pa.array(sure, pa.float64()), pa.array(spans, pa.list_(kind))]
 

@@ -51,18 +51,22 @@ class LineRuns:
             self._store(self._merged(paths), level + 1)
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40, batches: int = 3) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = 5, min_length: int = 40, batches: int = 5, batch_lines: int = 2_000_000_000, fanout: int = 4
+) -> DataFrame:
     """All columns of ``docs``, where ``text`` has lost repeated lines, with ``n_lines`` and ``n_dropped``.
 
     Lines are compared without white space at both ends and with A-Z in lower case. A line of at least
     ``min_length`` characters that ``min_docs`` documents hold stays only in the one of largest doc_id.
     Null and empty texts are one empty line and become empty texts. A row without doc_id counts as one
     document below all others; rows that repeat a doc_id are one document and keep the same lines.
+    Long lines come in ``batches``, or in more if one had over ``batch_lines``; of each level, ``fanout`` runs are merged.
     """
     lines = materialize(_long_lines(docs, min_length), "long-lines")
+    batches = max(batches, lines.count() // batch_lines)
     cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
     edges = [None, *sorted(set(cuts), reverse=True), None]
-    runs = LineRuns(docs.sparkSession, min_docs)
+    runs = LineRuns(docs.sparkSession, min_docs, fanout)
     for above, below in zip(edges, edges[1:]):
         batch = lines
         batch = batch if above is None else batch.where(F.col("doc_id") <= above)

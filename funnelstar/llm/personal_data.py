@@ -21,7 +21,17 @@ _MAIL_RUN = re.compile(rf"(?<!{_LOCAL}){_MAIL.pattern}")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=\x20?[A-Z0-9])")
+# Length of international account numbers by country.
+IBAN_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18"
+    " FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21"
+    " LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SD18 SE24 SI19 SK24"
+    " SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+)
+_IBAN_REST = {
+    entry[:2]: re.compile(rf"(?:\x20?[A-Z0-9]){{{int(entry[2:]) - 4}}}(?![A-Za-z0-9])") for entry in IBAN_LENGTHS.split()
+}
 # Patterns that are too common to count without a word that speaks for them.
 _DOUBTFUL = {
     "local_phone": (re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
@@ -71,8 +81,9 @@ def _certain(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _more(text: str) -> Iterator[tuple[str, int, int, float]]:
     for m in _IBAN.finditer(text):
-        if mod_97(m.group().replace(" ", "")):
-            yield "iban", *m.span(), 0.9
+        rest = _IBAN_REST.get(m[1])
+        if rest and (end := rest.match(text, m.end())) and mod_97((m[0] + end[0]).replace(" ", "")):
+            yield "iban", m.start(), end.end(), 0.9
     for kind, (pattern, speaks_for) in _DOUBTFUL.items():
         for m in pattern.finditer(text):
             near = text[max(0, m.start() - NEARBY):m.end() + NEARBY]

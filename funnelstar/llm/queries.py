@@ -100,25 +100,26 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_vectors(_table(spark, tables_dir, "embeddings"))
 
 
-def _listed(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Counts of the certain kinds, and spans as text: a digest of the certain ones, and all of them."""
+def _listed(found: DataFrame, kinds: tuple[str, ...], judged: str) -> DataFrame:
+    """Counts of the certain kinds, a digest of their spans, all spans as text, and what ``judged`` says of each."""
     names = ", ".join(f"'{kind}'" for kind in kinds)
     joined = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.stop)), ',')"
     return found.select(
         "doc_id", *[F.expr(f"cast(size(filter(found, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in kinds],
         F.sha2(F.expr(joined.format(f"filter(found, x -> x.kind in ({names}))")), 256).alias("base_sha256"),
-        F.expr(joined.format("found")).alias("spans"),
+        F.expr(joined.format("found")).alias("spans"), F.expr(f"transform(found, x -> {judged})").alias("judged"),
     )
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
-    return _listed(find_personal_data(_table(spark, tables_dir, "documents")), CERTAIN_PERSONAL)
+    return _listed(find_personal_data(_table(spark, tables_dir, "documents")), CERTAIN_PERSONAL, "x.score")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document; a document's source stands for its repository and owner."""
-    return _listed(find_secrets(_table(spark, tables_dir, "documents")), tuple(CERTAIN_SECRETS))
+    found = find_secrets(_table(spark, tables_dir, "documents"))
+    return _listed(found, tuple(CERTAIN_SECRETS), "struct(x.repositories, x.owners, x.live)")
 
 
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:

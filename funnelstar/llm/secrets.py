@@ -18,10 +18,14 @@ OWNED = {
     "key": (r"(?<![A-Za-z0-9])(?:gh[opsu]_[A-Za-z0-9]{20,}+|sk-[A-Za-z0-9]{20,}+|xox[abp]-[A-Za-z0-9-]{10,}+)", 0, 0),
 }
 KINDS = [*CERTAIN, *OWNED]
+BLOCK = 256  # matches whose spans are listed together
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Array of (start, rank, stop, secret) of all matches. Starts are sums of the lengths before."""
+    """Array of (start, rank, stop, secret) of all matches. Starts are sums of the lengths before.
+
+    Adding to an array copies it, so matches are listed block by block and the blocks are joined at the end.
+    """
     pattern, group, least = (CERTAIN | OWNED)[kind]
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
@@ -37,7 +41,15 @@ def _matches(text: Column, kind: str) -> Column:
         return F.struct(stop.alias("at"), F.when(wanted, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
 
     none = F.array().cast(row)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda state: state["out"])
+
+    def add_block(state: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("out")), add)
+        joined = F.transform(F.array(own), lambda o: F.struct(o["at"].alias("at"), F.concat(state["out"], F.array(o["out"])).alias("out")))
+        return F.element_at(joined, 1)
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda first: F.slice(parts, first, BLOCK))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{row}>").alias("out"))
+    found = F.flatten(F.aggregate(blocks, start, add_block, lambda state: state["out"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 

@@ -31,12 +31,11 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     rows that repeat the largest one, refer to nothing."""
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    repeated = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("largest"), F.count("*").alias("copies")
-    ).where("copies > 1").drop("copies")
-    return rows.join(repeated, "digest", "left").select(
-        "page_id", "url", "html", F.expr("if(page_id < largest, largest, null)").alias("refers_to")
-    )
+    large = rows.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
+    repeated = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    # Ids and digests meet by digest, of which one may be on very many pages. The pages themselves are dealt by their id.
+    revisits = large.join(repeated, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def _record(page_id: int | None, url: str | None, html: str, refers_to: int | None, date: str) -> bytes:
@@ -97,11 +96,11 @@ def _write_archive(store, path: str, held: list[bytes], records: Iterator[bytes]
     count = 0
     with store.open_output_stream(path, compression=None) as file:
         try:
-            made = zstandard.train_dictionary(64 << 10, held, k=256, d=8)
-            raw = made.as_bytes()
-            file.write(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
-        except zstandard.ZstdError:  # too few or too small records to learn from
-            made = None
+            raw = zstandard.train_dictionary(64 << 10, held, k=256, d=8).as_bytes()
+        except zstandard.ZstdError:  # too few or too small records to learn from: they are the dictionary themselves
+            raw = b"".join(held)[: 64 << 10]
+        made = zstandard.ZstdCompressionDict(raw)
+        file.write(struct.pack("<II", DICTIONARY_FRAME, len(raw)) + raw)
         compress = zstandard.ZstdCompressor(level=3, dict_data=made, write_content_size=True).compress
         for record in held:
             file.write(compress(record))
@@ -158,7 +157,7 @@ def read_archives(archives: DataFrame, folder: str, payload: bool = True) -> Dat
     """A row per record of the archives at ``path``, which lie below ``folder``.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) are those of the full content, also where
-    a record only refers to it. Every stored content is held against its digest.
+    a record only refers to it. Every stored content is held against its digest. There are as many tasks as archives.
     """
     kinds = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
              "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.string()}
@@ -180,4 +179,4 @@ def read_archives(archives: DataFrame, folder: str, payload: bool = True) -> Dat
 
     ddl = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
            + (", payload string" if payload else ""))
-    return archives.select("path").repartition("path").mapInArrow(read, ddl)
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, ddl)
