@@ -68,7 +68,7 @@ def _matcher(items: list, width: int):
     parts = [part.hashes[low:high] for part in words(column, IS_WORD) for low, high in zip(part.first[:-1], part.first[1:])]
     vocabulary = np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
     automaton = WindowAutomaton(
-        ((row.item_id, np.searchsorted(vocabulary, own).tolist()) for row, own in zip(items, parts)), width
+        ((row.item_id, np.searchsorted(vocabulary, own).astype(np.int32)) for row, own in zip(items, parts)), width
     )
 
     def match(texts: pa.Array) -> list[pa.Array]:
