@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import numpy as np
 
 
@@ -39,6 +41,27 @@ class Packing:
             self.bins[number].append(item)
             self._place(number, free - length)
 
+    def swap_in(self, items: list[int], rng: np.random.Generator) -> list[int]:
+        """Give each open bin, in random order, the longest of ``items`` that fits in place of one of its own.
+
+        Returns what is left, with the shorter items that came out; those are easier to place.
+        """
+        loose = sorted((self.lengths[i], i) for i in items)
+        numbers = [number for number, free in self.free.items() if free]
+        for number in rng.permutation(numbers).tolist() if loose else ():
+            own, free = self.bins[number], self.free[number]
+            gains = []
+            for place, item in enumerate(own):
+                at = bisect_left(loose, (self.lengths[item] + free + 1, -1)) - 1
+                gains.append((loose[at][0] - self.lengths[item] if at >= 0 else 0, place, at))
+            gain, place, at = max(gains)
+            if gain > 0:
+                old, own[place] = own[place], loose.pop(at)[1]
+                insort(loose, (self.lengths[old], old))
+                self._unplace(number)
+                self._place(number, free - gain)
+        return [item for _, item in loose]
+
     def _place(self, number: int, free: int) -> None:
         self.free[number] = free
         self.room[free][number] = None
@@ -73,16 +96,18 @@ def from_assignment(lengths: list[int], capacity: int, bins: np.ndarray) -> Pack
 def crossover(giver: Packing, taker: Packing, rng: np.random.Generator, share: float = 0.3) -> Packing:
     """A child of ``taker`` with whole bins of ``giver``, mostly full ones, injected.
 
-    Bins of ``taker`` that hold any injected item are taken apart, and what they held besides is put
-    back by best fit, together with what a few of the emptiest bins held.
+    Bins of ``taker`` that hold any injected item are taken apart, and so are a few of the emptiest and of
+    any others. What they held besides is swapped for shorter items where that fills a bin better, and
+    put back by best fit.
     """
     numbers = list(giver.bins)
     free = np.array([giver.free[b] for b in numbers], float)
     chance = share * np.exp(-free / (1 + free.mean()))
     injected = [giver.bins[numbers[i]] for i in np.flatnonzero(rng.random(len(numbers)) < chance)]
     inside = {item for items in injected for item in items}
-    worst = sorted(taker.free, key=taker.free.__getitem__, reverse=True)[: max(1, len(taker.free) // 50)]
-    child, displaced, loose = Packing(taker.lengths, taker.capacity), [], set(worst)
+    worst = sorted(taker.free, key=taker.free.__getitem__, reverse=True)[: max(2, len(taker.free) // 50)]
+    any_ = np.array(list(taker.bins))[rng.random(len(taker.bins)) < 0.05].tolist()
+    child, displaced, loose = Packing(taker.lengths, taker.capacity), [], {*worst, *any_}
     for items in injected:
         child.add_bin(list(items))
     for number, items in taker.bins.items():
@@ -90,7 +115,7 @@ def crossover(giver: Packing, taker: Packing, rng: np.random.Generator, share: f
             displaced += [item for item in items if item not in inside]
         else:
             child.add_bin(list(items))
-    child.best_fit(displaced)
+    child.best_fit(child.swap_in(displaced, rng))
     return child
 
 
