@@ -27,7 +27,7 @@ SCRIPTS = (
 _STARTS, _NAMES = [s for s, _ in SCRIPTS], [n for _, n in SCRIPTS]
 NOT_LATIN = re.compile("[\u0370-\u1dff\u1f00-\u1fff\u2c00-\U0010ffff]")
 LONGEST = 40  # letters of a word; a longer run, as in languages written without spaces, is cut into several
-CACHE = 200_000  # words whose scores a task remembers
+CACHE = 100_000  # words whose scores a task remembers
 MOST = 8.0  # a word says no more than this for or against a language its script allows
 RESULT = "lang_pred string, score double, spans array<struct<start int, stop int, lang string>>"
 

@@ -23,7 +23,7 @@ class LineRuns:
     runs, they are merged into one of the next level.
     """
 
-    def __init__(self, spark: SparkSession, min_docs: int, fanout: int = 4):
+    def __init__(self, spark: SparkSession, min_docs: int, fanout: int = 3):
         self.spark, self.min_docs, self.fanout = spark, min_docs, fanout
         self.levels: list[list[str]] = [[]]
 
@@ -52,7 +52,7 @@ class LineRuns:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 5, min_length: int = 40, batches: int = 5, batch_lines: int = 2_000_000_000, fanout: int = 4
+    docs: DataFrame, min_docs: int = 5, min_length: int = 40, batches: int = 3, batch_lines: int = 2_000_000_000, fanout: int = 3
 ) -> DataFrame:
     """All columns of ``docs``, where ``text`` has lost repeated lines, with ``n_lines`` and ``n_dropped``.
 
