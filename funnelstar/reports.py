@@ -757,6 +757,14 @@ def live_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/mart")
 
 
+def stall_alerts_stream(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Stays of live leads of 15 days or more in an open stage, kept by a stream over the stage-event feed."""
+    base = fresh_folder(spark, "stall_alerts")
+    stage_streams.run_to_end(stage_streams.stall_alerts(spark, _stream_source(tables_dir), f"{base}/table", f"{base}/_ck"))
+    start_of_day = dt.datetime.combine(AS_OF, dt.time(), dt.timezone.utc)
+    return stage_streams.stall_alerts_table(spark, f"{base}/table", now or start_of_day)
+
+
 def stage_event_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each mirrored event id emitted once (first mirrored version)."""
     base = fresh_folder(spark, "clean_events")

@@ -1,35 +1,44 @@
 """Streaming jobs over mirrored stage events.
 
-Each job reads the event folder as a file stream with a declared schema; the checkpoint
-records which files each micro-batch took. Every micro-batch, in ``foreachBatch``, writes
-epoch ``e``: only that epoch's folders are overwritten and state is read from earlier epochs
-only, so a batch replayed after a restart rewrites its own output instead of adding to it.
+Each job reads the event folder as a file stream with a declared schema. What a job must remember of past
+events stays in Spark's state store, keyed by event id and by lead, so a micro-batch costs what it brings, not
+what came before it; the checkpoint lets a stopped job go on. ``foreachBatch`` only writes results: epoch ``e``
+overwrites its own folders, so a batch that is replayed after a restart adds nothing.
 
 * ``current_stage``: per lead, the stage of the latest event (time, then funnel order, then id)
   and the number of distinct event ids; files may arrive in any order.
 * ``live_refresh``: the same, and after every batch the five-row funnel of the live leads.
+* ``stall_alerts``: an alert for every stay of 15 days in an open stage; late events correct or withdraw it.
 * ``dedup_events``: each event id once, in its first mirrored version, from a feed in mirror order.
 * ``daily_entries``: entries per UTC day and stage from a feed in mirror order, counting an event
   only if it was mirrored within the lateness bound; a day is emitted once it is finished.
+
+Large feeds need the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which keeps
+state on disk instead of in an executor's memory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import utc_date
-from ..operators.events import current_stage as stage_of_leads
-from ..operators.events import one_per_id
+from ..operators.events import STAGE_CODES, stage_rank
 from ..sources.tables import SCHEMAS
 
-STAGE_CODES = ("new", "consult", "quote", "won", "lost")
+DAY = dt.timedelta(days=1)
 # Events mirrored later than this after they happened are too late for the daily counts.
-LATENESS = dt.timedelta(days=7)
+LATENESS = 7 * DAY
+# A lead that enters an open stage and has no other event for this long is stalled.
+STALL = 15 * DAY
+OPEN_STAGES = ("new", "consult", "quote")
+# Events of one lead and period are kept in this many groups, so that a lead with very many stays divided.
+GROUPS = 16
 
 
 def file_glob(folder: str, name: str) -> str:
@@ -54,10 +63,9 @@ def read_epoch_table(spark: SparkSession, table_path: str, schema: str) -> DataF
         return spark.createDataFrame([], f"{schema}, _epoch int")
 
 
-def latest_per_key(spark: SparkSession, table_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Resolve an epoch table to its latest version per key."""
-    rows = read_epoch_table(spark, table_path, schema)
-    cols = [c for c in rows.columns if c not in keys and c != "_epoch"]
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest epoch for each key of an epoch table."""
+    cols = [c for c in rows.columns if c not in keys]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_epoch").alias("_v")).select(*keys, "_v.*")
 
 
@@ -68,56 +76,88 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-EVENT_SCHEMA = "id string, lead_id string, stage string, enteredAt timestamp, mirroredAt timestamp"
-EVENT_COLUMNS = ("id", "lead_id", "stage", "enteredAt", "mirroredAt")
+def _start(rows: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Hand the keys whose state changed in a micro-batch to ``step``."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(step).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _store_new_events(spark: SparkSession, batch: DataFrame, events_table: str, epoch: int) -> DataFrame:
-    """First mirrored version of each id in the batch whose id no earlier epoch stored; stored as epoch ``epoch``.
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
 
-    Replaying an epoch rewrites the same folder, and ids stored by that epoch are not counted
-    as seen, so a replay after a restart yields the same rows.
-    """
-    first = one_per_id(batch.select(*EVENT_COLUMNS))
-    seen = read_epoch_table(spark, events_table, EVENT_SCHEMA).where(F.col("_epoch") < epoch).select("id")
-    path = f"{events_table}/_epoch={epoch}"
-    first.join(seen, "id", "left_anti").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
+def _version() -> Column:
+    """One version of an event id; the smallest is the first mirrored one."""
+    return F.struct("mirroredAt", "lead_id", "stage", "enteredAt")
 
-def _resolved_before(spark: SparkSession, table_path: str, keys: list[str], schema: str, epoch: int) -> DataFrame:
-    rows = read_epoch_table(spark, table_path, schema).where(F.col("_epoch") < epoch)
-    cols = [c for c in rows.columns if c not in keys and c != "_epoch"]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_epoch").alias("_v")).select(*keys, "_v.*")
 
+# ---------------------------------------------------------------- feeds in any order
 
-STATE_SCHEMA = "lead_id string, stage string, lastEnteredAt timestamp, events bigint"
+VERSION_SCHEMA = "id string, mirroredAt timestamp, lead_id string, stage string, enteredAt timestamp, counts boolean"
+EVENT = "struct<enteredAt: timestamp, rank: int, id: string, stage: string, mirroredAt: timestamp>"
+PERIOD_SCHEMA = f"lead_id string, period bigint, part int, events bigint, first {EVENT}, last {EVENT}"
+ALERT = "struct<event_id: string, stage: string, since: timestamp, endedAt: timestamp>"
 
 
-def _version() -> F.Column:
-    """Order of the versions of one event id, the first mirrored one first."""
-    return F.struct("mirroredAt", "lead_id", "stage", "enteredAt")
+def _versions(events: DataFrame) -> DataFrame:
+    """All versions of each event id that a micro-batch touches; the first mirrored one counts.
+
+    Versions never leave the state. One that gave way to an earlier version never counts again.
+    """
+    known = events.groupBy("id").agg(F.sort_array(F.collect_set(_version())).alias("versions"))
+    return known.select("id", F.posexplode("versions").alias("place", "version")).select(
+        "id", "version.*", (F.col("place") == 0).alias("counts"))
 
 
-def _update_current_stages(spark: SparkSession, batch: DataFrame, table_path: str, epoch: int) -> None:
-    """Store event versions that are new or mirrored before the stored one, and derive their leads' stages anew.
+def _periods(versions: DataFrame) -> DataFrame:
+    """First and last event and number of events of each lead, period of ``STALL`` and group that a micro-batch touches.
 
-    Files may arrive in any order. A version that gives way to an earlier one may belong to
-    another lead, which then is derived anew too; a lead left without events gets a count of 0.
+    The state holds two sets, versions that counted at some time and versions that gave way, so order
+    and repetition of the input don't matter. A group may be left without events.
+    """
+    time, width = F.unix_micros("enteredAt"), F.lit(_micros(STALL))
+    event = F.struct("enteredAt", stage_rank("stage").alias("rank"), "id", "stage", "mirroredAt")
+    sets = versions.groupBy(
+        "lead_id", ((time - F.pmod(time, width)) / width).cast("bigint").alias("period"),
+        F.pmod(F.xxhash64("id"), F.lit(GROUPS)).cast("int").alias("part"),
+    ).agg(F.collect_set(F.when(F.col("counts"), event)).alias("counted"),
+          F.collect_set(F.when(~F.col("counts"), event)).alias("gone"))
+    left = sets.withColumn("left", F.when(F.size("gone") == 0, F.col("counted")).otherwise(F.array_except("counted", "gone")))
+    return left.select("lead_id", "period", "part", F.size("left").cast("bigint").alias("events"),
+                       F.array_min("left").alias("first"), F.array_max("left").alias("last"))
+
+
+def _follow_leads(spark: SparkSession, events_path: str, table_path: str, checkpoint: str, available_now: bool,
+                  max_files_per_trigger: int | None = None,
+                  after: Callable[[int], None] = lambda epoch: None) -> StreamingQuery:
+    """Keep the periods of all leads up to date, in two streams: event ids to versions, versions to leads.
+
+    ``after`` runs when a micro-batch of the second stream has been stored. An available-now run ends
+    the first stream before it starts the second. Otherwise both run side by side, and
+    ``spark.streams`` lists the two.
     """
-    events_table = f"{table_path}/events"
-    stored = one_per_id(read_epoch_table(spark, events_table, EVENT_SCHEMA).where(F.col("_epoch") < epoch).select(*EVENT_COLUMNS))
-    old = stored.select("id", F.col("lead_id").alias("_old_lead"), _version().alias("_old"))
-    first = one_per_id(batch.select(*EVENT_COLUMNS)).join(old, "id", "left").where(
-        F.col("_old").isNull() | (_version() < F.col("_old")))
-    path = f"{events_table}/_epoch={epoch}"
-    first.drop("_old").write.mode("overwrite").parquet(path)
-    new = spark.read.parquet(path)
-    touched = new.select("lead_id").union(new.where(F.col("_old_lead").isNotNull()).select("_old_lead")).distinct()
-    known = one_per_id(stored.unionByName(new.select(*EVENT_COLUMNS)))
-    stages = stage_of_leads(known.join(touched, "lead_id", "left_semi"))
-    touched.join(stages, "lead_id", "left").withColumn("events", F.coalesce("events", F.lit(0))).write.mode(
-        "overwrite").parquet(f"{table_path}/current/_epoch={epoch}")
+    stored = f"{table_path}/versions"
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(stored)
+
+    def store_versions(batch: DataFrame, epoch: int) -> None:
+        # Appended, since the second stream may be reading. A replayed batch repeats versions, which changes no set.
+        batch.write.mode("append").parquet(stored)
+
+    def store_periods(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/periods/_epoch={epoch}")
+        after(epoch)
+
+    ids = _start(_versions(read_event_stream(spark, events_path, max_files_per_trigger)), store_versions,
+                 f"{checkpoint}/ids", available_now)
+    if available_now:
+        run_to_end(ids)
+    versions = spark.readStream.schema(VERSION_SCHEMA).parquet(stored)
+    return _start(_periods(versions), store_periods, f"{checkpoint}/leads", available_now)
+
+
+def _stored_periods(spark: SparkSession, table_path: str) -> DataFrame:
+    rows = read_epoch_table(spark, f"{table_path}/periods", PERIOD_SCHEMA)
+    return latest_per_key(rows, ["lead_id", "period", "part"])
 
 
 def current_stage(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
@@ -127,19 +167,13 @@ def current_stage(spark: SparkSession, events_path: str, table_path: str, checkp
     Files may arrive in any order and no event is dropped for lateness: the first mirrored
     version of each id counts, whenever it arrives.
     """
-
-    def step(batch: DataFrame, epoch: int) -> None:
-        _update_current_stages(spark, batch, table_path, epoch)
-
-    writer = read_event_stream(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(step).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _follow_leads(spark, events_path, table_path, checkpoint, available_now, max_files_per_trigger)
 
 
 def current_stage_table(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = latest_per_key(spark, f"{table_path}/current", ["lead_id"], STATE_SCHEMA)
-    return rows.where(F.col("events") > 0).select("lead_id", "stage", "lastEnteredAt", "events")
+    leads = _stored_periods(spark, table_path).where(F.col("events") > 0).groupBy("lead_id").agg(
+        F.max("last").alias("last"), F.sum("events").alias("events"))
+    return leads.select("lead_id", "last.stage", F.col("last.enteredAt").alias("lastEnteredAt"), "events")
 
 
 def live_funnel(spark: SparkSession, leads: DataFrame, state: DataFrame) -> DataFrame:
@@ -155,14 +189,73 @@ def live_refresh(spark: SparkSession, events_path: str, leads: DataFrame, state_
                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the current stages and rewrite the funnel mart of the live leads after every micro-batch."""
 
-    def refresh(batch: DataFrame, epoch: int) -> None:
-        _update_current_stages(spark, batch, state_path, epoch)
+    def refresh(epoch: int) -> None:
         live_funnel(spark, leads, current_stage_table(spark, state_path)).write.mode("overwrite").parquet(mart_path)
 
-    writer = read_event_stream(spark, events_path).writeStream.foreachBatch(refresh).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _follow_leads(spark, events_path, state_path, checkpoint, available_now, after=refresh)
+
+
+def _stalls(periods: DataFrame) -> DataFrame:
+    """Per lead, its stays of at least ``STALL`` in an open stage, and the epoch that last touched the lead.
+
+    Two events of one period are less than ``STALL`` apart. So only the last event of a period can start a
+    stall, and only the first one of the lead's next period ends it: however many events a lead has, one task
+    sees no more than its periods. The last stay has no end yet. Events without a time are left out.
+    """
+    merged = periods.where("period is not null").groupBy("lead_id", "period").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("_epoch").alias("_epoch"))
+    leads = merged.groupBy("lead_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("last").isNotNull(), F.struct("period", "first", "last")))).alias("periods"),
+        F.max("_epoch").alias("_epoch"))
+
+    def stay(period: Column, place: Column) -> Column:
+        return F.struct(period["last"]["id"].alias("event_id"), period["last"]["stage"].alias("stage"),
+                        period["last"]["enteredAt"].alias("since"),
+                        F.get("periods", place + 1)["first"]["enteredAt"].alias("endedAt"))
+
+    def stalled(stay: Column) -> Column:
+        return stay["stage"].isin(*OPEN_STAGES) & (
+            stay["endedAt"].isNull() | (F.unix_micros(stay["endedAt"]) - F.unix_micros(stay["since"]) >= _micros(STALL)))
+
+    return leads.select("lead_id", F.filter(F.transform("periods", stay), stalled).alias("stalls"), "_epoch")
+
+
+def stall_alerts(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream of stall alerts; the table resolves with ``stall_alerts_table``.
+
+    After every micro-batch the alerts of the leads it touched are stored anew, which corrects or withdraws
+    earlier ones. Files may arrive in any order.
+    """
+
+    def refresh(epoch: int) -> None:
+        stalls = _stalls(_stored_periods(spark, table_path))
+        stalls.where(F.col("_epoch") == epoch).drop("_epoch").write.mode("overwrite").parquet(f"{table_path}/alerts/_epoch={epoch}")
+
+    return _follow_leads(spark, events_path, table_path, checkpoint, available_now, max_files_per_trigger, refresh)
+
+
+def stall_alerts_table(spark: SparkSession, table_path: str, now: dt.datetime) -> DataFrame:
+    """One row per stall. One that no event has ended shows from the moment ``now`` reaches its alert."""
+    rows = read_epoch_table(spark, f"{table_path}/alerts", f"lead_id string, stalls array<{ALERT}>")
+    alerts = latest_per_key(rows, ["lead_id"]).select("lead_id", F.explode("stalls").alias("s")).select(
+        "s.event_id", "lead_id", "s.stage", "s.since", (F.col("s.since") + F.lit(STALL)).alias("alertAt"), "s.endedAt")
+    return alerts.where(F.col("endedAt").isNotNull() | (F.col("alertAt") <= F.lit(now)))
+
+
+# ---------------------------------------------------------------- feeds in mirror order
+
+def _first_mirrored(events: DataFrame) -> DataFrame:
+    """Each event id that a micro-batch touches, in its first mirrored version; ``fresh`` if no earlier batch had it.
+
+    A micro-batch has one timestamp of its own, which it keeps when it is replayed. ``read`` is the latest
+    mirror time of the id.
+    """
+    ids = events.select("id", _version().alias("version"), F.current_timestamp().alias("batch")).groupBy("id").agg(
+        F.min("version").alias("version"), F.min("batch").alias("first"), F.max("batch").alias("last"),
+        F.max("version.mirroredAt").alias("read"))
+    return ids.select("id", "version.lead_id", "version.stage", "version.enteredAt", "version.mirroredAt",
+                      (F.col("first") == F.col("last")).alias("fresh"), "read")
 
 
 def dedup_events(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
@@ -170,59 +263,53 @@ def dedup_events(spark: SparkSession, events_path: str, table_path: str, checkpo
     """Append the first mirrored version of each event id once; replays are never re-emitted."""
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        _store_new_events(spark, batch, table_path, epoch)
+        batch.where("fresh").drop("fresh", "read").write.mode("overwrite").parquet(f"{table_path}/_epoch={epoch}")
 
-    stream = read_event_stream(spark, events_path, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(_first_mirrored(read_event_stream(spark, events_path, max_files_per_trigger)), emit, checkpoint, available_now)
 
 
 def dedup_events_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_epoch_table(spark, table_path, EVENT_SCHEMA).drop("_epoch")
+    schema = "id string, lead_id string, stage string, enteredAt timestamp, mirroredAt timestamp"
+    return read_epoch_table(spark, table_path, schema).drop("_epoch")
 
 
 DAILY_SCHEMA = "day date, stage string, entries bigint"
 
 
+def _day_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "stage").agg(F.sum("entries").alias("entries")).where("entries > 0")
+
+
 def daily_entries(spark: SparkSession, events_path: str, table_path: str, checkpoint: str,
                   available_now: bool = True, lateness: dt.timedelta = LATENESS,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stage entries per UTC day and stage, counting each id once (first mirrored version) if mirrored within ``lateness``.
 
-    The feed arrives in mirror order. Each micro-batch adds its new ids' counts to the stored
-    counts, then emits the days it finished: those that ended at least ``lateness`` before its
-    latest event was mirrored. No later event can count for them, so an emitted row never
-    changes. ``finish_daily_entries`` emits the open days once the feed has ended.
+    The feed arrives in mirror order. Each micro-batch stores its own counts per day and stage, then emits
+    the days it finished: those that ended at least ``lateness`` before its latest event was mirrored. No
+    later event can count for them, so an emitted row never changes. ``finish_daily_entries`` emits the open
+    days once the feed has ended.
     """
-    bound = int(lateness / dt.timedelta(microseconds=1))
 
     def step(batch: DataFrame, epoch: int) -> None:
-        new_events = _store_new_events(spark, batch, f"{table_path}/events", epoch)
-        timely = new_events.where((F.unix_micros("mirroredAt") - F.unix_micros("enteredAt")) <= F.lit(bound))
-        delta = timely.groupBy(utc_date("enteredAt").alias("day"), "stage").agg(F.count(F.lit(1)).alias("_n"))
-        prior = _resolved_before(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA, epoch)
-        delta.join(prior, ["day", "stage"], "left").select(
-            "day", "stage", (F.col("_n") + F.coalesce(F.col("entries"), F.lit(0))).cast("bigint").alias("entries")
-        ).write.mode("overwrite").parquet(f"{table_path}/days/_epoch={epoch}")
-        batch.agg(F.max("mirroredAt").alias("mirroredAt")).write.mode("overwrite").parquet(f"{table_path}/marks/_epoch={epoch}")
-        marks = spark.read.parquet(f"{table_path}/marks")
-        before, now = marks.where(F.col("_epoch") <= epoch).agg(
-            F.max(F.when(F.col("_epoch") < epoch, F.col("mirroredAt"))), F.max("mirroredAt")).first()
-        final = F.col("day").cast("timestamp") + F.lit(dt.timedelta(days=1) + lateness)
+        timely = F.col("fresh") & (F.unix_micros("mirroredAt") - F.unix_micros("enteredAt") <= _micros(lateness))
+        batch.groupBy(utc_date("enteredAt").alias("day"), "stage").agg(
+            F.count(F.when(timely, 1)).alias("entries"), F.max("read").alias("read"),
+        ).write.mode("overwrite").parquet(f"{table_path}/counts/_epoch={epoch}")
+        counts = spark.read.parquet(f"{table_path}/counts").where(F.col("_epoch") <= epoch)
+        read = F.unix_micros("read")
+        before, now = counts.agg(F.max(F.when(F.col("_epoch") < epoch, read)), F.max(read)).first()
+        final = (F.unix_date("day") + 1) * F.lit(_micros(DAY)) + F.lit(_micros(lateness))
         fresh = F.lit(True) if before is None else final > F.lit(before)
-        _resolved_before(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA, epoch + 1).where(
-            (final <= F.lit(now)) & fresh).write.mode("overwrite").parquet(f"{table_path}/finished/_epoch={epoch}")
+        _day_totals(counts).where((final <= F.lit(now)) & fresh).write.mode("overwrite").parquet(
+            f"{table_path}/finished/_epoch={epoch}")
 
-    writer = read_event_stream(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(step).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(_first_mirrored(read_event_stream(spark, events_path, max_files_per_trigger)), step, checkpoint, available_now)
 
 
 def finish_daily_entries(spark: SparkSession, table_path: str) -> None:
     """Emit the days still open; call it once, when the feed has ended and its stream has stopped."""
-    days = latest_per_key(spark, f"{table_path}/days", ["day", "stage"], DAILY_SCHEMA)
+    days = _day_totals(read_epoch_table(spark, f"{table_path}/counts", DAILY_SCHEMA))
     emitted = read_epoch_table(spark, f"{table_path}/finished", DAILY_SCHEMA)
     days.join(emitted, ["day", "stage"], "left_anti").write.mode("overwrite").parquet(f"{table_path}/open_at_end")
 

@@ -25,7 +25,7 @@ ODD_NAMES = ["silver_stage", "silver_quarantine", "quarantine_reasons", "dim_rep
              "board_column_totals", "domain_checks", "operational_summary", "current_stage_from_events",
              "stage_event_merge", "apply_board_actions", "board_action_events", "quote_response_stats",
              "silver_clean", "insert_if_absent", "current_stage_stream", "daily_stage_entries_stream",
-             "live_refresh_stream", "stage_event_dedup_stream"]
+             "live_refresh_stream", "stage_event_dedup_stream", "stall_alerts_stream"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)

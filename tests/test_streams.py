@@ -84,3 +84,32 @@ def test_current_stage_takes_the_first_version_in_any_file_order(spark):
         stage_streams.run_to_end(stage_streams.current_stage(spark, f"{base}/feed", f"{base}/table", f"{base}/ck"))
     got = stage_streams.current_stage_table(spark, f"{base}/table")
     assert _rows(got.select("lead_id", "stage", "events")) == [("a", "quote", 1), ("c", "new", 1)]
+
+
+def test_late_events_correct_and_withdraw_stall_alerts(spark):
+    base = tempfile.mkdtemp(prefix="fs-stall-")
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    now = start + dt.timedelta(60)
+
+    def event(event_id, lead, stage, day, mirrored=0):
+        return event_id, lead, stage, start + dt.timedelta(day), start + dt.timedelta(100 + mirrored)
+
+    schema = "id string, lead_id string, stage string, enteredAt timestamp, mirroredAt timestamp"
+    deliveries = [
+        [event("e1", "a", "new", 0), event("e2", "a", "won", 40), event("e3", "b", "quote", 0), event("e4", "c", "new", 50)],
+        # a had another event on day 14, which leaves a later stall; b's event was mirrored earlier for lead d
+        [event("e5", "a", "consult", 14), event("e3", "d", "quote", 10, -1)],
+        [event("e6", "d", "lost", 24.999)],
+        [event("e1", "a", "new", 0, 5), event("e3", "b", "quote", 0)],
+    ]
+    expected = [
+        [("e1", 0, 40), ("e3", 0, None)],
+        [("e3", 10, None), ("e5", 14, 40)],
+        [("e5", 14, 40)],
+        [("e5", 14, 40)],
+    ]
+    for rows, stalls in zip(deliveries, expected):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/feed")
+        stage_streams.run_to_end(stage_streams.stall_alerts(spark, f"{base}/feed", f"{base}/table", f"{base}/ck"))
+        days = [F.timestamp_diff("DAY", F.lit(start), F.col(c)) for c in ("since", "endedAt")]
+        assert _rows(stage_streams.stall_alerts_table(spark, f"{base}/table", now).select("event_id", *days)) == stalls
