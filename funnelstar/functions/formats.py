@@ -37,3 +37,10 @@ def percent_text(c: str | Column) -> Column:
     v = _col(c)
     pct = F.round((v * 100).cast("decimal(38,6)"), 1)
     return F.when(v.isNull(), F.lit(DASH)).otherwise(F.concat(F.format_number(pct, 1), F.lit("%")))
+
+
+def csv_field(text: str | Column) -> Column:
+    """A field of a CSV record: quoted only if it holds a comma, quote or line break; NULL is empty."""
+    c = F.col(text) if isinstance(text, str) else text
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(c.rlike('[,"\\r\\n]'), quoted).otherwise(c), F.lit(""))

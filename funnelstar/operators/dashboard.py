@@ -12,10 +12,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.formats import count_text, money_text, percent_text
+from ..functions.formats import count_text, csv_field, money_text, percent_text
 from ..plans.marts import DASHBOARD_COLUMNS
 from ..plans.star import STAGES
 from ..session import materialize
+from ..sources.export import write_lines
 from .keys import dense_keys
 
 # Cross-filter dimensions and the dashboard column each one filters.
@@ -287,16 +288,31 @@ EXPORT_HEADERS = (
 )
 
 
-def export_rows(rows: DataFrame, path: str, key: str = "estimatedValue", descending: bool = True) -> None:
-    """Write the (filtered, searched) table rows under the user sort as CSV: renamed columns, Stalled as Yes/No, CRLF lines.
+def export_rows(rows: DataFrame, path: str, key: str = "estimatedValue", descending: bool = True) -> DataFrame:
+    """Write table rows under the user sort as CSV files for spreadsheets and return their records with positions.
 
-    The sort is global (range-partitioned) and each partition is written by its executor in
-    order, one file per partition; nothing is gathered in one place. ``path`` must be new.
+    Each file starts with a byte order mark and the header line, lines end with CR LF, and the files follow each
+    other in order. Amounts have no trailing zeros. Rows tied in the sort key go by the exported fields from left
+    to right, an empty field first. Executors write the files side by side. ``path`` must be new.
     """
-    renamed = [
-        (F.when(F.col(c) == 1, "Yes").otherwise("No") if c == "isStalled" else F.col(c)).alias(h)
-        for c, h in EXPORT_HEADERS
-    ]
-    out = rows.orderBy(*sort_order(key, descending)).select(*renamed)
-    (out.write.option("header", True).option("quote", '"').option("escape", '"')
-     .option("lineSep", "\r\n").csv(path))
+    fields = {c: F.col(c).cast("string") for c, _ in EXPORT_HEADERS}
+    fields["estimatedValue"] = F.regexp_replace(fields["estimatedValue"], r"\.0+$|(?<=\.\d)0$", "")
+    fields["isStalled"] = F.when(F.col("isStalled") == 1, "Yes").otherwise("No")
+    record = F.concat_ws(",", *[csv_field(field) for field in fields.values()])
+    texts = {c for c, kind in rows.dtypes if kind == "string"}
+    ties = [F.coalesce(c, F.lit("")).asc() if c in texts else F.col(c).asc_nulls_first() for c, _ in EXPORT_HEADERS]
+    placed = dense_keys(materialize(rows), [sort_order(key, descending)[0], *ties], "position", key_type="bigint")
+    records = placed.select("position", record.alias("record"))
+
+    header = F.lit("\ufeff" + ",".join(h for _, h in EXPORT_HEADERS))
+    spark = rows.sparkSession
+    if records.isEmpty():
+        lines = spark.range(1, numPartitions=1).select(header)
+    else:
+        # The low 33 bits of this id count the rows of a task, which writes one file.
+        opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        lines = records.repartitionByRange("position").sortWithinPartitions("position").select(
+            F.when(opens_file, F.concat(header, F.lit("\r\n"), "record")).otherwise(F.col("record")))
+    # Not the CSV writer: it would turn line breaks within a text into CR LF.
+    write_lines(lines, path, "\r\n", ".csv")
+    return records

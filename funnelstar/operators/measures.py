@@ -4,14 +4,18 @@ Measures follow the semantic-layer conventions: a count over no rows is blank (N
 blank + n = n; blank / n = blank; groups whose measures are all blank are dropped. Attributes
 resolve through many-to-one relationships from a fact to its dimensions; only the
 dimensions a query touches are joined (all are small and bounded, so broadcast). Unmatched
-keys fall into a NULL member. The won-date relationship is inactive and used only when the
-``WonYearMonth`` attribute is asked for.
+keys fall into a NULL member. Days of a lead mean its created date, unless a measure or the query
+names another date of the lead.
+
+A query may mix measures of leads and events. Each fact is aggregated alone under its own relationships
+and only the groups are brought together, so a lead's events never multiply its lead measures.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +49,7 @@ def _avg_deal() -> Column:
 
 
 def _avg_days_in_stage() -> Column:
-    return F.when(F.countDistinct("StageKey") == 1, F.avg("DurationDays"))
+    return F.when(F.min("StageKey") == F.max("StageKey"), F.avg("DurationDays"))
 
 
 def _avg_days_to_win() -> Column:
@@ -56,7 +60,10 @@ def _avg_days_to_win() -> Column:
 
 @dataclass(frozen=True)
 class Measure:
-    """A governed measure: its fact, aggregate expression and display metadata."""
+    """A governed measure: its fact, aggregate expression and display metadata.
+
+    ``date_key`` names the date of the lead by which the measure always goes.
+    """
 
     name: str
     fact: str
@@ -64,6 +71,7 @@ class Measure:
     format: str = "#,0"
     folder: str = ""
     description: str = ""
+    date_key: str | None = None
 
 
 MEASURES: dict[str, Measure] = {
@@ -83,6 +91,7 @@ MEASURES: dict[str, Measure] = {
                 "Open leads idle for more than two weeks"),
         Measure("AvgDaysToWin", "lead", _avg_days_to_win, "0.0", "Velocity",
                 "Days from creation to win over won leads with a won date"),
+        Measure("WonInMonth", "lead", _won, "#,0", "Outcome", "Leads won, by the day they were won", "WonDateKey"),
         Measure("LeadsReaching", "event", lambda: F.nullif(F.countDistinct("LeadKey"), F.lit(0)).cast("bigint"),
                 "#,0", "Funnel", "Distinct leads with an event in the stage"),
         Measure("AvgDaysInStage", "event", _avg_days_in_stage, "0.0", "Velocity",
@@ -95,8 +104,8 @@ MEASURES: dict[str, Measure] = {
 class _Attr:
     dim: str
     column: str
-    lead_key: str | None
-    event_key: str | None
+    lead_key: str
+    event_key: str
     dim_key: str
 
 
@@ -109,28 +118,32 @@ ATTRIBUTES: dict[str, _Attr] = {
     "StageOrder": _Attr("dim_stage", "StageOrder", "CurrentStageKey", "StageKey", "StageKey"),
     "YearMonth": _Attr("dim_date", "YearMonth", "CreatedDateKey", "EnteredDateKey", "DateKey"),
     "Year": _Attr("dim_date", "Year", "CreatedDateKey", "EnteredDateKey", "DateKey"),
-    "WonYearMonth": _Attr("dim_date", "YearMonth", "WonDateKey", None, "DateKey"),
 }
 
 
 @dataclass
 class Query:
-    """A measure query: measures, group-by attributes, filters (attribute -> allowed values)."""
+    """A measure query: measures, group-by attributes, filters (attribute -> allowed values).
+
+    ``date_key`` is the date of a lead that days, months and years refer to in this query.
+    """
 
     measures: list[str]
     group_by: list[str] = field(default_factory=list)
     filters: dict[str, list] = field(default_factory=dict)
+    date_key: str = "CreatedDateKey"
 
 
-def _resolve(fact: DataFrame, star: Star, fact_kind: str, attrs: list[str]) -> DataFrame:
-    """Left-join the fact to the dimensions that the attributes need (one join per role)."""
+def _resolve(fact: DataFrame, star: Star, date_key: str | None, attrs: list[str]) -> DataFrame:
+    """Left-join leads (by ``date_key``) or events (without one) to the dimensions that the attributes need."""
     out = fact
     joined: dict[tuple[str, str], str] = {}
     for a in attrs:
         spec = ATTRIBUTES[a]
-        fk = spec.lead_key if fact_kind == "lead" else spec.event_key
-        if fk is None:
-            raise ValueError(f"attribute {a} does not relate to the {fact_kind} fact")
+        if date_key is None:
+            fk = spec.event_key
+        else:
+            fk = date_key if spec.dim == "dim_date" else spec.lead_key
         role = (spec.dim, fk)
         if role not in joined:
             alias = f"_r{len(joined)}"
@@ -143,23 +156,24 @@ def _resolve(fact: DataFrame, star: Star, fact_kind: str, attrs: list[str]) -> D
     return out
 
 
-def evaluate(star: Star, query: Query) -> DataFrame:
-    """Evaluate ``query`` over the star; one fact per query (measures must share it)."""
-    kinds = {MEASURES[m].fact for m in query.measures}
-    if len(kinds) != 1:
-        raise ValueError("measures of one query must share a fact")
-    kind = kinds.pop()
-    fact = star.fact_lead if kind == "lead" else star.fact_stage_event
-    attrs = list(dict.fromkeys([*query.group_by, *query.filters.keys()]))
-    rows = _resolve(fact, star, kind, attrs)
+def _evaluate_fact(star: Star, query: Query, date_key: str | None, measures: list[str]) -> DataFrame:
+    fact = star.fact_stage_event if date_key is None else star.fact_lead
+    rows = _resolve(fact, star, date_key, list(dict.fromkeys([*query.group_by, *query.filters.keys()])))
     for a, allowed in query.filters.items():
         if allowed:
             rows = rows.where(F.col(a).isin(list(allowed)))
-    aggs = [MEASURES[m].expr().alias(m) for m in query.measures]
-    out = rows.groupBy(*query.group_by).agg(*aggs) if query.group_by else rows.agg(*aggs)
-    if query.group_by:
-        any_value = F.lit(False)
-        for m in query.measures:
-            any_value = any_value | F.col(m).isNotNull()
-        out = out.where(any_value)
-    return out
+    out = rows.groupBy(*query.group_by).agg(*[MEASURES[m].expr().alias(m) for m in measures])
+    return out.where(F.coalesce(*[F.col(m).cast("double") for m in measures]).isNotNull()) if query.group_by else out
+
+
+def evaluate(star: Star, query: Query) -> DataFrame:
+    """One row per group in which any measure is not blank, or one row in all if the query has no groups."""
+    relations: dict[str | None, list[str]] = {}
+    for m in query.measures:
+        spec = MEASURES[m]
+        relations.setdefault(None if spec.fact == "event" else spec.date_key or query.date_key, []).append(m)
+    parts = [_evaluate_fact(star, query, date_key, measures) for date_key, measures in relations.items()]
+    if len(parts) == 1:
+        return parts[0]
+    groups = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return groups.groupBy(*query.group_by).agg(*[F.max(m).alias(m) for m in query.measures])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_key, key_date, year_month
 from ..operators.events import one_per_id
+from ..operators.measures import Query, evaluate
 from .star import CALENDAR_DAYS, CALENDAR_START, STAGES, STALL_DAYS, Star
 
 STAGE_NAMES = tuple(name for _, name, _ in STAGES)
@@ -85,26 +86,10 @@ def rep_leaderboard(gold: Star, grain: str = "quarter") -> DataFrame:
 def stage_month_measures(gold: Star) -> DataFrame:
     """Lead and event measures side by side per month and stage; a measure over nothing is NULL.
 
-    Each fact is aggregated alone, so events never multiply leads. Days outside the calendar
-    fall in month NULL.
+    Days outside the calendar fall in month NULL.
     """
-    def month(key: str) -> Column:
-        return F.when(_in_calendar(key), year_month(key_date(key))).alias("YearMonth")
-
-    def some(condition: Column) -> Column:
-        return F.nullif(F.count_if(condition), F.lit(0))
-
-    leads = gold.fact_lead.withColumn("StageName", _stage_name("CurrentStageKey"))
-    created = leads.groupBy(month("CreatedDateKey"), "StageName").agg(
-        F.count(F.lit(1)).alias("TotalLeads"), some(F.col("IsStalled") == 1).alias("StalledLeads"),
-        F.sum(F.when(F.col("IsOpen") == 1, F.col("EstimatedValue"))).cast("double").alias("PipelineValue"))
-    won = leads.where(F.col("IsWon") == 1).groupBy(month("WonDateKey"), "StageName").agg(
-        F.count(F.lit(1)).alias("WonInMonth"))
-    entered = gold.fact_stage_event.groupBy(month("EnteredDateKey"), _stage_name("StageKey").alias("StageName")).agg(
-        F.count_distinct("LeadKey").alias("LeadsReachingStage"), F.avg("DurationDays").alias("AvgDaysInStage"))
-    parts = created.unionByName(won, allowMissingColumns=True).unionByName(entered, allowMissingColumns=True)
-    measures = ("TotalLeads", "StalledLeads", "PipelineValue", "WonInMonth", "LeadsReachingStage", "AvgDaysInStage")
-    return parts.groupBy("YearMonth", "StageName").agg(*[F.max(m).alias(m) for m in measures])
+    measures = ["TotalLeads", "StalledLeads", "PipelineValue", "WonInMonth", "LeadsReaching", "AvgDaysInStage"]
+    return evaluate(gold, Query(measures, ["YearMonth", "StageName"])).withColumnRenamed("LeadsReaching", "LeadsReachingStage")
 
 
 def pipeline_month_end(gold: Star, as_of) -> DataFrame:

@@ -140,6 +140,44 @@ def mart_source(star: Star) -> DataFrame:
     )
 
 
+REACH_LG_K = 13  # sketches of 2^13 cells: a standard error of 1.2%
+
+
+def mart_reach(star: Star) -> DataFrame:
+    """Who had an event in each month, stage, rep and source, as a sketch that counts leads once when merged.
+
+    Events outside the calendar are left out.
+    """
+    month = F.floor(F.col("EnteredDateKey") / 100).alias("_month")
+    sketches = star.fact_stage_event.groupBy(month, "StageKey", "RepKey", "LeadSourceKey").agg(
+        F.hll_sketch_agg("LeadKey", REACH_LG_K).alias("leads"))
+    months = star.dim_date.select(F.floor(F.col("DateKey") / 100).alias("_month"), "YearMonth").distinct()
+    return (
+        sketches.join(months, "_month")
+        .join(star.dim_stage.select("StageKey", "StageName"), "StageKey")
+        .join(star.dim_rep.select("RepKey", "RepName", "Showroom"), "RepKey", "left")
+        .join(star.dim_lead_source.select("LeadSourceKey", "LeadSourceName"), "LeadSourceKey", "left")
+        .select("YearMonth", "StageName", "RepName", "Showroom", "LeadSourceName", "leads")
+    )
+
+
+def reach_by_period(reach: DataFrame, reps: list[str] | None = None, sources: list[str] | None = None) -> DataFrame:
+    """Estimated leads with an event per month, quarter and year, showroom and stage ('Any': in whatever stage).
+
+    Reads the reach mart only. ``reps`` and ``sources`` are allowed names; none means all.
+    """
+    for column, allowed in (("RepName", reps), ("LeadSourceName", sources)):
+        if allowed:
+            reach = reach.where(F.col(column).isin(allowed))
+    months = reach.groupBy("YearMonth", "Showroom", "StageName").agg(F.hll_union_agg("leads").alias("leads"))
+    year, month = F.substring("YearMonth", 1, 4), F.substring("YearMonth", 6, 2).cast("int")
+    quarter = F.concat(year, F.lit("-Q"), F.ceil(month / 3).cast("string"))
+    periods = months.select(F.explode(F.array("YearMonth", quarter, year)).alias("period"), "Showroom", "StageName", "leads")
+    stages = periods.select("period", "Showroom", F.explode(F.array("StageName", F.lit("Any"))).alias("StageName"), "leads")
+    return stages.groupBy("period", "Showroom", "StageName").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("leads")).cast("bigint").alias("approxLeads"))
+
+
 def gold_kpi_check(fact_lead: DataFrame) -> DataFrame:
     """Check row of a rebuilt lead fact: outcome counts, win percent, values, stalled."""
     won, lost = F.sum("IsWon"), F.sum("IsLost")

@@ -299,6 +299,21 @@ def mart_source(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: st
     return _mart(spark, tables_dir, marts.mart_source, "MetricSource", as_of, warehouse=warehouse)
 
 
+def reach_from_mart(spark: SparkSession, tables_dir: str, reps: list[str] | None = None,
+                    sources: list[str] | None = None, as_of=AS_OF, warehouse: str | None = None,
+                    refresh: bool = True) -> DataFrame:
+    """Estimated leads with an event per period, showroom and stage, for some reps and sources or all.
+
+    The reach mart is replaced first. With ``refresh`` off, the one stored in ``warehouse`` answers.
+    """
+    wh = _warehouse(spark, warehouse)
+    if refresh:
+        draft = wh.draft(spark)
+        draft.put("MetricReach", marts.mart_reach(gold_star(spark, tables_dir, as_of, warehouse)))
+        draft.publish()
+    return marts.reach_by_period(wh.read(spark, "MetricReach"), reps, sources)
+
+
 def refresh_run(spark: SparkSession, tables_dir: str, as_of=AS_OF, skip_gold: bool = False,
                 skip_model: bool = False, warehouse: str | None = None) -> DataFrame:
     """Entry job: rebuild gold, write the lead mart and the five marts; returns the lead mart's log row."""
@@ -444,6 +459,14 @@ def sorted_page(spark: SparkSession, tables_dir: str, q: str = "", key: str = "e
     return dashboard.sorted_page(rows, key, descending, page)
 
 
+def lead_table_export(spark: SparkSession, tables_dir: str, q: str = "", key: str = "estimatedValue",
+                      descending: bool = True, slicers: Slicers | None = None, cross: Cross | None = None, as_of=AS_OF,
+                      now=None, warehouse: str | None = None, folder: str | None = None) -> DataFrame:
+    """Entry job: the searched and sorted lead table as CSV files in ``folder``, which must be new; their records."""
+    rows = dashboard.search_rows(_view(spark, tables_dir, slicers, cross, as_of, now, warehouse), q)
+    return dashboard.export_rows(rows, folder or fresh_folder(spark, "lead_table"), key, descending)
+
+
 def follow_up_top6(spark: SparkSession, tables_dir: str, slicers: Slicers | None = None, cross: Cross | None = None,
                    as_of=AS_OF, now=None, warehouse: str | None = None) -> DataFrame:
     """The six stalled leads idle longest."""
@@ -520,14 +543,9 @@ def avg_days_to_win(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse
 
 
 def won_by_won_month(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
-    """Won leads and value by the month of the win (inactive won-date relationship)."""
-    g = gold_star(spark, tables_dir, as_of, warehouse)
-    won = g.fact_lead.where(F.col("IsWon") == 1)
-    d = F.broadcast(g.dim_date.select(F.col("DateKey").alias("WonDateKey"), "YearMonth"))
-    return won.join(d, "WonDateKey", "left").groupBy("YearMonth").agg(
-        F.count(F.lit(1)).cast("bigint").alias("WonLeads"),
-        F.sum("EstimatedValue").cast("decimal(22,2)").alias("WonValue"),
-    )
+    """Won leads and their value by the month of the win."""
+    won = _measure(spark, tables_dir, Query(["WonLeads", "WonValue"], ["YearMonth"], date_key="WonDateKey"), as_of, warehouse)
+    return won.where("WonLeads is not null").withColumn("WonValue", F.col("WonValue").cast("decimal(22,2)"))
 
 
 # ---------------------------------------------------------------- operational

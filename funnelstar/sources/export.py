@@ -71,6 +71,18 @@ def write_export_csv(df: DataFrame, path: str) -> None:
         "ignoreTrailingWhiteSpace", False).csv(path)
 
 
+def write_lines(lines: DataFrame, path: str, line_end: str, extension: str) -> None:
+    """Write a column of text as it is to a new folder, one file per partition, named with ``extension``."""
+    lines.write.option("lineSep", line_end).option("maxRecordsPerFile", 0).option("compression", "none").text(path)
+    context = lines.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name.endswith(".txt"):
+            files.rename(status.getPath(), folder.suffix(f"/{name.removesuffix('.txt')}{extension}"))
+
+
 def profile_columns(df: DataFrame, headers: list[str]) -> DataFrame:
     """One row per column: rows, cells that are filled (neither null nor empty), different values and the longest.
 

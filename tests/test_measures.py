@@ -29,3 +29,41 @@ def test_dashboard_win_rate_is_zero_without_decisions(spark, small_tables):
 
     row = reports.dashboard_kpis(spark, small_tables, slicers=Slicers(stages=["New"])).first()
     assert row.winRate == 0.0 and row.wonLeads == 0 and row.totalLeads > 0
+
+
+def test_leads_and_events_in_one_query(spark, small_tables):
+    """Each fact follows its own relations, and events never multiply leads."""
+    star = reports.gold_star(spark, small_tables)
+    rep = star.dim_rep.where("RepKey > 0").first().RepName
+    filters = {"RepName": [rep]}
+    both = evaluate(star, Query(["TotalLeads", "LeadsReaching", "WonInMonth"], ["Year"], filters)).collect()
+    for measure in ("TotalLeads", "LeadsReaching", "WonInMonth"):
+        alone = {r.Year: r[measure] for r in evaluate(star, Query([measure], ["Year"], filters)).collect()}
+        assert alone == {r.Year: r[measure] for r in both if r[measure] is not None}
+    one = evaluate(star, Query(["WonLeads", "LeadsReaching"], [], filters)).first()
+    assert one.WonLeads == sum(r.WonInMonth or 0 for r in both) and one.LeadsReaching is not None
+    by_win = evaluate(star, Query(["WonLeads"], ["Year"], filters, date_key="WonDateKey")).collect()
+    assert {r.Year: r.WonLeads for r in by_win} == {r.Year: r.WonInMonth for r in both if r.WonInMonth}
+
+
+def test_reach_mart_counts_a_lead_once_in_any_period(spark, small_tables, tmp_path):
+    warehouse = str(tmp_path)
+    reports.refresh_run(spark, small_tables, warehouse=warehouse)
+    star = reports.gold_star(spark, small_tables, warehouse=warehouse)
+    reports.reach_from_mart(spark, small_tables, warehouse=warehouse)
+    names = [r.RepName for r in star.dim_rep.orderBy("RepName").limit(3).collect()]
+    for reps in (None, names):
+        got = {tuple(r)[:3]: r.approxLeads for r in reports.reach_from_mart(
+            spark, small_tables, reps, warehouse=warehouse, refresh=False).collect()}
+        leads: dict[tuple, set] = {}
+        events = star.fact_stage_event.join(star.dim_rep, "RepKey").join(star.dim_stage, "StageKey").join(
+            star.dim_date, star.fact_stage_event.EnteredDateKey == star.dim_date.DateKey)
+        for e in events.select("LeadKey", "RepName", "Showroom", "StageName", "YearMonth").collect():
+            year, month = e.YearMonth.split("-")
+            if reps is None or e.RepName in reps:
+                for period in (e.YearMonth, f"{year}-Q{(int(month) + 2) // 3}", year):
+                    for stage in (e.StageName, "Any"):
+                        leads.setdefault((period, e.Showroom, stage), set()).add(e.LeadKey)
+        assert got.keys() == leads.keys()
+        errors = sorted(abs(got[key] - len(own)) / len(own) for key, own in leads.items())
+        assert errors[-1] <= 0.1 and errors[int(len(errors) * 0.95)] <= 0.05

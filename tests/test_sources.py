@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from funnelstar.operators.conform import ConformSpec, conform_columns
 from funnelstar.sources.export import read_export_csv, safe_name
 
@@ -107,3 +109,39 @@ def test_landed_export_has_the_profile_of_the_written_one(spark, small_tables):
     values = [r.notes for r in export.select("notes").collect()]
     assert got[18] == (19, "notes", "notes", len(values), sum(bool(v) for v in values), len({*values} - {None, ""}), max(len(v or "") for v in values))
     assert got[1][1:3] == ("Customer Name", "Customer_Name")
+
+
+def test_exported_files_hold_the_records_in_order(spark, small_tables):
+    """The first three rows are made up: texts with quotes and line breaks, missing cells, equal values."""
+    import glob
+
+    from funnelstar import reports
+    from funnelstar.operators.dashboard import export_rows
+
+    given = reports.dashboard_rows(spark, small_tables)
+    made = spark.createDataFrame([
+        ('Moss, "Ada"', " Ivo ", None, "Ads\nFair", "", "New", 99_000_000.50, "2026-01", 3, 1),
+        ("Lind", None, "austin", "Ads", "Closet", "Won", 99_000_000.00, "2026-02", None, 0),
+        ("Lind", "", "austin", "Ads", "Closet", "Won", 99_000_000.00, "2026-01", 100, 0),
+    ], "customerName string, repName string, showroom string, sourceName string, projectType string, stageName string, "
+       "estimatedValue double, yearMonth string, daysIdle int, isStalled int")
+    made = made.withColumn("estimatedValue", F.col("estimatedValue").cast("decimal(18,2)"))
+    rows = given.unionByName(made, allowMissingColumns=True)
+    folder = tempfile.mkdtemp(prefix="fs-export-") + "/out"
+    records = [r.record for r in export_rows(rows, folder).orderBy("position").collect()]
+    assert records[:3] == [
+        '"Moss, ""Ada""", Ivo ,,"Ads\nFair",,New,99000000.5,2026-01,3,Yes',
+        "Lind,,austin,Ads,Closet,Won,99000000,2026-01,100,No",
+        "Lind,,austin,Ads,Closet,Won,99000000,2026-02,,No",
+    ]
+    assert len(records) == given.count() + 3
+    header = "﻿Customer,Rep,Showroom,Source,Project,Stage,Value,Created month,Days idle,Stalled\r\n"
+    written = []
+    for path in sorted(glob.glob(f"{folder}/part-*.csv")):
+        text = open(path, "rb").read().decode()
+        assert text.startswith(header) and text.endswith("\r\n")
+        written += text.removeprefix(header).split("\r\n")[:-1]
+    assert written == records
+
+    export_rows(rows.where("1 = 0"), f"{folder}-empty")
+    assert [open(path, "rb").read().decode() for path in glob.glob(f"{folder}-empty/part-*.csv")] == [header]
