@@ -7,6 +7,7 @@ of a whole job or none of it, and a job that is run again over the same input le
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +43,9 @@ def put_star(draft: Draft, star: Star, leads_per_part: int = LEADS_PER_PART) ->
     for name, table in (("DimStage", star.dim_stage), ("DimDate", star.dim_date), ("DimRep", star.dim_rep),
                         ("DimLeadSource", star.dim_lead_source)):
         draft.put(name, table)
-    draft.put("FactLead", star.fact_lead, _part(leads_per_part))
-    draft.put("FactStageEvent", star.fact_stage_event, _part(leads_per_part))
-    return read_star(draft)
+    draft.put("FactLead", star.fact_lead, _part(leads_per_part), in_order=True)
+    draft.put("FactStageEvent", star.fact_stage_event, _part(leads_per_part), in_order=True)
+    return replace(read_star(draft), build_history=star.build_history)
 
 
 def read_star(draft: Draft) -> Star:

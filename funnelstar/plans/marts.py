@@ -23,13 +23,12 @@ DASHBOARD_COLUMNS = (
 
 def metric_lead(star: Star, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One dashboard row per history gold lead whose created day is in the calendar."""
-    fl = star.fact_lead.where(F.col("SourceSystem") == "hist")
+    fl = star.history_leads
     rows = (
         fl.join(F.broadcast(star.dim_stage), fl["CurrentStageKey"] == star.dim_stage["StageKey"], "inner")
         .join(F.broadcast(star.dim_rep.select("RepKey", "RepName", "Showroom")), "RepKey", "inner")
         .join(F.broadcast(star.dim_lead_source.select("LeadSourceKey", "LeadSourceName")), "LeadSourceKey", "inner")
         .join(F.broadcast(star.dim_date.select("DateKey", "YearMonth")), fl["CreatedDateKey"] == F.col("DateKey"), "inner")
-        .join(star.history_masks, "LeadKey", "left")
     )
     return rows.select(
         F.col("CustomerName").alias("customerName"),

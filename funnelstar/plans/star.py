@@ -35,6 +35,8 @@ STALL_DAYS = 14
 # Days after the consult at which a quote is assumed, and after creation when no consult is known.
 QUOTE_AFTER_CONSULT_DAYS = 7
 QUOTE_AFTER_CREATED_DAYS = 12
+# History leads whose events are counted together.
+LEADS_PER_BLOCK = 100_000
 
 FACT_LEAD_COLUMNS = (
     "LeadKey", "LeadBK", "CustomerName", "RepKey", "LeadSourceKey", "CurrentStageKey", "CreatedDateKey",
@@ -235,19 +237,34 @@ def _reached_stages() -> Column:
     return F.filter(events, lambda e: e.isNotNull())
 
 
-def history_masks(keyed_hist: DataFrame) -> DataFrame:
-    """LeadKey and bitmask of reached stages of history fact rows, without building their events."""
+def history_leads(keyed_hist: DataFrame) -> DataFrame:
+    """History fact rows with the bitmask of the stages they reached, without building their events."""
     bits = F.aggregate(_reached_stages(), F.lit(0), lambda mask, e: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1), e["StageKey"])))
-    return keyed_hist.select("LeadKey", bits.alias("ReachedMask"))
+    return keyed_hist.select(*FACT_LEAD_COLUMNS, bits.alias("ReachedMask"))
 
 
 def history_events(keyed_hist: DataFrame) -> DataFrame:
-    """One synthesized event per reached stage of each history fact row (single scan, explode)."""
-    exploded = keyed_hist.select("LeadKey", "RepKey", "LeadSourceKey", F.explode(_reached_stages()).alias("e"))
-    return exploded.select(
-        "LeadKey", F.col("e.StageKey").alias("StageKey"), F.col("e.EnteredDate").alias("EnteredDate"),
-        F.col("e.EnteredDate").cast("timestamp").alias("_entered_ts"),
-        F.lit(None).cast("string").alias("_event_id"),
+    """One synthesized event per reached stage of each history fact row, keyed from 1 by (LeadKey, StageKey).
+
+    A lead's events and the days between them come from its own row, so only leads are put in order, never
+    events: each block of leads starts after the events of the blocks before it.
+    """
+    dates = ["_stage", "_created", "_consult", "_won", "_last_updated"]
+    leads = keyed_hist.select(
+        "LeadKey", "RepKey", "LeadSourceKey", *dates, F.size(_reached_stages()).alias("_n"),
+        F.floor(F.col("LeadKey") / LEADS_PER_BLOCK).alias("_block"),
+    )
+    # One row per block, so the window without partitions and the broadcast stay small.
+    blocks = leads.groupBy("_block").agg(F.sum("_n").alias("_in_block"))
+    starts = blocks.select("_block", (F.sum("_in_block").over(Window.orderBy("_block")) - F.col("_in_block")).alias("_start"))
+    upto = F.sum("_n").over(Window.partitionBy("_block").orderBy("LeadKey"))
+    numbered = leads.withColumn("_before", upto - F.col("_n")).join(F.broadcast(starts), "_block")
+    events = numbered.withColumn("_events", _reached_stages()).select("*", F.posexplode("_events").alias("_at", "_e"))
+    entered, following = F.col("_e.EnteredDate"), F.get("_events", F.col("_at") + 1)["EnteredDate"]
+    return events.select(
+        (F.col("_start") + F.col("_before") + F.col("_at") + 1).cast("int").alias("StageEventKey"), "LeadKey",
+        F.col("_e.StageKey").alias("StageKey"), date_key(entered).alias("EnteredDateKey"),
+        F.datediff(following, entered).cast("int").alias("DurationDays"),
         "RepKey", "LeadSourceKey", F.lit("hist").alias("SourceSystem"),
     )
 
@@ -259,7 +276,7 @@ def live_events(stage_events: DataFrame, keyed_live: DataFrame) -> DataFrame:
     hot key on the event side, so the join splits hot keys (``salted_join``).
     """
     # Feeds the hot-key count, the range sampling and the key write: computed once.
-    first = materialize(one_per_id(stage_events.select("id", "lead_id", "stage", "enteredAt", "mirroredAt")),
+    first = materialize(one_per_id(stage_events.select("id", "lead_id", "stage", "enteredAt", "mirroredAt")).drop("mirroredAt"),
                         "live_events")
     leads = keyed_live.select("LeadKey", "LeadBK", "RepKey", "LeadSourceKey")
     ev = salted_join(first.withColumn("LeadBK", F.concat(F.lit("live:"), F.col("lead_id"))), leads, "LeadBK", "inner")
@@ -296,16 +313,20 @@ class Star:
     dim_lead_source: DataFrame
     fact_lead: DataFrame
     build_events: Callable[[], DataFrame]
-    build_masks: Callable[[], DataFrame] | None = None
+    build_history: Callable[[], DataFrame] | None = None
 
     @cached_property
     def fact_stage_event(self) -> DataFrame:
         return self.build_events()
 
     @cached_property
-    def history_masks(self) -> DataFrame:
-        """LeadKey and bitmask of reached stages, at least for history leads."""
-        return self.build_masks() if self.build_masks else reached_mask(self.fact_lead, self.fact_stage_event)
+    def history_leads(self) -> DataFrame:
+        """The lead fact's history rows and the bitmask of the stages that each reached."""
+        if self.build_history:
+            return self.build_history()
+        leads = self.fact_lead.where(F.col("SourceSystem") == "hist")
+        events = self.fact_stage_event.where(F.col("SourceSystem") == "hist")
+        return leads.join(reached_mask(leads, events), "LeadKey", "left")
 
 
 def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sources: DataFrame,
@@ -332,9 +353,12 @@ def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sour
 
     def build_events() -> DataFrame:
         events = history_events(history)
-        if stage_events is not None:
-            events = events.unionByName(live_events(stage_events, keyed.where(F.col("SourceSystem") == "live")))
-        return key_events(events)
+        if stage_events is None:
+            return events
+        # History leads have the lowest keys, so live events follow all of theirs.
+        last = history.agg(F.sum(F.size(_reached_stages()))).first()[0] or 0
+        live = live_events(stage_events, keyed.where(F.col("SourceSystem") == "live"))
+        return events.unionByName(key_events(live, start=last + 1))
 
     return Star(
         dim_stage=dim_stage(spark),
@@ -343,5 +367,5 @@ def build_star(spark: SparkSession, clean_rows: DataFrame, reps: DataFrame, sour
         dim_lead_source=sdim,
         fact_lead=fact_columns(keyed),
         build_events=build_events,
-        build_masks=lambda: history_masks(history),
+        build_history=lambda: history_leads(history),
     )

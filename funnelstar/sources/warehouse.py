@@ -75,20 +75,25 @@ class Draft:
         own = self.folders[name]
         return self.spark.read.parquet(*[folder for part, folder in own.items() if parts is None or part in parts])
 
-    def _write(self, name: str, rows: DataFrame, part: Column | None) -> Folders:
+    def _write(self, name: str, rows: DataFrame, part: Column | None, in_order: bool = False) -> Folders:
         folder = f"{self.warehouse.root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
         self.changed.add(name)
         if part is None:
             rows.write.parquet(folder)
             return {"": folder}
-        # Rows of a part go to one task, or to several where it is large.
-        rows.withColumn("part", part.cast("string")).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(folder)
+        rows = rows.withColumn("part", part.cast("string"))
+        if not in_order:  # rows of a part go to one task, or to several where it is large
+            rows = rows.hint("rebalance", F.col("part"))
+        rows.write.partitionBy("part").parquet(folder)
         found = self.spark.read.option("basePath", folder).schema("part string").parquet(folder).distinct().collect()
         return {row["part"]: f"{folder}/part={row['part']}" for row in found}
 
-    def put(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Write a table anew, cut by ``part`` if given, and return what was written."""
-        own = self._write(name, rows, part)
+    def put(self, name: str, rows: DataFrame, part: Column | None = None, in_order: bool = False) -> DataFrame:
+        """Write a table anew, cut by ``part`` if given, and return what was written.
+
+        With ``in_order``, each task's rows already lie in few parts and are written where they are.
+        """
+        own = self._write(name, rows, part, in_order)
         if not own:  # nothing to cut
             own = self._write(name, rows, None)
         self.folders[name] = own

@@ -1,12 +1,14 @@
 """The gold star of a few made-up leads, held against rows worked out by hand."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelstar import reports
-from funnelstar.plans import analyses, marts, star
+from funnelstar.plans import analyses, jobs, marts, star
+from funnelstar.sources.warehouse import Warehouse
 
 D = dt.date
 T = dt.datetime
@@ -62,6 +64,29 @@ def test_event_fact(gold):
     ]
 
 
+def test_history_events_are_keyed_without_sorting_events(spark, monkeypatch):
+    monkeypatch.setattr(star, "LEADS_PER_BLOCK", 2)  # so that keys go on from block to block
+    leads = spark.createDataFrame(
+        [(k, 1, 1, "won", D(2026, 1, 1), D(2026, 1, 3), D(2026, 2, 1), None) if k % 2 else (k, 2, 1, "new", D(2026, 1, 5), None, None, None)
+         for k in (5, 2, 4, 1, 3)],
+        "LeadKey int, RepKey int, LeadSourceKey int, _stage string, _created date, _consult date, _won date, _last_updated date")
+    events = star.history_events(leads)
+    assert "rangepartitioning" not in events._jdf.queryExecution().executedPlan().toString()
+    won = [(1, 2), (2, star.QUOTE_AFTER_CONSULT_DAYS), (3, 29 - star.QUOTE_AFTER_CONSULT_DAYS), (4, -1)]
+    expected = [(lead, *e) for lead in range(1, 6) for e in (won if lead % 2 else [(1, -1)])]
+    got = rows(events, "StageEventKey", "LeadKey", "StageKey", F.coalesce("DurationDays", F.lit(-1)))
+    assert got == [(key, *e) for key, e in enumerate(expected, start=1)]
+
+
+def test_stored_gold_gives_the_lead_mart_without_its_events(spark, gold, tmp_path):
+    def build():
+        raise AssertionError("the event fact was read")
+
+    stored = jobs.put_star(Warehouse(str(tmp_path)).draft(spark), gold)
+    mart = marts.metric_lead(replace(stored, build_events=build), D(2027, 1, 1))
+    assert rows(mart, "customerName", "reachedMask") == [("Ada Moss", 2 + 4 + 8 + 16), ("Bo Lind", 2 + 8 + 32), ("Cy Roe", 2)]
+
+
 def test_lead_mart_and_kpis(gold):
     got = rows(marts.metric_lead(gold, D(2027, 1, 1)), "customerName", "repName", "stageName", "reachedMask", "estimatedValue", "daysIdle")
     assert [(*r[:4], float(r[4]), r[5]) for r in got] == [
