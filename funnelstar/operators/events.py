@@ -51,11 +51,9 @@ def one_per_id(stage_events: DataFrame, keep: str = "first") -> DataFrame:
     """
     cols = stage_events.columns
     rest = [c for c in cols if c not in ("id", "mirroredAt")]
-    order = F.struct(F.col("mirroredAt"), *[F.col(c) for c in rest])
-    pick = F.min_by if keep == "first" else F.max_by
-    return stage_events.groupBy("id").agg(
-        pick(F.struct(*[F.col(c) for c in cols if c != "id"]), order).alias("_e")
-    ).select("id", "_e.*").select(*cols)
+    version = F.struct("mirroredAt", *rest)
+    pick = F.min if keep == "first" else F.max
+    return stage_events.groupBy("id").agg(pick(version).alias("_e")).select("id", "_e.*").select(*cols)
 
 
 def current_stage(stage_events: DataFrame) -> DataFrame:

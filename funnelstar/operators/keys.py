@@ -69,6 +69,7 @@ def dense_keys(df: DataFrame, order: list[str | Column], key: str, start: int =
         .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_rid", F.monotonically_increasing_id())
+        .drop("_tie")
     )
     following = following or []
     ranged = materialize(_add_following(ranged, following, prefix) if following else ranged, "keyed")

@@ -3,7 +3,7 @@
 * ``stage_export``: one typed, conformed row per bronze row (repeated rows stay).
 * ``quarantine`` / ``valid_rows``: an exact split of the staged rows.
 * ``clean``: one row per logical lead (name, project, created date), keeping the most
-  complete row. The pick is a partial aggregation (``min_by`` over a rank struct), so a
+  complete row. The pick is a partial aggregation (the least rank struct), so a
   logical lead repeated many times is reduced map-side instead of sorted in one task.
 """
 
@@ -102,9 +102,9 @@ def dedup_keep_best(valid: DataFrame) -> DataFrame:
         F.col("EstimatedValue").isNull().alias("_no_value"),
         F.col("Email").isNull().alias("_no_email"),
         F.col("LeadId"),
-        *[F.col(c).alias(f"_t_{c}") for c in tail],
+        *tail,
     )
-    picked = valid.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"))
+    picked = valid.groupBy(*keys).agg(F.min(rank).alias("_row"))  # the rank holds the whole row
     return picked.select(*keys, "_row.*").select(*CLEAN_COLUMNS)
 
 
