@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelstar.session import materialize
+from funnelstar.session import in_few_files, materialize
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Edges with a null end and loops connect nothing. Repeated edges count once.
     """
-    now = materialize(_canonical(edges.select(F.col(a).alias("u"), F.col(b).alias("v"))), "edges")
+    now = materialize(in_few_files(_canonical(edges.select(F.col(a).alias("u"), F.col(b).alias("v")))), "edges")
     before = None
     while True:
         size = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                 now.select("u", "u").distinct()
             )
         before = size
-        now = materialize(_small_star(_large_star(now)), "edges")
+        now = materialize(in_few_files(_small_star(_large_star(now)), size[0]), "edges")
 
 
 def _canonical(edges: DataFrame) -> DataFrame:

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from funnelstar.llm.arrow_runs import runs
 from funnelstar.llm.components import connected_components
-from funnelstar.llm.shingles import common, folded, most_different, parity_sketch, set_id, shingle_sets, signatures
-from funnelstar.session import materialize
+from funnelstar.llm.shingles import folded, most_different, parity_sketch, set_id, shingle_sets, signatures
+from funnelstar.llm.text_map import slices
+from funnelstar.session import in_few_files, materialize
 
 BLOCK = 1024  # sets of one signature that are compared at once
+FILE_SHINGLES = 8_000_000  # of the candidate sets in one file: 64 MB
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -34,22 +36,22 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     ignored. Sets and shingles are compared by 64-bit hashes.
     """
     sets = materialize(_sets(docs, percent, width), "shingle-sets")
-    shared = materialize(_shared_signatures(sets), "shared-signatures")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shared = materialize(_shared_signatures(sets).repartition(cores), "shared-signatures")
     about = sets.where("signatures is not null").groupBy("set_id").agg(
         F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(F.struct("doc_id", "text_key")).alias("row")
     )
     members = shared.select("set_id").union(shared.select("leader")).distinct()
-    about = materialize(about.join(members, "set_id"), "candidate-sets")
-    full = materialize(_full_sets(docs, about, width), "candidate-shingles")
+    about = materialize(about.join(members, "set_id").repartition(cores), "candidate-sets")
+    shingles = about.agg(F.sum("n")).first()[0] or 0
+    full = materialize(in_few_files(_full_sets(docs, about, width), shingles, FILE_SHINGLES), "candidate-shingles")
     sketches = about.select("set_id", "n", "sketch")
 
     first = _possible(shared.select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct(), sketches, percent)
-    links = materialize(_links(first, full, percent), "links")
-    roots = connected_components(links)
+    roots = connected_components(_links(first, full, percent))
     for nearest in (True, False):
         rest = _pairs_between_components(shared, sketches, roots, percent, nearest)
-        links = links.union(materialize(_links(rest, full, percent), "links"))
-        roots = connected_components(links)
+        roots = connected_components(_links(rest, full, percent).union(roots))  # a root stands for the links found before
 
     labelled = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("root", "set_id")
@@ -73,7 +75,7 @@ def _sets(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             names, sizes, sketches, signed = [], [], [], []
             for hashes in shingle_sets(batch.column("text"), width):
                 name = set_id(hashes)
@@ -111,7 +113,7 @@ def _full_sets(docs: DataFrame, about: DataFrame, width: int) -> DataFrame:
     """(set_id, hashes) of the candidate sets, from one document each."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             full = [hashes.view(np.int64) for hashes in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_id"), pa.array(full, pa.list_(pa.int64()))], names=["set_id", "hashes"]
@@ -146,17 +148,10 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Pairs that are similar enough by their full sets."""
-
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            both = common(x.view(np.uint64), y.view(np.uint64))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
-
-    return _both(pairs, full).where(linked("hashes_a", "hashes_b")).select("a", "b")
+    """Pairs that are similar enough by their full sets, which are too wide to send to Python by the thousands."""
+    common = "size(array_intersect(hashes_a, hashes_b))"
+    enough = F.expr(f"{100 + percent}L * {common} >= {percent}L * (size(hashes_a) + size(hashes_b))")
+    return _both(pairs, full).where(enough).select("a", "b")
 
 
 def _pairs_between_components(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int, nearest: bool) -> DataFrame:

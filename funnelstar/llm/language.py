@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelstar.llm.text_map import map_texts
-from funnelstar.session import materialize
+from funnelstar.session import in_few_files, materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 # First code points of ranges of letters, and their scripts.
@@ -132,7 +132,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, most_grams: int
                     yield pd.DataFrame({"kind": kind, "lang": lang, "what": list(found), "n": list(found.values())})
 
     found = sample.mapInPandas(count, "kind string, lang string, what string, n long")
-    found = materialize(found.groupBy("kind", "lang", "what").agg(F.sum("n").alias("n")), "character-sequences")
+    found = materialize(in_few_files(found.groupBy("kind", "lang", "what").agg(F.sum("n").alias("n"))), "character-sequences")
     place = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "what"))
     common = found.withColumn("place", place).where(F.col("place") <= max(1, most_grams // len(languages)))
     rows = found.join(common.select("kind", "what").distinct(), ["kind", "what"]).toPandas()

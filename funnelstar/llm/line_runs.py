@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from funnelstar.llm.text_map import map_texts
-from funnelstar.session import fresh_folder, materialize
+from funnelstar.session import fresh_folder, in_few_files, materialize
 
 NO_ID = -(2**63)  # stands for a missing doc_id, below all others
 
@@ -29,9 +29,10 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Take a batch of (line, doc_id) whose documents are in no earlier batch."""
+        most = lines.count()
         if any(self.levels):
             lines = lines.join(self.settled().select("line").hint("merge"), "line", "left_anti")
-        self._store(lines.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("last")), 0)
+        self._store(lines.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("last")), most, 0)
 
     def settled(self) -> DataFrame:
         """(line, n, last) of the lines that enough documents hold."""
@@ -40,15 +41,16 @@ class LineRuns:
     def _merged(self, paths: list[str]) -> DataFrame:
         return self.spark.read.parquet(*paths).groupBy("line").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
 
-    def _store(self, rows: DataFrame, level: int) -> None:
+    def _store(self, rows: DataFrame, most: int, level: int) -> None:
+        """Write a run of ``most`` rows or fewer."""
         path = fresh_folder(self.spark, f"line-run-{level}")
-        rows.sortWithinPartitions("line").write.parquet(path)
+        in_few_files(rows, most).sortWithinPartitions("line").write.parquet(path)
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(path)
         if len(self.levels[level]) >= self.fanout:
             paths, self.levels[level] = self.levels[level], []
-            self._store(self._merged(paths), level + 1)
+            self._store(self._merged(paths), self.spark.read.parquet(*paths).count(), level + 1)
 
 
 def drop_repeated_lines(

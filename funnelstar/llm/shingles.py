@@ -102,12 +102,3 @@ def folded(sketches: list[bytes]) -> np.ndarray:
     for i, sketch in enumerate(sketches):
         rows[i] = np.bitwise_xor.reduce(np.frombuffer(sketch, U).reshape(-1, width // 8), axis=0)
     return rows
-
-
-def common(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the intersection of two ascending arrays without repeats."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = np.searchsorted(b, a)
-    at[at == len(b)] = 0
-    return int((b[at] == a).sum()) if len(b) else 0

@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 ROWS = 1000  # texts that are worked on, and held as Python objects, at once
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, ``ROWS`` at a time at most."""
+    return (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS))
+
+
 def map_texts(
     docs: DataFrame, fields: str, compute: Callable[[pa.Array], list[pa.Array]], carry: list[str], column: str = "text"
 ) -> DataFrame:
@@ -23,7 +28,7 @@ def map_texts(
     names = kept if column in kept else [*kept, column]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
+        for batch in slices(batches):
             made = compute(batch.column(names.index(column)))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], names=[*kept, *new.names])
 
